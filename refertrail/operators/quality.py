@@ -90,11 +90,13 @@ def price_list_conflicts(palkkiot: DataFrame, laskut: DataFrame, kaynnit: DataFr
     """Product codes listed more than once in the price list, with the billing lines they multiply."""
     conflicts = (
         palkkiot.groupBy("koodi")
-        .agg(
-            F.count(F.lit(1)).alias("listings"),
-            F.array_join(F.array_sort(F.collect_set("tunnus")), ",").alias("groups"),
-        )
+        .agg(F.count(F.lit(1)).alias("listings"), F.array_sort(F.collect_set("tunnus")).alias("group_set"))
         .where(F.col("listings") >= 2)
+        # No non-NULL group at all gives NULL, as a string aggregate over no values does.
+        .select(
+            "koodi", "listings",
+            F.when(F.size("group_set") > 0, F.array_join("group_set", ",")).alias("groups"),
+        )
     )
     lines = (
         laskut.select("koodi").unionAll(kaynnit.select("koodi"))
