@@ -13,6 +13,7 @@ from refertrail import params
 from refertrail.operators import (
     analytics, attribution, billing, doctors, imaging, lab, quality, rollups,
 )
+from refertrail.plans import jobs
 from refertrail.plans.pipelines import ChatPipeline, LoadPipeline
 from refertrail.sources.schema_check import source_schema_check as _schema_check
 from refertrail.sources.tables import Sources
@@ -292,3 +293,20 @@ def approx_patients_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def care_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.care_episodes(_src(spark, source_dir).table("aika"))
+
+
+# ---------------------------------------------------------------- whole jobs
+
+def chat_referral_weekly_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The chat job with default parameters, writing under the session's warehouse."""
+    return jobs.chat_referral_weekly_job(spark, source_dir, jobs.default_output_root(spark))
+
+
+def lab_referral_load_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The lab BI load from 2019 to today, writing under the session's warehouse."""
+    return jobs.lab_referral_load_job(spark, source_dir, jobs.default_output_root(spark))
+
+
+def imaging_referral_load_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The imaging BI load from 2019 to today, writing under the session's warehouse."""
+    return jobs.imaging_referral_load_job(spark, source_dir, jobs.default_output_root(spark))
