@@ -17,6 +17,10 @@ from refertrail.plans import jobs
 from refertrail.plans.pipelines import ChatPipeline, LoadPipeline
 from refertrail.sources.schema_check import source_schema_check as _schema_check
 from refertrail.sources.tables import Sources
+from refertrail.streaming.batches import state_root
+from refertrail.streaming.chat_weekly import CHAT_STREAM_TABLES, run_chat_weekly
+from refertrail.streaming.daily_billing import run_daily_billing
+from refertrail.streaming.sources import StreamSource
 
 
 def _src(spark: SparkSession, source_dir: str) -> Sources:
@@ -310,3 +314,25 @@ def lab_referral_load_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def imaging_referral_load_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The imaging BI load from 2019 to today, writing under the session's warehouse."""
     return jobs.imaging_referral_load_job(spark, source_dir, jobs.default_output_root(spark))
+
+
+# ---------------------------------------------------------------- streams
+
+def streaming_daily_billing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily billed euros per source, with both billing tables read as streams.
+
+    Checkpoint and output live under the session's stream folder, named for
+    ``source_dir``; calling again resumes and processes only new files.
+    """
+    state = f"{state_root(spark)}/daily_billing/{jobs.run_tag('daily_billing', source_dir)}"
+    return run_daily_billing(
+        spark, StreamSource.table_file(source_dir, "laskut"), StreamSource.table_file(source_dir, "kaynnit"), state
+    )
+
+
+def streaming_chat_weekly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """chat_weekly with billing and result rows read as streams; visits and doctors as tables."""
+    w = params.CHAT_WINDOW
+    state = f"{state_root(spark)}/chat_weekly/{jobs.run_tag('chat_weekly', source_dir, w.min_day, w.upper)}"
+    streams = {t: StreamSource.table_file(source_dir, t) for t in CHAT_STREAM_TABLES}
+    return run_chat_weekly(spark, streams, source_dir, state)

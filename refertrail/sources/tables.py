@@ -114,16 +114,23 @@ class Sources:
 
     ``table(name)`` returns the same DataFrame object on every call, so stages
     that share a source share its scan.
+
+    ``frames`` may supply some tables as DataFrames instead (for example rows
+    landed from a stream); they are validated like tables read from ``base``.
     """
 
-    def __init__(self, spark: SparkSession, base: str, broadcast_max_rows: int = params.BROADCAST_MAX_ROWS):
+    def __init__(self, spark: SparkSession, base: str, broadcast_max_rows: int = params.BROADCAST_MAX_ROWS,
+                 frames: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.base = base
         self.broadcast_max_rows = broadcast_max_rows
+        self._given = dict(frames or {})
         self._frames: dict[str, DataFrame] = {}
         self._dims: dict[str, DataFrame] = {}
 
     def raw(self, table: str) -> DataFrame:
+        if table in self._given:
+            return self._given[table]
         return self.spark.read.parquet(table_path(self.base, table))
 
     def table(self, table: str) -> DataFrame:

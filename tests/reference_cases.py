@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from refertrail.operators import sql_chat, sql_load, sql_quality
 from refertrail.plans import reports
+from refertrail.streaming.daily_billing import DAILY_BILLING_SQL
 
 CASES = {
     "billable_results": (reports.billable_results, sql_chat.BILLABLE_RESULTS_SQL),
@@ -59,4 +60,6 @@ CASES = {
     "source_quality_profile": (reports.source_quality_profile, sql_quality.SOURCE_QUALITY_PROFILE_SQL),
     "test_code_forms": (reports.test_code_forms, sql_quality.TEST_CODE_FORMS_SQL),
     "visits_without_billing": (reports.visits_without_billing, sql_quality.VISITS_WITHOUT_BILLING_SQL),
+    "streaming_chat_weekly": (reports.streaming_chat_weekly, sql_chat.CHAT_WEEKLY_SQL),
+    "streaming_daily_billing": (reports.streaming_daily_billing, DAILY_BILLING_SQL),
 }
