@@ -32,10 +32,12 @@ def next_day_band_join(visits: DataFrame, referrals: DataFrame) -> DataFrame:
     ).drop("_visit_day")
 
 
-def chat_pairs(billed_visits: DataFrame, priced_referrals: DataFrame, positive_only: bool = True) -> DataFrame:
+def chat_pairs(billed_visits: DataFrame, priced_referrals: DataFrame, positive_only: bool = True,
+               carry: tuple[str, ...] = ()) -> DataFrame:
     """Visit-referral pairs with euro flags, keeping rows with any positive euros.
 
     ``positive_only=False`` keeps every pair, as the older payer variant did.
+    ``carry`` names further referral columns to keep, as ``l_<name>``.
 
     A visit's euros repeat on each referral it pairs with. Besides the
     published columns the frame keeps the visit and referral invoice numbers
@@ -46,7 +48,7 @@ def chat_pairs(billed_visits: DataFrame, priced_referrals: DataFrame, positive_o
     )
     r = priced_referrals.select(
         F.col("ht").alias("l_ht"), F.col("pvm").alias("l_pvm"), F.col("summa").alias("l_summa"),
-        F.col("nro").alias("l_nro"), "lahete", "labr_id",
+        F.col("nro").alias("l_nro"), "lahete", "labr_id", *[F.col(c).alias(f"l_{c}") for c in carry],
     )
     p = next_day_band_join(v, r)
     kaynti = F.coalesce(F.col("v_summa"), F.lit(0))
@@ -58,7 +60,7 @@ def chat_pairs(billed_visits: DataFrame, priced_referrals: DataFrame, positive_o
         kaynti.alias("kaynti_summa"),
         lahete.alias("lahetteen_summa"),
         (kaynti + lahete).alias("summa"),
-        "ptr", "labr_id", "v_nro", "l_nro",
+        "ptr", "labr_id", "v_nro", "l_nro", *[f"l_{c}" for c in carry],
     )
     if positive_only:
         out = out.where((F.col("kaynti_summa") > 0) | (F.col("lahetteen_summa") > 0))

@@ -21,6 +21,9 @@ from refertrail import params
 from refertrail.functions import codes, days, money
 from refertrail.params import DayWindow
 
+# Gross (list) value keeps the four decimals of quantity times unit price.
+_GROSS = "decimal(38,4)"
+
 
 def _in_window(day: str, window: DayWindow):
     return (F.col(day) >= window.min_day) & (F.col(day) <= window.upper)
@@ -41,17 +44,27 @@ def visit_billing_totals(laskut: DataFrame, kaynnit: DataFrame, window: DayWindo
     return a.unionByName(b)
 
 
-def referral_billing_totals(laskut: DataFrame, kaynnit: DataFrame, window: DayWindow = params.CHAT_WINDOW) -> DataFrame:
-    """Net euros per referring doctor, invoice, patient and day from both sources."""
+def referral_billing_totals(laskut: DataFrame, kaynnit: DataFrame, window: DayWindow = params.CHAT_WINDOW,
+                            with_gross: bool = False) -> DataFrame:
+    """Net euros per referring doctor, invoice, patient and day from both sources.
+
+    ``with_gross`` adds ``brutto``, the list value of the same rows: quantity
+    times unit price on invoice lines, the gross amount on visit rows.
+    """
+    a_sums = [F.sum("m_mk").alias("summa")]
+    b_sums = [F.sum("m_mk").alias("summa")]
+    if with_gross:
+        a_sums.append(F.sum(F.col("lkm") * F.col("hinta")).cast(_GROSS).alias("brutto"))
+        b_sums.append(F.sum("mk").cast(_GROSS).alias("brutto"))
     a = (
         laskut.where(_in_window("pvm", window))
         .groupBy(F.col("l_hlo").alias("lkri"), "nro", "ht", "pvm")
-        .agg(F.sum("m_mk").alias("summa"))
+        .agg(*a_sums)
     )
     b = (
         kaynnit.where(_in_window("pvm", window))
         .groupBy(F.col("l_hlo").alias("lkri"), "nro", "ht", "pvm")
-        .agg(F.sum("m_mk").alias("summa"))
+        .agg(*b_sums)
     )
     return a.unionByName(b)
 

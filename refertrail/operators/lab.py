@@ -52,18 +52,21 @@ def billable_results(tulos: DataFrame, window: DayWindow = params.CHAT_WINDOW) -
 
 
 def lab_referrals_priced(
-    results: DataFrame, referral_totals: DataFrame, doctors: DataFrame, distinct: bool = True
+    results: DataFrame, referral_totals: DataFrame, doctors: DataFrame, distinct: bool = True,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Distinct referrals of eligible doctors with every same-day referral billing total of the patient.
 
     ``distinct=False`` keeps one row per component test, as the older variant did.
+    ``carry`` names further columns of ``referral_totals`` to keep.
     """
-    bill = referral_totals.where(codes.real_patient("ht")).select("ht", "pvm", "summa", "nro")
+    bill = referral_totals.where(codes.real_patient("ht")).select("ht", "pvm", "summa", "nro", *carry)
     out = (
         results.join(bill, on=["ht", "pvm"], how="left")
         .join(doctors.select("hlo"), on="hlo", how="inner")
         .select(
-            F.col("hlo").alias("lkri"), "ht", "pvm", "summa", "nro", "lahete", F.col("ptr").alias("labr_id")
+            F.col("hlo").alias("lkri"), "ht", "pvm", "summa", "nro", "lahete", F.col("ptr").alias("labr_id"),
+            *carry,
         )
     )
     return out.distinct() if distinct else out

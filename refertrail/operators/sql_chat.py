@@ -133,3 +133,34 @@ SELECT vuosi, referrals, CAST(euros AS DECIMAL(32,2)) AS euros,
        CAST(CAST(sign(cents) * ((2 * abs(cents) + referrals) // (2 * referrals)) AS DECIMAL(38,0)) / 100
             AS DECIMAL(32,2)) AS value_per_referral
 FROM j"""
+# Gross next to net on the referral side; per-referral values rounded half away from zero, in integer cents.
+REFERRAL_MARGIN_SQL = _CTES + f""",
+rbt_g AS (
+    SELECT l_hlo AS lkri, nro, ht, pvm, SUM(m_mk) AS summa, SUM(lkm * hinta) AS brutto FROM laskut
+    WHERE pvm BETWEEN {LO} AND {HI} GROUP BY l_hlo, nro, ht, pvm
+    UNION ALL
+    SELECT l_hlo AS lkri, nro, ht, pvm, SUM(m_mk) AS summa, SUM(mk) AS brutto FROM kaynnit
+    WHERE pvm BETWEEN {LO} AND {HI} GROUP BY l_hlo, nro, ht, pvm
+),
+lrp_g AS (
+    SELECT DISTINCT t.hlo AS lkri, t.ht, t.pvm, s.summa, s.nro, t.lahete, t.ptr AS labr_id, s.brutto
+    FROM billable t LEFT JOIN rbt_g s ON t.ht = s.ht AND t.pvm = s.pvm
+    JOIN eligible e ON e.hlo = t.hlo
+),
+u AS (
+    SELECT {year('k.pvm')} AS vuosi, l.labr_id, l.nro AS l_nro,
+           coalesce(l.summa, 0) AS lahetteen_summa, coalesce(l.brutto, 0) AS brutto
+    FROM bcv k JOIN lrp_g l ON k.ht = l.ht AND l.pvm BETWEEN k.pvm AND k.pvm + 1
+    WHERE l.lahete = 'V' AND (coalesce(k.summa, 0) > 0 OR coalesce(l.summa, 0) > 0)
+),
+r AS (SELECT vuosi, COUNT(DISTINCT labr_id) AS referrals FROM u GROUP BY 1),
+e AS (SELECT vuosi, SUM(brutto) AS gross, SUM(lahetteen_summa) AS net
+      FROM (SELECT DISTINCT vuosi, labr_id, l_nro, lahetteen_summa, brutto FROM u) GROUP BY 1),
+j AS (SELECT r.vuosi, r.referrals, CAST(e.gross AS DECIMAL(32,2)) AS gross, CAST(e.net AS DECIMAL(32,2)) AS net
+      FROM r JOIN e ON r.vuosi = e.vuosi)
+SELECT vuosi, referrals, gross AS gross_euros, net AS net_euros, CAST(gross - net AS DECIMAL(32,2)) AS reductions,
+       CAST(CAST(sign(gross * 100) * ((2 * abs(CAST(gross * 100 AS HUGEINT)) + referrals) // (2 * referrals))
+            AS DECIMAL(38,0)) / 100 AS DECIMAL(32,2)) AS gross_per_referral,
+       CAST(CAST(sign(net * 100) * ((2 * abs(CAST(net * 100 AS HUGEINT)) + referrals) // (2 * referrals))
+            AS DECIMAL(38,0)) / 100 AS DECIMAL(32,2)) AS net_per_referral
+FROM j"""

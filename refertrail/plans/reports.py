@@ -120,6 +120,15 @@ def value_per_chat_referral(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.value_per_chat_referral(attribution.used_only(_chat(spark, source_dir).pairs))
 
 
+def referral_margin(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gross and net euros of a used chat lab referral per year, and the reductions between them."""
+    p = _chat(spark, source_dir)
+    totals = billing.referral_billing_totals(p.src.table("laskut"), p.src.table("kaynnit"), p.window, with_gross=True)
+    priced = lab.lab_referrals_priced(p.billable_results, totals, p.eligible_doctors, carry=("brutto",))
+    pairs = attribution.chat_pairs(p.billed_chat_visits, priced, carry=("brutto",))
+    return analytics.referral_margin(attribution.used_only(pairs))
+
+
 def chat_weekly_by_payer(spark: SparkSession, source_dir: str) -> DataFrame:
     """Older chat variant: licentiates eligible, measurements kept, every pair kept, split by payer."""
     src = _src(spark, source_dir)
