@@ -26,6 +26,7 @@ CASES = {
     "referral_billing_totals": (reports.referral_billing_totals, sql_chat.REFERRAL_BILLING_TOTALS_SQL),
     "value_per_chat_referral": (reports.value_per_chat_referral, sql_chat.VALUE_PER_CHAT_REFERRAL_SQL),
     "referral_margin": (reports.referral_margin, sql_chat.REFERRAL_MARGIN_SQL),
+    "chat_weekly_by_payer": (reports.chat_weekly_by_payer, sql_chat.CHAT_WEEKLY_BY_PAYER_SQL),
     "visit_billing_totals": (reports.visit_billing_totals, sql_chat.VISIT_BILLING_TOTALS_SQL),
     "covid_referrals_weekly": (reports.covid_referrals_weekly, sql_load.COVID_REFERRALS_WEEKLY_SQL),
     "imaging_attribution": (reports.imaging_attribution, sql_load.IMAGING_ATTRIBUTION_SQL),
