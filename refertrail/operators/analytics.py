@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from refertrail import params
 from refertrail.functions import codes, days
+from refertrail.params import DayWindow
 
 _MONEY = "decimal(38,4)"
 
@@ -220,6 +221,57 @@ def referral_margin(used_pairs: DataFrame) -> DataFrame:
     )
 
 
+def visit_value_by_referral_yearly(
+    aika: DataFrame, visit_value: DataFrame, lab_referrals: DataFrame, imaging_referrals: DataFrame,
+    window: DayWindow = params.LOAD_WINDOW,
+) -> DataFrame:
+    """Yearly count and own billed value of visits with and without lab or imaging referrals.
+
+    A visit has a lab referral when a used lab referral is keyed to its
+    patient, day and doctor, or an unused one to its patient and day; it has
+    an imaging referral when one is keyed to its patient, day and doctor (the
+    same rules as the BI attribution). Its value is the sum of its own billing
+    rows of the same patient, day and doctor, counted once per visit. Every
+    right-hand side is reduced to one row per join key first, so each visit
+    stays one row.
+    """
+    visits = aika.where(
+        (F.col("pvm") >= window.min_day) & (F.col("pvm") <= window.upper) & codes.real_patient("ht")
+    ).select("ptr", "lkri", "ht", "pvm", "laji", days.visit_key("ht", "pvm").alias("kaynti"))
+    value = visit_value.groupBy("lkri", "ht", "pvm").agg(F.sum("summa").alias("arvo"))
+    used_lab = (
+        lab_referrals.where(F.col("lab_kaynti").isNotNull())
+        .select(F.col("lab_kaynti").alias("kaynti"), "lkri").distinct().withColumn("_used_lab", F.lit(True))
+    )
+    unused_lab = (
+        lab_referrals.where(F.col("lahete") != "V")
+        .select(days.visit_key("ht", "lablah_pvm").alias("kaynti")).distinct().withColumn("_unused_lab", F.lit(True))
+    )
+    imaging_keys = (
+        imaging_referrals.where(F.col("kuv_kaynti").isNotNull())
+        .select(F.col("kuv_kaynti").alias("kaynti"), "lkri").distinct().withColumn("_imaging", F.lit(True))
+    )
+    per_visit = (
+        visits.join(value, ["lkri", "ht", "pvm"], "left")
+        .join(used_lab, ["kaynti", "lkri"], "left")
+        .join(unused_lab, ["kaynti"], "left")
+        .join(imaging_keys, ["kaynti", "lkri"], "left")
+        .select(
+            days.year_of("pvm").alias("vuosi"),
+            F.col("laji").alias("aikalaji"),
+            F.when(F.col("_used_lab") | F.col("_unused_lab"), 1).otherwise(0).alias("lab_lahete"),
+            F.when(F.col("_imaging"), 1).otherwise(0).alias("kuva_lahete"),
+            F.coalesce(F.col("arvo"), F.lit(0)).alias("arvo"),
+        )
+    )
+    money = "decimal(38,2)"
+    return (
+        per_visit.groupBy("vuosi", "aikalaji", "lab_lahete", "kuva_lahete")
+        .agg(F.count(F.lit(1)).alias("kaynnit"), F.sum("arvo").cast(money).alias("euros"))
+        .withColumn("euros_per_visit", F.round(F.col("euros") / F.col("kaynnit"), 2).cast(money))
+    )
+
+
 def chat_fanout_audit(visits_in_window: DataFrame, billed_visits: DataFrame, priced: DataFrame,
                       attribution_rows: DataFrame) -> DataFrame:
     """Rows, euros and distinct visits after each chat stage, exposing join fan-out."""

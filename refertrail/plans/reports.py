@@ -182,6 +182,14 @@ def lab_rollup_unused(spark: SparkSession, source_dir: str) -> DataFrame:
     return rollups.lab_rollup_unused(_load(spark, source_dir).lab_attribution_unused)
 
 
+def visit_value_by_referral_yearly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly number and value of visits with and without lab or imaging referrals, from 2019 to today."""
+    p = _load(spark, source_dir)
+    return analytics.visit_value_by_referral_yearly(
+        p.src.table("aika"), p.visit_value, p.lab_referrals, p.imaging_referrals, p.window
+    )
+
+
 def covid_referrals_weekly(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.covid_referrals_weekly(_load(spark, source_dir).lab_referrals)
 

@@ -28,6 +28,9 @@ CASES = {
     "referral_margin": (reports.referral_margin, sql_chat.REFERRAL_MARGIN_SQL),
     "chat_weekly_by_payer": (reports.chat_weekly_by_payer, sql_chat.CHAT_WEEKLY_BY_PAYER_SQL),
     "visit_billing_totals": (reports.visit_billing_totals, sql_chat.VISIT_BILLING_TOTALS_SQL),
+    "visit_value_by_referral_yearly": (
+        reports.visit_value_by_referral_yearly, sql_load.VISIT_VALUE_BY_REFERRAL_YEARLY_SQL
+    ),
     "covid_referrals_weekly": (reports.covid_referrals_weekly, sql_load.COVID_REFERRALS_WEEKLY_SQL),
     "imaging_attribution": (reports.imaging_attribution, sql_load.IMAGING_ATTRIBUTION_SQL),
     "imaging_referrals": (reports.imaging_referrals, sql_load.IMAGING_REFERRALS_SQL),
