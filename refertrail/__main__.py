@@ -5,8 +5,9 @@
     python -m refertrail job imaging --sources SRC --output OUT [--study-day-owner]
     python -m refertrail report chat_weekly --sources SRC --output OUT/chat_weekly
 
-``SRC`` holds the source tables as ``<table>.parquet``. Reports are written
-as Parquet with overwrite; jobs write their own folder layout (see
+``SRC`` holds the source tables as ``<table>.parquet``. A report is written
+as Parquet to a folder that must not exist yet; jobs write their own folder
+layout under ``OUT`` and replace only what they wrote before (see
 ``refertrail.plans.jobs``).
 """
 
@@ -47,7 +48,7 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = build_session(f"refertrail-{args.command}-{args.name}")
     if args.command == "report":
-        getattr(reports, args.name)(spark, args.sources).write.mode("overwrite").parquet(args.output)
+        getattr(reports, args.name)(spark, args.sources).write.mode("errorifexists").parquet(args.output)
     elif args.name == "chat":
         jobs.chat_referral_weekly_job(spark, args.sources, args.output)
     elif args.name == "lab":
