@@ -1,6 +1,6 @@
 """Command line for spark-submit: run a whole job or write one report.
 
-    spark-submit -m refertrail job chat --sources SRC --output OUT
+    spark-submit --py-files refertrail.zip refertrail/__main__.py job chat --sources SRC --output OUT
     python -m refertrail job lab --sources SRC --output OUT [--min-day N] [--as-of N]
     python -m refertrail job imaging --sources SRC --output OUT [--study-day-owner]
     python -m refertrail report chat_weekly --sources SRC --output OUT/chat_weekly
