@@ -37,7 +37,7 @@ def week(c: str, week_start: str = params.SUNDAY) -> str:
 
 
 def norm(c: str) -> str:
-    return f"lower(rtrim(replace({c}, chr(160), ' ')))"
+    return f"lower(rtrim(replace({c}, chr(160), ' '), ' '))"
 
 
 def key(patient: str, day: str) -> str:

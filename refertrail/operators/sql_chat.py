@@ -43,7 +43,7 @@ billable AS (
 visits AS (
     SELECT * FROM aika
     WHERE pvm BETWEEN {LO} AND {HI} AND ht <> '999999-9999' AND ht <> 'YRITYSAIKA'
-      AND upper(rtrim(laji)) = 'CHAT'
+      AND upper(rtrim(laji, ' ')) = 'CHAT'
 ),
 bcv AS (
     SELECT a.ptr, a.lkri, a.ht, a.pvm, a.etns, s.summa, s.nro, a.laji

@@ -5,7 +5,7 @@ from __future__ import annotations
 from refertrail import params
 from refertrail.functions.sql_text import day_date, hours, line_value, lit_list, month, norm, week, year
 
-_KNOWN = "ht <> '999999-9999' AND ht <> 'YRITYSAIKA' AND rtrim(ht) <> ''"
+_KNOWN = "ht <> '999999-9999' AND ht <> 'YRITYSAIKA' AND rtrim(ht, ' ') <> ''"
 _NBC = f"""
 nbc AS (
     SELECT DISTINCT {norm('tns')} AS tns_norm FROM tulos
@@ -63,12 +63,12 @@ _EXCL = "('EILÄ', '', 'WEB*', '*', 'EXT*')"
 
 def _profile(table: str, ref: str | None, padded: bool) -> str:
     null_ref = f"COUNT(*) FILTER (WHERE {ref} IS NULL)" if ref else "CAST(NULL AS BIGINT)"
-    excl = f"COUNT(*) FILTER (WHERE rtrim({ref}) IN {_EXCL})" if ref else "CAST(NULL AS BIGINT)"
+    excl = f"COUNT(*) FILTER (WHERE rtrim({ref}, ' ') IN {_EXCL})" if ref else "CAST(NULL AS BIGINT)"
     pad = "COUNT(*) FILTER (WHERE contains(tns, chr(160)))" if padded else "CAST(NULL AS BIGINT)"
     return (
         f"SELECT '{table}' AS table_name, COUNT(*) AS rows, "
         f"COUNT(*) FILTER (WHERE ht IN ('999999-9999', 'YRITYSAIKA')) AS sentinel_ht, "
-        f"COUNT(*) FILTER (WHERE rtrim(ht) = '') AS blank_ht, {null_ref} AS null_referrer, "
+        f"COUNT(*) FILTER (WHERE rtrim(ht, ' ') = '') AS blank_ht, {null_ref} AS null_referrer, "
         f"{excl} AS excluded_referrer, {pad} AS padded_code FROM {table}"
     )
 
@@ -95,7 +95,7 @@ WITH b AS (SELECT DISTINCT ht, pvm, lkri FROM laskut UNION SELECT DISTINCT ht, p
 SELECT {year('a.pvm')} AS vuosi, {month('a.pvm')} AS kuukausi, a.laji, COUNT(*) AS visits,
        COUNT(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM b WHERE b.ht = a.ht AND b.pvm = a.pvm AND b.lkri = a.lkri))
            AS unbilled
-FROM aika a WHERE a.ht <> '999999-9999' AND a.ht <> 'YRITYSAIKA' AND rtrim(a.ht) <> ''
+FROM aika a WHERE a.ht <> '999999-9999' AND a.ht <> 'YRITYSAIKA' AND rtrim(a.ht, ' ') <> ''
 GROUP BY 1, 2, 3"""
 
 REFERRAL_USE_RATE_MONTHLY_SQL = f"""
@@ -126,7 +126,7 @@ FROM rad_tutkimus r JOIN lausunto la ON la.guid = r.guid LEFT JOIN palkkiot p ON
 WHERE r.kuv_pvm > 0 GROUP BY 1, 2"""
 
 CARE_EPISODES_SQL = f"""
-WITH v AS (SELECT ht, pvm, upper(rtrim(laji)) = 'CHAT' AS is_chat FROM aika WHERE {_KNOWN}),
+WITH v AS (SELECT ht, pvm, upper(rtrim(laji, ' ')) = 'CHAT' AS is_chat FROM aika WHERE {_KNOWN}),
 g AS (SELECT *, CASE WHEN pvm - lag(pvm) OVER (PARTITION BY ht ORDER BY pvm) > {params.EPISODE_GAP_DAYS}
                      THEN 1 ELSE 0 END AS new_ep FROM v),
 e AS (SELECT *, SUM(new_ep) OVER (PARTITION BY ht ORDER BY pvm ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ep
