@@ -136,10 +136,10 @@ FROM j"""
 # Gross next to net on the referral side; per-referral values rounded half away from zero, in integer cents.
 REFERRAL_MARGIN_SQL = _CTES + f""",
 rbt_g AS (
-    SELECT l_hlo AS lkri, nro, ht, pvm, SUM(m_mk) AS summa, SUM(lkm * hinta) AS brutto FROM laskut
+    SELECT l_hlo AS lkri, nro, ht, pvm, SUM(m_mk) AS summa, CAST(SUM(lkm * hinta) AS DECIMAL(38,4)) AS brutto FROM laskut
     WHERE pvm BETWEEN {LO} AND {HI} GROUP BY l_hlo, nro, ht, pvm
     UNION ALL
-    SELECT l_hlo AS lkri, nro, ht, pvm, SUM(m_mk) AS summa, SUM(mk) AS brutto FROM kaynnit
+    SELECT l_hlo AS lkri, nro, ht, pvm, SUM(m_mk) AS summa, CAST(SUM(mk) AS DECIMAL(38,4)) AS brutto FROM kaynnit
     WHERE pvm BETWEEN {LO} AND {HI} GROUP BY l_hlo, nro, ht, pvm
 ),
 lrp_g AS (
