@@ -130,17 +130,22 @@ def lab_referral_load_job(
 ) -> DataFrame:
     """Lab referrals for the BI tool: used and unused rollups, partitioned by year.
 
-    Visits with value and diagnosis are built and staged once, then serve both
-    attributions. Returns the years of ``lab_rollup_used`` this run covers.
+    Visits with value and diagnosis, and the lab referrals, are built and
+    staged once, then serve both attributions. Returns the years of
+    ``lab_rollup_used`` this run covers.
     """
     src = Sources(spark, source_dir)
     require_sources(src, LAB_TABLES)
     window = _load_window(min_day, as_of)
     out = _join(output_dir, "lab_referral_load", run_tag("lab", source_dir, min_day))
     p = LoadPipeline(src, window)
+    stage_tag = run_tag(source_dir, min_day, window.upper)
     p.visits_with_diagnosis = stage(
         spark, p.visits_with_diagnosis,
-        _join(_stage_root(spark, output_dir), "lab_visits_with_diagnosis", run_tag(source_dir, min_day, window.upper)),
+        _join(_stage_root(spark, output_dir), "lab_visits_with_diagnosis", stage_tag),
+    )
+    p.lab_referrals = stage(
+        spark, p.lab_referrals, _join(_stage_root(spark, output_dir), "lab_referrals", stage_tag)
     )
     used = rollups.lab_rollup(p.lab_attribution_used)
     unused = rollups.lab_rollup_unused(p.lab_attribution_unused)
