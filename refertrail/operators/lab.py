@@ -34,13 +34,17 @@ def non_billable_codes(tulos: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def billable_results(tulos: DataFrame, window: DayWindow = params.CHAT_WINDOW) -> DataFrame:
+def billable_results(tulos: DataFrame, window: DayWindow = params.CHAT_WINDOW,
+                     excluded: DataFrame | None = None) -> DataFrame:
     """Result rows in the window that are neither measurements nor covid tests.
 
     NULL codes are kept (they cannot be shown to be measurements); NULL groups
-    are dropped by the covid test. Repeated rows are kept.
+    are dropped by the covid test. Repeated rows are kept. ``excluded`` is the
+    measurement code set (column ``tns_norm``) when it is kept elsewhere;
+    by default it is derived from all of ``tulos``.
     """
-    excluded = non_billable_codes(tulos)
+    if excluded is None:
+        excluded = non_billable_codes(tulos)
     rows = tulos.where(
         (F.col("pvm") >= window.min_day) & (F.col("pvm") <= window.upper) & ~F.col("ryhma").ilike("%covid%")
     )

@@ -57,7 +57,7 @@ class ChatPipeline:
 
     @cached_property
     def billable_results(self) -> DataFrame:
-        return lab.billable_results(self.src.table("tulos"), self.window)
+        return lab.billable_results(self.src.table("tulos"), self.window, self.non_billable_codes)
 
     @cached_property
     def lab_referrals_priced(self) -> DataFrame:

@@ -18,13 +18,21 @@ from refertrail.session import checkpoint_dir
 BATCH_ID = "batch_id"
 
 
-def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/{BATCH_ID}={batch_id}")
+def write_batch(df: DataFrame, folder: str, batch_id: int, partition_by: str | None = None) -> None:
+    w = df.write.mode("overwrite")
+    if partition_by:
+        w = w.partitionBy(partition_by)
+    w.parquet(f"{folder.rstrip('/')}/{BATCH_ID}={batch_id}")
 
 
-def read_batches(spark: SparkSession, folder: str, schema: T.StructType, upto: int | None = None) -> DataFrame:
-    """All batches written under ``folder`` (ids up to ``upto`` if given); empty if none was written."""
-    full = T.StructType([*schema.fields, T.StructField(BATCH_ID, T.LongType(), True)])
+def read_batches(spark: SparkSession, folder: str, schema: T.StructType, upto: int | None = None,
+                 partition_by: str | None = None) -> DataFrame:
+    """All batches written under ``folder`` (ids up to ``upto`` if given); empty if none was written.
+
+    ``partition_by`` names the integer column the batches were partitioned by, if any.
+    """
+    extra = [T.StructField(partition_by, T.IntegerType(), True)] if partition_by else []
+    full = T.StructType([*schema.fields, T.StructField(BATCH_ID, T.LongType(), True), *extra])
     try:
         df = spark.read.schema(full).option("basePath", folder).parquet(folder)
     except AnalysisException:

@@ -64,20 +64,29 @@ def _table_schema(table: str) -> T.StructType:
     return T.StructType([T.StructField(n, t, True) for n, t in SCHEMAS[table]])
 
 
-def touched_days(new_rows: dict[str, DataFrame], landed_tulos: DataFrame, batch_id: int) -> DataFrame:
-    """Visit days whose chat figures can change after this batch's rows (column ``pvm``)."""
-    row_days = [new_rows[t].select("pvm") for t in CHAT_STREAM_TABLES]
-    earlier = landed_tulos.where(F.col(BATCH_ID) < batch_id)
-    new_codes = lab.non_billable_codes(new_rows["tulos"]).join(
-        lab.non_billable_codes(earlier), "tns_norm", "left_anti"
-    )
-    recoded = (
-        landed_tulos.withColumn("tns_norm", codes.normal_form("tns"))
-        .join(new_codes, "tns_norm", "left_semi")
-        .select("pvm")
-    )
-    all_days = row_days[0]
-    for d in [*row_days[1:], recoded]:
+# Landed rows are partitioned by blocks of this many days, so a recompute
+# for a day range reads only the blocks that overlap it.
+DAY_BLOCK_DAYS = 32
+DAY_BLOCK = "day_block"
+
+_CODE_SCHEMA = T.StructType([T.StructField("tns_norm", T.StringType())])
+
+
+def day_block(day) -> F.Column:
+    return F.floor(F.col(day) / DAY_BLOCK_DAYS).cast("int")
+
+
+def touched_days(new_rows: dict[str, DataFrame], recoded_rows: DataFrame | None) -> DataFrame:
+    """Visit days whose chat figures can change after a batch (column ``pvm``).
+
+    ``new_rows`` are the batch's rows per table; ``recoded_rows`` are earlier
+    result rows whose test code the batch turned into a measurement code.
+    """
+    all_days = new_rows[CHAT_STREAM_TABLES[0]].select("pvm")
+    extra = [new_rows[t].select("pvm") for t in CHAT_STREAM_TABLES[1:]]
+    if recoded_rows is not None:
+        extra.append(recoded_rows.select("pvm"))
+    for d in extra:
         all_days = all_days.unionByName(d)
     return all_days.select(F.explode(F.array(F.col("pvm"), F.col("pvm") - 1)).alias("pvm"))
 
@@ -115,6 +124,7 @@ class ChatWeeklyStream:
         self.week_start = week_start
         root = state_dir.rstrip("/")
         self.landed = {t: f"{root}/landed/{t}" for t in CHAT_STREAM_TABLES}
+        self.codes = f"{root}/measurement_codes"
         self.weekly = f"{root}/weekly"
         self.covered = f"{root}/covered"
         self.checkpoint = f"{root}/checkpoint"
@@ -129,18 +139,36 @@ class ChatWeeklyStream:
         )
 
     def _landed(self, table: str, upto: int) -> DataFrame:
-        return read_batches(self.spark, self.landed[table], _table_schema(table), upto)
+        return read_batches(self.spark, self.landed[table], _table_schema(table), upto, partition_by=DAY_BLOCK)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         for t in CHAT_STREAM_TABLES:
-            write_batch(rows_of(batch, t), self.landed[t], batch_id)
+            write_batch(rows_of(batch, t).withColumn(DAY_BLOCK, day_block("pvm")), self.landed[t], batch_id,
+                        partition_by=DAY_BLOCK)
         batch.unpersist()
         landed = {t: self._landed(t, batch_id) for t in CHAT_STREAM_TABLES}
         new_rows = {t: landed[t].where(F.col(BATCH_ID) == batch_id) for t in CHAT_STREAM_TABLES}
+
+        # The measurement code set only grows; keep each batch's codes so that
+        # finding codes new in this batch never rescans earlier result rows.
+        write_batch(lab.non_billable_codes(new_rows["tulos"]), self.codes, batch_id)
+        codes_so_far = read_batches(self.spark, self.codes, _CODE_SCHEMA, batch_id)
+        earlier = codes_so_far.where(F.col(BATCH_ID) < batch_id).select("tns_norm")
+        new_codes = codes_so_far.where(F.col(BATCH_ID) == batch_id).select("tns_norm").join(
+            earlier, "tns_norm", "left_anti"
+        )
+        recoded = None
+        if batch_id > 0 and not new_codes.isEmpty():
+            recoded = (
+                landed["tulos"].where(F.col(BATCH_ID) < batch_id)
+                .withColumn("tns_norm", codes.normal_form("tns"))
+                .join(new_codes, "tns_norm", "left_semi")
+            )
+
         w = self.window
         bounds = (
-            touched_days(new_rows, landed["tulos"], batch_id)
+            touched_days(new_rows, recoded)
             .where(F.col("pvm").between(w.min_day, w.upper))
             .agg(F.min("pvm").alias("lo"), F.max("pvm").alias("hi"))
             .first()
@@ -151,8 +179,14 @@ class ChatWeeklyStream:
         first = max(w.min_day, bounds["lo"] - 6)
         last = min(w.upper, bounds["hi"] + 7)
         exact_last = last if last == w.upper else last - 1
-        src = Sources(self.spark, self.static_dir, frames={t: landed[t].drop(BATCH_ID) for t in CHAT_STREAM_TABLES})
-        pairs = ChatPipeline(src, DayWindow(first, last)).pairs
+        lo_block, hi_block = first // DAY_BLOCK_DAYS, last // DAY_BLOCK_DAYS
+        in_range = {
+            t: landed[t].where(F.col(DAY_BLOCK).between(lo_block, hi_block)).drop(BATCH_ID, DAY_BLOCK)
+            for t in CHAT_STREAM_TABLES
+        }
+        pipeline = ChatPipeline(Sources(self.spark, self.static_dir, frames=in_range), DayWindow(first, last))
+        pipeline.non_billable_codes = codes_so_far.select("tns_norm").distinct()
+        pairs = pipeline.pairs
         weeks = covered_weeks(self.spark, w, first, exact_last, self.week_start)
         weekly = _as_weekly_schema(rollups.chat_weekly(pairs, self.week_start)).join(
             weeks, ["vuosi", "viikko"], "left_semi"
