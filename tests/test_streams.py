@@ -1,9 +1,9 @@
 """Streaming queries: several micro-batches, a stop and restart, late rows.
 
-The source tables are cut into several files that arrive in two rounds. The
-second round adds late rows made up for the test: credit lines for days early
+The source tables are cut into several files that arrive in two waves. The
+second wave adds late rows made up for the test: credit lines for days early
 in the year and a result row that puts an existing test code in a measurement
-group (which makes that code non-billable everywhere). After each round the
+group (which makes that code non-billable everywhere). After each wave the
 streamed table must equal the batch computation over every file so far.
 """
 
