@@ -110,3 +110,54 @@ def test_chat_weekly_by_hand(spark, chat_dir):
 def test_measurement_codes_by_hand(spark, chat_dir):
     assert _rows(reports.non_billable_codes(spark, chat_dir)) == [("bmi",)]
     assert sorted(r.ptr for r in reports.billable_results(spark, chat_dir).collect()) == [900, 900, 901, 902]
+
+
+@pytest.fixture(scope="module")
+def imaging_dir(tmp_path_factory):
+    """Imaging reports and studies, made up for the test.
+
+    G1 has one performed and one unperformed study (CT stays unused). G2's only
+    study was performed, so G2 has no unperformed study and survives with no
+    modality group. G3's unperformed RTG study is answered by a performed RTG
+    study of G4 (same patient, doctor and referral day); G4 itself survives
+    like G2. G5's referrer is excluded and G6 has no report day.
+    """
+    folder = str(tmp_path_factory.mktemp("golden-imaging"))
+    tables = {t: [] for t in SCHEMAS}
+    tables["palkkiot"] = [("S1", "RTG"), ("S2", "CT")]
+    tables["lausunto"] = [
+        ("G1", "R1", "P1", 80800, 80805),
+        ("G2", "R1", "P2", 80800, 80806),
+        ("G3", "R2", "P3", 80800, 80807),
+        ("G4", "R2", "P3", 80800, 80808),
+        ("G5", "*", "P4", 80800, 80809),
+        ("G6", "R3", "P5", 80800, None),
+    ]
+    tables["rad_tutkimus"] = [
+        ("G1", "S1", 80803), ("G1", "S2", 0),
+        ("G2", "S1", 80804),
+        ("G3", "S1", 0),
+        ("G4", "S1", 80802),
+        ("G5", "S2", 0),
+        ("G6", "S2", 0),
+    ]
+    for t, rows in tables.items():
+        _write(folder, t, rows)
+    return folder
+
+
+def test_unused_imaging_referrals_by_hand(spark, imaging_dir):
+    want = [
+        ("R1", "P1", None, "P1 | 80800", "CT", None, 80800, "L"),
+        ("R1", "P2", None, "P2 | 80800", None, None, 80800, "L"),
+        ("R2", "P3", None, "P3 | 80800", None, None, 80800, "L"),
+    ]
+    assert _rows(reports.unused_imaging_referrals(spark, imaging_dir)) == sorted(want, key=repr)
+
+
+def test_unused_imaging_study_day_owner_by_hand(spark, imaging_dir):
+    want = [
+        ("R1", "P1", None, "P1 | 80800", "CT", None, 80800, "L"),
+        ("R3", "P5", None, "P5 | 80800", "CT", None, 80800, "L"),
+    ]
+    assert _rows(reports.unused_imaging_study_day_owner(spark, imaging_dir)) == sorted(want, key=repr)
