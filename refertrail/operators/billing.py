@@ -118,39 +118,39 @@ def _referrer_ok(excluded: Sequence[str]):
     return F.col("l_hlo").isNotNull() & codes.not_in_trimmed("l_hlo", excluded)
 
 
-def referred_lab_billing(
-    laskut: DataFrame,
-    kaynnit: DataFrame,
-    palkkiot: DataFrame,
-    min_day: int,
-    covid: bool,
-) -> DataFrame:
-    """Lab billing per referrer, invoice, patient and day (invoice lines: quantity x price; visit rows: gross).
-
-    ``covid=False`` keeps lab price groups without the covid product codes;
-    ``covid=True`` keeps only the covid product codes in any (or no) price group.
+def referred_lab_billing(laskut: DataFrame, kaynnit: DataFrame, palkkiot: DataFrame, min_day: int) -> DataFrame:
+    """Lab billing per test kind, referrer, invoice, patient and day, in one pass over each source.
+
+    Invoice lines are valued quantity x price, visit rows by their gross
+    amount. ``tutkimus`` is 'Covid' for the covid product codes, whatever
+    their price group (each price-list row of the code counts, and a code
+    missing from the price list counts once), and 'Muu' for other codes in a
+    lab price group (each matching price-list row counts). Other lines drop.
     """
     base_filter = _referrer_ok(params.EXCLUDED_LAB_REFERRERS) & ~codes.is_blank("ht") & (F.col("pvm") >= min_day)
     covid_codes = list(params.COVID_BILLING_CODES)
-    if covid:
-        la = laskut.where(base_filter & F.col("koodi").isin(covid_codes)).join(
-            palkkiot.select("koodi"), on="koodi", how="left"
-        )
-        ka = kaynnit.where(base_filter & F.col("koodi").isin(covid_codes)).join(
-            palkkiot.select("koodi"), on="koodi", how="left"
-        )
-    else:
-        la = _priced(laskut.where(base_filter & ~F.col("koodi").isin(covid_codes)), palkkiot).where(
-            F.col("tunnus").isin(list(params.LAB_GROUPS_INVOICE))
+    prices = palkkiot.select("koodi", "tunnus")
+
+    def kind(lab_groups):
+        return (
+            F.when(F.col("koodi").isin(covid_codes), F.lit("Covid"))
+            .when(F.col("tunnus").isin(list(lab_groups)), F.lit("Muu"))
+            .alias("tutkimus")
         )
-        ka = _priced(kaynnit.where(base_filter & ~F.col("koodi").isin(covid_codes)), palkkiot).where(
-            F.col("tunnus").isin(list(params.LAB_GROUPS_VISIT))
+
+    def by_kind(lines: DataFrame, lab_groups, value) -> DataFrame:
+        return (
+            lines.where(base_filter)
+            .join(prices, on="koodi", how="left")
+            .select(kind(lab_groups), F.col("l_hlo").alias("lkri"), "nro", "ht", "pvm", value.alias("value"))
+            .where(F.col("tutkimus").isNotNull())
+            .groupBy("tutkimus", "lkri", "nro", "ht", "pvm")
+            .agg(F.sum("value").alias("summa"))
         )
-    a = la.groupBy(F.col("l_hlo").alias("lkri"), "nro", "ht", "pvm").agg(
-        F.sum(F.col("lkm") * F.col("hinta")).alias("summa")
+
+    return by_kind(laskut, params.LAB_GROUPS_INVOICE, F.col("lkm") * F.col("hinta")).unionByName(
+        by_kind(kaynnit, params.LAB_GROUPS_VISIT, F.col("mk"))
     )
-    b = ka.groupBy(F.col("l_hlo").alias("lkri"), "nro", "ht", "pvm").agg(F.sum("mk").alias("summa"))
-    return a.unionByName(b)
 
 
 def referred_imaging_billing(laskut: DataFrame, kaynnit: DataFrame, palkkiot: DataFrame, min_day: int) -> DataFrame:

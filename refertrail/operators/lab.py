@@ -83,39 +83,50 @@ def non_covid_results(tulos: DataFrame, window: DayWindow = params.CHAT_WINDOW)
     )
 
 
-def _referral_days(tulos: DataFrame, window: DayWindow, covid: bool) -> DataFrame:
-    """Distinct (doctor, patient, result day, referral day) of used results, covid or not."""
+def _referral_days(tulos: DataFrame, window: DayWindow) -> DataFrame:
+    """Distinct (test kind, doctor, patient, result day, referral day) of used results.
+
+    The kind is 'Covid' for the covid result codes and 'Muu' otherwise; a NULL
+    code has no kind and drops.
+    """
     in_list = codes.in_trimmed("tns", params.COVID_RESULT_CODES)
-    test = in_list if covid else ~in_list
+    kind = F.when(in_list, F.lit("Covid")).when(~in_list, F.lit("Muu"))
     return (
         tulos.where(
             F.col("hlo").isNotNull()
             & codes.not_in_trimmed("hlo", params.EXCLUDED_RESULT_REFERRERS)
             & F.col("lahete").isin("V", "N")
-            & test
             & (F.col("l_pvm") >= window.min_day)
             & (F.col("pvm") <= window.upper)
         )
-        .select(F.col("hlo").alias("lkri"), "ht", "pvm", F.col("l_pvm").alias("lablah_pvm"))
+        .select(kind.alias("tutkimus"), F.col("hlo").alias("lkri"), "ht", "pvm", F.col("l_pvm").alias("lablah_pvm"))
+        .where(F.col("tutkimus").isNotNull())
         .distinct()
     )
 
 
-def _used_referrals(
-    laskut: DataFrame, kaynnit: DataFrame, palkkiot: DataFrame, tulos: DataFrame, window: DayWindow, covid: bool
+def used_referrals(
+    laskut: DataFrame, kaynnit: DataFrame, palkkiot: DataFrame, tulos: DataFrame,
+    window: DayWindow = params.LOAD_WINDOW,
 ) -> DataFrame:
-    bill = billing.referred_lab_billing(laskut, kaynnit, palkkiot, window.min_day, covid=covid)
-    ref_days = _referral_days(tulos, window, covid)
+    """Billed lab referrals of both kinds (covid and other) per referrer, patient, billing day and referral day.
+
+    Billing and referral days are each computed in one pass with the kind as
+    a key, so the sources are scanned once for both kinds. A billing group
+    takes every referral day of its kind, doctor, patient and day.
+    """
+    bill = billing.referred_lab_billing(laskut, kaynnit, palkkiot, window.min_day)
+    ref_days = _referral_days(tulos, window)
     return (
-        bill.join(ref_days, on=["ht", "lkri", "pvm"], how="left")
-        .groupBy("lkri", "ht", "pvm", "lablah_pvm")
+        bill.join(ref_days, on=["tutkimus", "ht", "lkri", "pvm"], how="left")
+        .groupBy("tutkimus", "lkri", "ht", "pvm", "lablah_pvm")
         .agg(F.sum("summa").cast(_MONEY).alias("summa"))
         .select(
             "lkri", "ht", "pvm",
             days.visit_key("ht", "pvm").alias("lab_kaynti"),
             "summa", "lablah_pvm",
             F.lit("V").alias("lahete"),
-            F.lit("Covid" if covid else "Muu").alias("tutkimus"),
+            "tutkimus",
         )
     )
 
@@ -125,7 +136,7 @@ def used_lab_referrals(
     window: DayWindow = params.LOAD_WINDOW,
 ) -> DataFrame:
     """Billed non-covid lab referrals per referrer, patient, billing day and referral day."""
-    return _used_referrals(laskut, kaynnit, palkkiot, tulos, window, covid=False)
+    return used_referrals(laskut, kaynnit, palkkiot, tulos, window).where(F.col("tutkimus") == "Muu")
 
 
 def used_covid_referrals(
@@ -133,7 +144,7 @@ def used_covid_referrals(
     window: DayWindow = params.LOAD_WINDOW,
 ) -> DataFrame:
     """Billed covid-test referrals per referrer, patient, billing day and referral day."""
-    return _used_referrals(laskut, kaynnit, palkkiot, tulos, window, covid=True)
+    return used_referrals(laskut, kaynnit, palkkiot, tulos, window).where(F.col("tutkimus") == "Covid")
 
 
 def unused_lab_referrals(tulos: DataFrame, window: DayWindow = params.LOAD_WINDOW) -> DataFrame:
@@ -165,15 +176,8 @@ def lab_referrals(
     window: DayWindow = params.LOAD_WINDOW,
 ) -> DataFrame:
     """All lab referrals, used and unused (covid included), with euros where billed."""
-    parts = [
-        used_lab_referrals(laskut, kaynnit, palkkiot, tulos, window),
-        unused_lab_referrals(tulos, window),
-        used_covid_referrals(laskut, kaynnit, palkkiot, tulos, window),
-    ]
-    out = parts[0].select(*LAB_REFERRAL_COLUMNS)
-    for p in parts[1:]:
-        out = out.unionByName(p.select(*LAB_REFERRAL_COLUMNS))
-    return out
+    used = used_referrals(laskut, kaynnit, palkkiot, tulos, window).select(*LAB_REFERRAL_COLUMNS)
+    return used.unionByName(unused_lab_referrals(tulos, window).select(*LAB_REFERRAL_COLUMNS))
 
 
 def unused_keyed_referrals(referrals: DataFrame) -> DataFrame:
