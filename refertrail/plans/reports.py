@@ -18,6 +18,8 @@ from refertrail.plans.pipelines import ChatPipeline, LoadPipeline
 from refertrail.sources.schema_check import source_schema_check as _schema_check
 from refertrail.sources.tables import Sources
 from refertrail.streaming.batches import state_root
+from refertrail.streaming import chat_weekly as chat_stream
+from refertrail.streaming import daily_billing
 from refertrail.streaming.chat_weekly import CHAT_STREAM_TABLES, run_chat_weekly
 from refertrail.streaming.daily_billing import run_daily_billing
 from refertrail.streaming.sources import StreamSource
@@ -341,7 +343,7 @@ def streaming_daily_billing(spark: SparkSession, source_dir: str) -> DataFrame:
     Checkpoint and output live under the session's stream folder, named for
     ``source_dir``; calling again resumes and processes only new files.
     """
-    state = f"{state_root(spark)}/daily_billing/{jobs.run_tag('daily_billing', source_dir)}"
+    state = f"{state_root(spark)}/daily_billing/{jobs.run_tag('daily_billing', source_dir, daily_billing.STATE_LAYOUT)}"
     return run_daily_billing(
         spark, StreamSource.table_file(source_dir, "laskut"), StreamSource.table_file(source_dir, "kaynnit"), state
     )
@@ -350,6 +352,6 @@ def streaming_daily_billing(spark: SparkSession, source_dir: str) -> DataFrame:
 def streaming_chat_weekly(spark: SparkSession, source_dir: str) -> DataFrame:
     """chat_weekly with billing and result rows read as streams; visits and doctors as tables."""
     w = params.CHAT_WINDOW
-    state = f"{state_root(spark)}/chat_weekly/{jobs.run_tag('chat_weekly', source_dir, w.min_day, w.upper)}"
+    state = f"{state_root(spark)}/chat_weekly/{jobs.run_tag('chat_weekly', source_dir, w.min_day, w.upper, chat_stream.STATE_LAYOUT)}"
     streams = {t: StreamSource.table_file(source_dir, t) for t in CHAT_STREAM_TABLES}
     return run_chat_weekly(spark, streams, source_dir, state)

@@ -40,6 +40,9 @@ from refertrail.streaming.sources import StreamSource, read_table_stream, rows_o
 
 CHAT_STREAM_TABLES = ("laskut", "kaynnit", "tulos")
 
+# Version of the folder layout under the state folder; a new layout starts a new state.
+STATE_LAYOUT = 2
+
 COVERED_WEEK_SCHEMA = T.StructType([T.StructField("vuosi", T.IntegerType()), T.StructField("viikko", T.IntegerType())])
 
 # Columns and types of the weekly chat table.

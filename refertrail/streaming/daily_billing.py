@@ -21,6 +21,9 @@ from refertrail.streaming.sources import StreamSource, read_table_stream
 
 BILLING_STREAM_TABLES = ("laskut", "kaynnit")
 
+# Version of the folder layout under the state folder; a new layout starts a new state.
+STATE_LAYOUT = 1
+
 # The same daily totals over the whole tables, as SQL, for checking the stream.
 DAILY_BILLING_SQL = """
 SELECT 'laskut' AS lahde, pvm,
