@@ -343,7 +343,8 @@ def streaming_daily_billing(spark: SparkSession, source_dir: str) -> DataFrame:
     Checkpoint and output live under the session's stream folder, named for
     ``source_dir``; calling again resumes and processes only new files.
     """
-    state = f"{state_root(spark)}/daily_billing/{jobs.run_tag('daily_billing', source_dir, daily_billing.STATE_LAYOUT)}"
+    tag = jobs.run_tag("daily_billing", source_dir, daily_billing.STATE_LAYOUT)
+    state = f"{state_root(spark)}/daily_billing/{tag}"
     return run_daily_billing(
         spark, StreamSource.table_file(source_dir, "laskut"), StreamSource.table_file(source_dir, "kaynnit"), state
     )
@@ -352,6 +353,7 @@ def streaming_daily_billing(spark: SparkSession, source_dir: str) -> DataFrame:
 def streaming_chat_weekly(spark: SparkSession, source_dir: str) -> DataFrame:
     """chat_weekly with billing and result rows read as streams; visits and doctors as tables."""
     w = params.CHAT_WINDOW
-    state = f"{state_root(spark)}/chat_weekly/{jobs.run_tag('chat_weekly', source_dir, w.min_day, w.upper, chat_stream.STATE_LAYOUT)}"
+    tag = jobs.run_tag("chat_weekly", source_dir, w.min_day, w.upper, chat_stream.STATE_LAYOUT)
+    state = f"{state_root(spark)}/chat_weekly/{tag}"
     streams = {t: StreamSource.table_file(source_dir, t) for t in CHAT_STREAM_TABLES}
     return run_chat_weekly(spark, streams, source_dir, state)
