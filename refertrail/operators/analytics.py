@@ -272,6 +272,56 @@ def visit_value_by_referral_yearly(
     )
 
 
+def referrals_per_visit_yearly(
+    aika: DataFrame, lab_referrals: DataFrame, imaging_referrals: DataFrame,
+    window: DayWindow = params.LOAD_WINDOW,
+) -> DataFrame:
+    """Yearly number of lab and imaging referrals attached to booked visits, per visit type.
+
+    Referrals attach to visits by the BI rules: used lab referrals and imaging
+    referrals by patient, day and doctor, unused lab referrals by patient and
+    referral day. Referral rows are counted per key before the join, so each
+    visit stays one row; a referral that fits two visits counts for both.
+    """
+    visits = aika.where(
+        (F.col("pvm") >= window.min_day) & (F.col("pvm") <= window.upper) & codes.real_patient("ht")
+    ).select("lkri", "pvm", "laji", days.visit_key("ht", "pvm").alias("kaynti"))
+    used_lab = (
+        lab_referrals.where(F.col("lab_kaynti").isNotNull())
+        .groupBy(F.col("lab_kaynti").alias("kaynti"), "lkri").agg(F.count(F.lit(1)).alias("_used_lab"))
+    )
+    unused_lab = (
+        lab_referrals.where(F.col("lahete") != "V")
+        .groupBy(days.visit_key("ht", "lablah_pvm").alias("kaynti")).agg(F.count(F.lit(1)).alias("_unused_lab"))
+    )
+    imaging_keys = (
+        imaging_referrals.where(F.col("kuv_kaynti").isNotNull())
+        .groupBy(F.col("kuv_kaynti").alias("kaynti"), "lkri").agg(F.count(F.lit(1)).alias("_imaging"))
+    )
+    zero = F.lit(0).cast("bigint")
+    per_visit = (
+        visits.join(used_lab, ["kaynti", "lkri"], "left")
+        .join(unused_lab, ["kaynti"], "left")
+        .join(imaging_keys, ["kaynti", "lkri"], "left")
+        .select(
+            days.year_of("pvm").alias("vuosi"),
+            F.col("laji").alias("aikalaji"),
+            (F.coalesce("_used_lab", zero) + F.coalesce("_unused_lab", zero)).alias("lab"),
+            F.coalesce("_imaging", zero).alias("kuva"),
+        )
+    )
+    return (
+        per_visit.groupBy("vuosi", "aikalaji")
+        .agg(
+            F.count(F.lit(1)).alias("kaynnit"),
+            F.sum("lab").alias("lab_lahetteet"),
+            F.sum("kuva").alias("kuva_lahetteet"),
+        )
+        .withColumn("lab_per_kaynti", F.col("lab_lahetteet") / F.col("kaynnit"))
+        .withColumn("kuva_per_kaynti", F.col("kuva_lahetteet") / F.col("kaynnit"))
+    )
+
+
 def chat_fanout_audit(visits_in_window: DataFrame, billed_visits: DataFrame, priced: DataFrame,
                       attribution_rows: DataFrame) -> DataFrame:
     """Rows, euros and distinct visits after each chat stage, exposing join fan-out."""

@@ -192,6 +192,12 @@ def visit_value_by_referral_yearly(spark: SparkSession, source_dir: str) -> Data
     )
 
 
+def referrals_per_visit_yearly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly lab and imaging referrals attached to booked visits, per visit type, from 2019 to today."""
+    p = _load(spark, source_dir)
+    return analytics.referrals_per_visit_yearly(p.src.table("aika"), p.lab_referrals, p.imaging_referrals, p.window)
+
+
 def covid_referrals_weekly(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.covid_referrals_weekly(_load(spark, source_dir).lab_referrals)
 

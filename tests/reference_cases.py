@@ -31,6 +31,7 @@ CASES = {
     "visit_value_by_referral_yearly": (
         reports.visit_value_by_referral_yearly, sql_load.VISIT_VALUE_BY_REFERRAL_YEARLY_SQL
     ),
+    "referrals_per_visit_yearly": (reports.referrals_per_visit_yearly, sql_load.REFERRALS_PER_VISIT_YEARLY_SQL),
     "covid_referrals_weekly": (reports.covid_referrals_weekly, sql_load.COVID_REFERRALS_WEEKLY_SQL),
     "imaging_attribution": (reports.imaging_attribution, sql_load.IMAGING_ATTRIBUTION_SQL),
     "imaging_referrals": (reports.imaging_referrals, sql_load.IMAGING_REFERRALS_SQL),
