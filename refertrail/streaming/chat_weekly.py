@@ -3,17 +3,21 @@
 Invoice lines, visit billing rows and lab result rows come in as one tagged
 stream (visits and the doctor register are tables). Every micro-batch
 
-1. lands its rows as Parquet, one folder per table and batch id, so the
-   landed tables hold all input so far and a repeated batch overwrites
-   itself;
-2. finds the days whose weekly figures the new rows can change: a billing or
-   result row of day d touches visits of day d and, through the next-day
-   band, of day d-1; a result row that turns a test code into a measurement
-   code touches every day that code was seen on;
-3. recomputes the chat attribution over the landed tables for a day range
+1. lands its rows as Parquet, one folder per table and batch id, split by
+   32-day blocks of the row's day, so the landed tables hold all input so
+   far, a repeated batch overwrites itself, and a day range reads only the
+   blocks it overlaps;
+2. records the measurement codes its result rows reveal, in a small table
+   per batch, and finds the days whose weekly figures can change: a billing
+   or result row of day d touches visits of day d and, through the next-day
+   band, of day d-1; a code that becomes a measurement code in this batch
+   touches every earlier day it was seen on (only then are earlier result
+   rows read);
+3. recomputes the chat attribution over the landed blocks of a day range
    that holds every touched week in full (plus the next day, for the band),
-   and writes the weekly rows of the weeks the range covers completely,
-   together with the list of those weeks.
+   with the measurement codes of all batches so far, and writes the weekly
+   rows of the weeks the range covers completely, together with the list of
+   those weeks.
 
 The current table takes, for each week, the rows of the last batch that
 covered it. Late rows, such as credit lines months after their day, simply
