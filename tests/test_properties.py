@@ -164,3 +164,20 @@ def test_repeated_rows_multiply_as_documented(spark, odd_dir):
     want += sum((r["m_mk"] for r in kaynnit if r["pvm"] is not None and w.min_day <= r["pvm"] <= w.upper
                  and r["m_mk"] is not None), start=0)
     assert totals.agg(F.sum("summa")).first()[0] == want
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_unused_lab_rollup_carries_no_referral_euros(spark, request, which):
+    """Unused referrals have no visit key and no euros, so their rollup counts and sums stay zero."""
+    rollup = reports.lab_rollup_unused(spark, request.getfixturevalue(which))
+    assert rollup.count() > 0
+    assert rollup.where((F.col("lahetteen_summa") != 0) | (F.col("lab_lahetteiden_lkm") != 0)).count() == 0
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_used_and_unused_chat_rows_partition_the_rows_with_a_referral(spark, request, which):
+    source_dir = request.getfixturevalue(which)
+    every = multiset(reports.chat_attribution(spark, source_dir).where(F.col("lahete").isNotNull()).collect())
+    used = multiset(reports.chat_attribution_used(spark, source_dir).collect())
+    unused = multiset(reports.chat_attribution_unused(spark, source_dir).collect())
+    assert used + unused == every
