@@ -144,17 +144,23 @@ class Sources:
             self.table(t)
 
     def dimension(self, table: str) -> DataFrame:
-        """A small dimension table, broadcast if its row count is within the bound."""
+        """A small dimension table, broadcast if its rows and bytes are within the bounds."""
         if table not in self._dims:
             self._dims[table] = bounded_broadcast(self.table(table), self.broadcast_max_rows)
         return self._dims[table]
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
+def bounded_broadcast(df: DataFrame, max_rows: int, max_bytes: int = params.BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows and ``max_bytes`` of values.
 
-    Larger inputs are returned unchanged, so the planner falls back to a
-    shuffle join (and AQE may still broadcast at run time from real sizes).
+    Both are measured in one pass over at most ``max_rows + 1`` rows; the
+    byte size counts every value as its text form. Larger inputs are returned
+    unchanged, so the planner falls back to a shuffle join (and adaptive
+    execution may still broadcast at run time from real sizes).
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    width = sum(
+        (F.coalesce(F.octet_length(F.col(f"`{c}`").cast("string")), F.lit(0)) for c in df.columns), F.lit(0)
+    )
+    stats = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(width).alias("b")).first()
+    small = stats["n"] <= max_rows and (stats["b"] or 0) <= max_bytes
+    return F.broadcast(df) if small else df
