@@ -2,7 +2,9 @@
 
 Chat visits pair with lab referrals of the same patient made that day or the
 next (a band join). Lab and imaging referrals pair with visits of the same
-patient, day and doctor through the 'patient | day' key.
+patient, day and doctor through the 'patient | day' key. Visits never carry a
+sentinel patient id, so referral rows with one are dropped before the join:
+the walk-in billing id is the hottest key and could never match.
 """
 
 from __future__ import annotations
@@ -10,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from refertrail.functions import codes
+
 CHAT_ATTRIBUTION_COLUMNS = (
     "etns", "pvm", "laji", "lahete", "lahete_kaytetty", "lahete_tehty",
     "kaynti_summa", "lahetteen_summa", "summa", "ptr", "labr_id",
@@ -102,7 +106,7 @@ def _visit_side(visits: DataFrame) -> DataFrame:
 def lab_attribution_used(visits: DataFrame, referrals: DataFrame, payers: DataFrame) -> DataFrame:
     """Visits with used lab referrals billed on the visit day by the visit doctor, then payer."""
     k = _visit_side(visits)
-    r = referrals.where(F.col("lab_kaynti").isNotNull()).select(
+    r = referrals.where(F.col("lab_kaynti").isNotNull() & codes.real_patient("ht")).select(
         "lab_kaynti", F.col("lkri").alias("r_lkri"), F.col("summa").alias("r_summa"), "lahete", "tutkimus"
     )
     j = k.join(r, (r["lab_kaynti"] == k["kaynti"]) & (r["r_lkri"] == k["lkri"]), "left")
@@ -125,7 +129,7 @@ def lab_attribution_used(visits: DataFrame, referrals: DataFrame, payers: DataFr
 def lab_attribution_unused(visits: DataFrame, unused_keyed: DataFrame) -> DataFrame:
     """Visits with not-used lab referrals of the same patient made on the visit day, any doctor."""
     k = _visit_side(visits)
-    r = unused_keyed.where(F.col("kaynti").isNotNull()).select(
+    r = unused_keyed.where(F.col("kaynti").isNotNull() & codes.real_patient("ht")).select(
         F.col("kaynti").alias("r_kaynti"), "lab_kaynti", F.col("summa").alias("r_summa"), "lahete", "tutkimus"
     )
     j = k.join(r, r["r_kaynti"] == k["kaynti"], "left")
@@ -153,7 +157,7 @@ def imaging_attribution(visits: DataFrame, referrals: DataFrame, payers: DataFra
     with equal euros on one visit merge into one row.
     """
     k = _visit_side(visits)
-    r = referrals.where(F.col("kuv_kaynti").isNotNull()).select(
+    r = referrals.where(F.col("kuv_kaynti").isNotNull() & codes.real_patient("ht")).select(
         "kuv_kaynti", F.col("lkri").alias("r_lkri"), F.col("summa").alias("r_summa"), "lahete"
     )
     j = k.join(r, (r["kuv_kaynti"] == k["kaynti"]) & (r["r_lkri"] == k["lkri"]), "left")
