@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLANKS = " \t\n\x0b\f\r"
-SYMBOLS = "#*$%&|<>"
+SYMBOLS = "[#*$%&|<>]"
 
 
 @dataclass(frozen=True)
@@ -45,21 +45,29 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(text, r"[ \t-\r]+"), "")
 
 
-def repeated_words(word: Column) -> Column:
-    """Words inside three-word windows that occur at least twice in the text, each word counted once."""
-    windows = F.when(F.size(word) >= 4, F.transform(
-        F.sequence(F.lit(0), F.size(word) - 3), lambda i: F.xxhash64(word[i], word[i + 1], word[i + 2])))
-    ranked = F.array_sort(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-    n = F.size(ranked)
-    again = F.filter(ranked, lambda x, k: ((k > 0) & (F.get(ranked, k - 1)["h"] == x["h"]))
-                     | ((k < n - 1) & (F.get(ranked, k + 1)["h"] == x["h"])))
-    starts = F.array_sort(F.transform(again, lambda x: x["i"]))
+def window_hashes(word: Column) -> Column:
+    """A hash for each window of three words; null with fewer than four words, where none can repeat."""
+    following = F.arrays_zip(word.alias("a"), F.slice(word, 2, F.size(word)).alias("b"), F.slice(word, 3, F.size(word)).alias("c"))
+    hashed = F.transform(following, lambda x: F.xxhash64(x["a"], x["b"], x["c"]))
+    return F.when(F.size(word) >= 4, F.slice(hashed, 1, F.greatest(F.size(word) - 2, F.lit(0))))
+
+
+def repeated_words(ranked: Column) -> Column:
+    """Words inside three-word windows that occur at least twice in the text, each word counted once.
+
+    ``ranked`` holds the hash and place of each window, sorted, or null if none repeats. It must be a column of its
+    own, not an expression, or it is worked out again at each use.
+    """
+    n = F.greatest(F.size(ranked) - 1, F.lit(0))
+    alike = F.zip_with(F.slice(ranked, 1, n), F.slice(ranked, 2, n),
+                       lambda x, y: F.when(x["h"] == y["h"], F.array(x["i"], y["i"])))
+    starts = F.sort_array(F.array_distinct(F.flatten(F.filter(alike, lambda x: x.isNotNull()))))
     # Each window adds its three words, less those that the next repeated window covers too.
     covered = F.aggregate(
         starts, F.struct(F.lit(0).alias("n"), F.lit(-3).alias("last")),
         lambda a, i: F.struct((a["n"] + F.least(F.lit(3), i - a["last"])).alias("n"), i.alias("last")),
         lambda a: a["n"])
-    return F.when(F.size(F.array_distinct(windows)) < F.size(windows), covered).otherwise(0).cast("long")
+    return F.coalesce(covered, F.lit(0)).cast("long")
 
 
 def base_counts(docs: DataFrame, limits: LineLimits, key: Column) -> DataFrame:
@@ -68,16 +76,21 @@ def base_counts(docs: DataFrame, limits: LineLimits, key: Column) -> DataFrame:
     split = docs.select(
         F.col("doc_id"), F.col("source").alias("host"), key.alias("key"), text.alias("text"),
         words(text).alias("word"),
-        F.filter(F.split(text, "\n"), lambda x: F.length(F.translate(x, BLANKS, "")) > 0).alias("line"))
-    n_words = F.size("word").cast("long")
-    counted = split.select(
-        "doc_id", "host", "key", n_words.alias("n_words"),
-        F.length(F.translate("text", BLANKS, "")).cast("long").alias("word_chars"),
-        (F.length("text") - F.length(F.translate("text", SYMBOLS, ""))).cast("long").alias("n_symbols"),
+        F.filter(F.split(text, "\n"), lambda x: F.btrim(x, F.lit(BLANKS)) != "").alias("line"))
+    hashed = split.select(
+        "doc_id", "host", "key", "text", "line", F.size("word").cast("long").alias("n_words"),
+        F.length(F.concat_ws("", "word")).cast("long").alias("word_chars"), window_hashes(F.col("word")).alias("windows"))
+    some_repeat = F.size(F.array_distinct("windows")) < F.size("windows")
+    ranked = hashed.withColumn("ranked", F.when(some_repeat, F.sort_array(
+        F.transform("windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))))
+    counted = ranked.select(
+        "doc_id", "host", "key", "n_words",
+        "word_chars",
+        (F.size(F.split("text", SYMBOLS)) - 1).cast("long").alias("n_symbols"),
         (F.size("line") - F.size(F.array_distinct("line"))).cast("long").alias("n_dup_lines"),
-        repeated_words(F.col("word")).alias("n_repeat_words"),
+        repeated_words(F.col("ranked")).alias("n_repeat_words"),
         F.transform("line", lambda x: F.struct(
-            F.xxhash64(F.lower(F.regexp_replace(F.btrim(x, F.lit(BLANKS)), r"[\s\d]+", " "))).alias("h"),
+            F.xxhash64(F.lower(F.btrim(x, F.lit(BLANKS)))).alias("h"),
             F.length(x).alias("size"))).alias("lines"))
     failed = (F.col("n_words") < limits.min_words) | (
         100 * F.col("n_repeat_words") > limits.max_repeat_pct * F.col("n_words"))
@@ -107,7 +120,7 @@ def judge(docs: DataFrame, limits: LineLimits = LineLimits()) -> DataFrame:
     from refertrail.llm.staging import cut
 
     counted = cut(base_counts(docs, limits, row_key()))
-    least = F.array_sort(F.array_distinct(F.transform("lines", lambda x: x["h"])))
+    least = F.sort_array(F.array_distinct(F.transform("lines", lambda x: x["h"])))
     lines = (counted.filter(~F.col("base_failed"))
              .select(F.coalesce("host", F.lit("")).alias("host_name"), F.col("host").isNull().alias("no_host"),
                      "key", "lines", F.xxhash64("lines").alias("content"), F.get(least, F.lit(0)).alias("first"), F.get(least, F.lit(1)).alias("second"))

@@ -7,14 +7,28 @@ Tables are Parquet datasets named ``<table>.parquet``. Tokenizer files come from
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refertrail.llm import language, line_rules, mixing, near_duplicates, packing
+from refertrail.llm import (
+    language,
+    license_scan,
+    line_rules,
+    mixing,
+    near_duplicates,
+    packing,
+    quality_model,
+    token_counts,
+    token_files,
+    vector_duplicates,
+)
+from refertrail.llm.staging import delete_at_exit, shared_folder
 
 LANGUAGE_PIECES = "byte_bpe_multi_50k.tiktoken"
 WORD_PIECES = "word_bpe_49k.json"
+BYTE_PIECES = "byte_bpe_50k.json"
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,3 +70,36 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of every document lies in training sequences of 2048 tokens."""
     return packing.pack(documents(spark, folder), tokenizer(WORD_PIECES, tokenizer_dir))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score of every document, learned from four fifths of the labels."""
+    docs = documents(spark, folder)
+    scored = quality_model.score_documents(docs, spark.read.parquet(f"{folder}/labels.parquet"), fold(5) != 0)
+    return scored.select("doc_id", (fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies of every embedding, within its label."""
+    return vector_duplicates.find(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every license notice in the documents."""
+    return license_scan.find(documents(spark, folder))
+
+
+def token_file_index(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Start, length and checksum of every document's ids, read back from token files in the shared folder.
+
+    The files stay until the session ends, as the result is read from them.
+    """
+    path = f"{shared_folder(spark)}/token-files-{uuid.uuid4().hex}"
+    token_files.write(documents(spark, folder), path, tokenizer(WORD_PIECES, tokenizer_dir), end_id=2)
+    delete_at_exit(spark, path)
+    return token_files.read(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def document_token_counts(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than 1024 tokens."""
+    return token_counts.count_tokens(documents(spark, folder), tokenizer(BYTE_PIECES, tokenizer_dir))
