@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -64,6 +65,12 @@ class Pieces:
                 yield start, end, rows[ids >= 0], ids[ids >= 0]
 
 
+@lru_cache(maxsize=1)
+def loaded(ranks_file: str) -> Pieces:
+    """The table of this Python worker, which serves all its tasks."""
+    return Pieces(ranks_file)
+
+
 def forward(pieces: Pieces, prob: np.ndarray, parts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """alpha[position, row, language]: the summed probability of all segmentations up to a position."""
     alpha = np.zeros((parts.shape[1] + 1, len(parts), prob.shape[1]))
@@ -168,7 +175,7 @@ def _improve(counts: DataFrame, languages: list[str], prob: np.ndarray, ranks_fi
     shared = counts.sparkSession.sparkContext.broadcast(prob)
 
     def expect(batches):
-        pieces, uses = Pieces(ranks_file), np.zeros_like(shared.value)
+        pieces, uses = loaded(ranks_file), np.zeros_like(shared.value)
         for batch in batches:
             parts, lengths, owner = word_parts(batch["word"])
             weight = np.zeros((batch.num_rows, len(column)))
@@ -199,7 +206,7 @@ def predict(docs: DataFrame, model: LanguageModel, columns: tuple[str, ...] = ("
 
     def score(batches):
         m = shared.value
-        pieces = Pieces(m.ranks_file)
+        pieces = loaded(m.ranks_file)
         for batch in slices(batches, "_text"):
             texts = clean(batch["_text"])
             w = split(texts)

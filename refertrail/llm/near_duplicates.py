@@ -7,11 +7,12 @@ one of each other's rarest ``coordinates - matches + 1`` tokens, so a class is
 posted under those only: tokens of common phrases, which most classes with them
 merely happen to share, are skipped.
 
-Pairs are found in two passes. First each posting list is compared with one
+Pairs are found in steps. First each posting list is compared with one
 leader, the class whose tokens are shared most, as the original of many altered
 copies is; that takes as many comparisons as postings. Links confirmed on the full
 sets give components. Then only lists that still hold several components are
-compared throughout, across components, in blocks of bounded size. Every pair over the
+compared, across components, in blocks of bounded size: first each class is linked
+with its nearest in another component, then what is still apart is compared throughout. Every pair over the
 match threshold is either in one component already or compared here.
 """
 
@@ -37,15 +38,23 @@ class Likeness:
     """Links join sets with 100 * intersection >= ``percent`` * union.
 
     At the limit of 80 %, a pair agrees in fewer than 16 of 32 coordinates
-    with a probability of about 1 in 100,000.
+    with a probability of about 1 in 100,000. Classes that share postings get ``checked``
+    further coordinates of a byte each, whose agreements are counted for every pair that meets.
     """
 
     words: int = 5
     percent: int = 80
     coordinates: int = 32
     matches: int = 16
+    checked: int = 256
     block: int = 2000
 
+    @property
+    def least_agreeing(self) -> int:
+        """Agreements that a pair at the limit falls short of about once in 300,000 times: 4.5 standard errors below the mean."""
+        p = self.percent / 100
+        return int(self.checked * p - 4.5 * (self.checked * p * (1 - p)) ** 0.5)
+
 
 def sketch(docs: DataFrame, like: Likeness) -> DataFrame:
     """(doc_id, n_shingles, cls, sig): equal sets have the same ``cls``; the empty set has none."""
@@ -104,15 +113,18 @@ def led_pairs(posted: DataFrame) -> DataFrame:
             .filter("a != b").distinct())
 
 
-def matching(pairs: DataFrame, classes: DataFrame, like: Likeness) -> DataFrame:
-    """The pairs whose signatures agree in enough coordinates."""
-    side = lambda c: classes.select(F.col("cls").alias(c), F.col("sig").alias(f"sig_{c}"))
+def agreements(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    return np.count_nonzero(x == y, axis=-1)
+
+
+def matching(pairs: DataFrame, checks: DataFrame, like: Likeness) -> DataFrame:
+    """The pairs that agree in enough checked coordinates."""
+    side = lambda c: checks.select(F.col("cls").alias(c), F.col("check").alias(f"check_{c}"))
 
     def agree(batches):
         for b in batches:
-            x, y = (np.frombuffer(b"".join(b[c].to_pylist()), np.int64).reshape(-1, like.coordinates) for c in ("sig_a", "sig_b"))
-            near = pa.array((x == y).sum(axis=1) >= like.matches)
-            yield b.select(["a", "b"]).filter(near)
+            x, y = (np.frombuffer(b"".join(b[c].to_pylist()), np.uint8).reshape(-1, like.checked) for c in ("check_a", "check_b"))
+            yield b.select(["a", "b"]).filter(pa.array(agreements(x, y) >= like.least_agreeing))
 
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(agree, pairs.select("a", "b").schema)
 
@@ -134,20 +146,29 @@ def confirmed(pairs: DataFrame, sets: DataFrame, like: Likeness) -> DataFrame:
 
 
 def full_sets(docs: DataFrame, wanted: DataFrame, like: Likeness) -> DataFrame:
-    """(cls, shingles) of the classes in ``wanted`` (doc_id, cls)."""
+    """(cls, shingles, check) of the classes in ``wanted`` (doc_id, cls)."""
+    seeds = mix(np.arange(10_001, 10_001 + like.checked, dtype=np.uint64))
+
     def shingled(batches):
         for batch in slices(batches):
             h, bounds = shingle_sets(batch["text"], like.words)
-            sets = [h[bounds[i]:bounds[i + 1]] for i in range(batch.num_rows)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([class_of(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())], ["cls", "shingles"])
+            sets = [h[bounds[i]:bounds[i + 1]] for i in np.flatnonzero(np.diff(bounds))]
+            if sets:
+                check = signatures(h, np.append(bounds[:-1][np.diff(bounds) > 0], bounds[-1]), seeds).astype(np.uint8)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([class_of(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary()),
+                     pa.array([x.tobytes() for x in check], pa.binary())], ["cls", "shingles", "check"])
 
     texts = docs.select("doc_id", "text").join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
-    return texts.select("text").mapInArrow(shingled, "cls long, shingles binary").dropDuplicates(["cls"])
+    return texts.select("text").mapInArrow(shingled, "cls long, shingles binary, check binary").dropDuplicates(["cls"])
+
 
+def across_components(posted: DataFrame, labels: DataFrame, checks: DataFrame, like: Likeness,
+                      nearest: bool = False) -> DataFrame:
+    """(a, b): pairs of different components that share a token and agree in enough coordinates.
 
-def across_components(posted: DataFrame, labels: DataFrame, classes: DataFrame, like: Likeness) -> DataFrame:
-    """(a, b): pairs of different components that share a token and agree in enough coordinates."""
+    With ``nearest``, only each class's best partner in a block.
+    """
     label = F.coalesce("component_id", "cls")
     marked = posted.join(labels.withColumnRenamed("id", "cls"), "cls", "left").select("token", "cls", label.alias("component"))
     mixed = (marked.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
@@ -157,14 +178,17 @@ def across_components(posted: DataFrame, labels: DataFrame, classes: DataFrame,
     blocks = (marked.join(mixed, "token").withColumn("part", part)
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
               .select("token", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"), "cls", "component")
-              .join(classes.select("cls", "sig"), "cls"))
+              .join(checks.select("cls", "check"), "cls"))
 
     def compare(batches):
         for b in grouped(batches, ["token", "i", "j"]):
             cls, component = b["cls"].to_numpy(), b["component"].to_numpy()
-            sig = np.frombuffer(b"".join(b["sig"].to_pylist()), np.int64).reshape(-1, like.coordinates)
-            for k in range(len(cls) - 1):
-                near = np.flatnonzero(((sig[k + 1:] == sig[k]).sum(axis=1) >= like.matches) & (component[k + 1:] != component[k])) + k + 1
+            check = np.frombuffer(b"".join(b["check"].to_pylist()), np.uint8).reshape(-1, like.checked)
+            for k in range(len(cls)):
+                other = np.flatnonzero(component != component[k]) if nearest else np.flatnonzero(component[k + 1:] != component[k]) + k + 1
+                same = agreements(check[other], check[k])
+                near = other[same >= (max(like.least_agreeing, same.max(initial=0)) if nearest else like.least_agreeing)]
+                near = near[:1] if nearest else near
                 if len(near):
                     yield pa.RecordBatch.from_arrays([pa.array(np.minimum(cls[near], cls[k])), pa.array(np.maximum(cls[near], cls[k]))], ["a", "b"])
 
@@ -206,9 +230,11 @@ def find(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
     classes = cut(named.groupBy("cls").agg(F.min("doc_id").alias("doc_id"), F.first("sig").alias("sig")))
     posted = cut(postings(classes, like))
     sets = cut(full_sets(docs, classes.join(posted.select("cls").distinct(), "cls", "left_semi"), like))
-    led = cut(confirmed(matching(led_pairs(posted), classes, like), sets, like))
-    across = across_components(posted, components(led), classes, like)
-    labels = components(led.union(confirmed(across, sets, like)))
+    led = cut(confirmed(matching(led_pairs(posted), sets, like), sets, like))
+    best = across_components(posted, components(led), sets, like, nearest=True)
+    linked = cut(led.union(confirmed(best, sets, like)))
+    across = across_components(posted, components(linked), sets, like)
+    labels = components(linked.union(confirmed(across, sets, like)))
     named_labels = classes.join(labels.withColumnRenamed("id", "cls"), "cls", "left").select(
         "cls", "doc_id", F.coalesce("component_id", "cls").alias("label"))
     smallest = named_labels.groupBy("label").agg(F.min("doc_id").alias("component_id"))
