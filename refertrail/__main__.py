@@ -1,6 +1,7 @@
 """Command line for spark-submit: run a whole job or write one report.
 
     spark-submit --py-files refertrail.zip refertrail/__main__.py job chat --sources SRC --output OUT
+        [--min-day N] [--max-day N] [--week-start monday]
     python -m refertrail job lab --sources SRC --output OUT [--min-day N] [--as-of N]
     python -m refertrail job imaging --sources SRC --output OUT [--study-day-owner]
     python -m refertrail report chat_weekly --sources SRC --output OUT/chat_weekly
@@ -36,7 +37,9 @@ def main(argv: list[str] | None = None) -> None:
     job.add_argument("name", choices=["chat", "lab", "imaging"])
     job.add_argument("--sources", required=True)
     job.add_argument("--output", required=True)
-    job.add_argument("--min-day", type=int, default=params.LOAD_WINDOW.min_day)
+    job.add_argument("--min-day", type=int, default=None, help="first day number (default: that of the job's own window)")
+    job.add_argument("--max-day", type=int, default=params.CHAT_WINDOW.max_day, help="chat: last day number")
+    job.add_argument("--week-start", choices=[params.SUNDAY, params.MONDAY], default=params.SUNDAY, help="chat: first day of a week")
     job.add_argument("--as-of", type=int, default=None, help="last day number of the BI load (default today)")
     job.add_argument("--study-day-owner", action="store_true",
                      help="imaging: apply the report-day bound of unused referrals to the study row")
@@ -47,15 +50,17 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     spark = build_session(f"refertrail-{args.command}-{args.name}")
+    load_from = params.LOAD_WINDOW.min_day if getattr(args, "min_day", None) is None else args.min_day
     if args.command == "report":
         getattr(reports, args.name)(spark, args.sources).write.mode("errorifexists").parquet(args.output)
     elif args.name == "chat":
-        jobs.chat_referral_weekly_job(spark, args.sources, args.output)
+        first = params.CHAT_WINDOW.min_day if args.min_day is None else args.min_day
+        jobs.chat_referral_weekly_job(spark, args.sources, args.output, params.DayWindow(first, args.max_day), args.week_start)
     elif args.name == "lab":
-        jobs.lab_referral_load_job(spark, args.sources, args.output, args.min_day, args.as_of)
+        jobs.lab_referral_load_job(spark, args.sources, args.output, load_from, args.as_of)
     else:
         owner = imaging.STUDY_DAY if args.study_day_owner else imaging.REPORT_DAY
-        jobs.imaging_referral_load_job(spark, args.sources, args.output, args.min_day, args.as_of, owner)
+        jobs.imaging_referral_load_job(spark, args.sources, args.output, load_from, args.as_of, owner)
     spark.stop()
 
 

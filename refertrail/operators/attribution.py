@@ -50,7 +50,8 @@ def chat_pairs(billed_visits: DataFrame, priced_referrals: DataFrame, positive_o
     v = billed_visits.select(
         "ptr", "ht", "pvm", "etns", "laji", F.col("summa").alias("v_summa"), F.col("nro").alias("v_nro")
     )
-    r = priced_referrals.select(
+    # Visits have no sentinel patients, whose referrals are the hottest keys.
+    r = priced_referrals.where(codes.real_patient("ht")).select(
         F.col("ht").alias("l_ht"), F.col("pvm").alias("l_pvm"), F.col("summa").alias("l_summa"),
         F.col("nro").alias("l_nro"), "lahete", "labr_id", *[F.col(c).alias(f"l_{c}") for c in carry],
     )
@@ -92,9 +93,14 @@ def unused_only(pairs: DataFrame) -> DataFrame:
 
 
 def _with_payer(df: DataFrame, payers: DataFrame) -> DataFrame:
-    """Left join the payer on invoice number; an invoice with two payments doubles its rows."""
+    """Left join the payer on invoice number; an invoice with two payments doubles its rows.
+
+    Rows without an invoice match nothing. A second key spreads them over the
+    partitions, as they would all meet in one otherwise.
+    """
     p = payers.select(F.col("nro").alias("_p_nro"), F.col("tns").alias("maksaja"))
-    return df.join(p, df["nro"] == p["_p_nro"], "left").drop("_p_nro")
+    spread = F.coalesce(df["nro"], F.xxhash64(df["ptr"], df["pvm"]))
+    return df.join(p, (df["nro"] == p["_p_nro"]) & (spread == p["_p_nro"]), "left").drop("_p_nro")
 
 
 def _visit_side(visits: DataFrame) -> DataFrame:

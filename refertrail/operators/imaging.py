@@ -80,13 +80,16 @@ def unused_imaging_referrals(
 
     With the report day as bound, a report whose studies were all performed
     survives with a NULL group (a NULL group never equals a performed one).
-    With the study day as bound, reports without an unperformed study drop.
+    With the study day as bound, reports without an unperformed study drop, and
+    so do studies without a group.
     """
     keys = ["ht", "lah_tri", "lah_pvm", "tunnus"]
     candidates = _studies_of_reports(lausunto, rad, palkkiot, window, performed=False, day_owner=day_owner)
     performed = _studies_of_reports(lausunto, rad, palkkiot, window, performed=True, day_owner=day_owner).where(
         F.col("tunnus").isNotNull()
     ).select(*keys)
+    if day_owner == STUDY_DAY:
+        candidates = candidates.where(F.col("tunnus").isNotNull())
     return (
         candidates.join(performed, on=keys, how="left_anti")
         .select(

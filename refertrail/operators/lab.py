@@ -64,7 +64,7 @@ def lab_referrals_priced(
     ``distinct=False`` keeps one row per component test, as the older variant did.
     ``carry`` names further columns of ``referral_totals`` to keep.
     """
-    bill = referral_totals.where(codes.real_patient("ht")).select("ht", "pvm", "summa", "nro", *carry)
+    bill = referral_totals.select("ht", "pvm", "summa", "nro", *carry)
     out = (
         results.join(bill, on=["ht", "pvm"], how="left")
         .join(doctors.select("hlo"), on="hlo", how="inner")

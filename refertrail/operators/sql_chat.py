@@ -7,7 +7,7 @@ can compare the two. Window: calendar year 2022 (day numbers 80723..81087).
 from __future__ import annotations
 
 from refertrail import params
-from refertrail.functions.sql_text import lit_list, norm, week, year, month
+from refertrail.functions.sql_text import lit_list, norm, year
 
 LO, HI = params.CHAT_WINDOW.min_day, params.CHAT_WINDOW.max_day
 
@@ -54,32 +54,9 @@ lrp AS (
     SELECT DISTINCT t.hlo AS lkri, t.ht, t.pvm, s.summa, s.nro, t.lahete, t.ptr AS labr_id
     FROM billable t LEFT JOIN rbt s ON t.ht = s.ht AND t.pvm = s.pvm
     JOIN eligible e ON e.hlo = t.hlo
-),
-pairs AS (
-    SELECT k.etns, k.pvm, k.laji, l.lahete,
-           CASE WHEN l.lahete = 'V' THEN 1 ELSE 0 END AS lahete_kaytetty,
-           CASE WHEN l.summa IS NULL THEN 0 ELSE 1 END AS lahete_tehty,
-           coalesce(k.summa, 0) AS kaynti_summa,
-           coalesce(l.summa, 0) AS lahetteen_summa,
-           coalesce(k.summa, 0) + coalesce(l.summa, 0) AS summa,
-           k.ptr, l.labr_id, k.nro AS v_nro, l.nro AS l_nro
-    FROM bcv k LEFT JOIN lrp l ON k.ht = l.ht AND l.pvm BETWEEN k.pvm AND k.pvm + 1
-),
-att AS (SELECT * FROM pairs WHERE kaynti_summa > 0 OR lahetteen_summa > 0)
+)
 """
 
-_ATT_COLS = "etns, pvm, laji, lahete, lahete_kaytetty, lahete_tehty, kaynti_summa, lahetteen_summa, summa, ptr, labr_id"
-
-
-def _weekly(source: str, week_start: str = params.SUNDAY) -> str:
-    return f"""
-SELECT laji AS aikalaji, {year('pvm')} AS vuosi, {week('pvm', week_start)} AS viikko,
-       SUM(kaynti_summa) AS kaynti_summa, SUM(lahetteen_summa) AS lahetteen_summa,
-       SUM(summa) AS kokonais_summa, COUNT(DISTINCT ptr) AS kayntien_lkm,
-       SUM(lahete_tehty) AS tehdyt_lahetteet, SUM(lahete_kaytetty) AS kaytetyt_lahetteet
-FROM {source} GROUP BY 1, 2, 3"""
-
-
 ELIGIBLE_DOCTORS_SQL = _CTES + "SELECT hlo, erikoisala FROM eligible"
 VISIT_BILLING_TOTALS_SQL = _CTES + "SELECT lkri, nro, ht, pvm, summa FROM vbt"
 REFERRAL_BILLING_TOTALS_SQL = _CTES + "SELECT lkri, nro, ht, pvm, summa FROM rbt"
@@ -87,52 +64,7 @@ NON_BILLABLE_CODES_SQL = _CTES + "SELECT tns_norm FROM nbc"
 BILLABLE_RESULTS_SQL = _CTES + "SELECT ptr, hlo, ht, pvm, l_pvm, lahete, tns, ryhma FROM billable"
 BILLED_CHAT_VISITS_SQL = _CTES + "SELECT ptr, lkri, ht, pvm, etns, summa, nro, laji FROM bcv"
 LAB_REFERRALS_PRICED_SQL = _CTES + "SELECT lkri, ht, pvm, summa, nro, lahete, labr_id FROM lrp"
-CHAT_ATTRIBUTION_SQL = _CTES + f"SELECT {_ATT_COLS} FROM att"
-CHAT_ATTRIBUTION_USED_SQL = _CTES + f"SELECT {_ATT_COLS} FROM att WHERE lahete = 'V'"
-CHAT_ATTRIBUTION_UNUSED_SQL = _CTES + f"SELECT {_ATT_COLS} FROM att WHERE lahete <> 'V'"
-CHAT_WEEKLY_SQL = _CTES + _weekly("att")
-CHAT_WEEKLY_MONDAY_SQL = _CTES + _weekly("att", params.MONDAY)
-CHAT_WEEKLY_USED_SQL = _CTES + _weekly("(SELECT * FROM att WHERE lahete = 'V')")
-CHAT_WEEKLY_USED_VALUE_SQL = _CTES + f"""
-SELECT laji AS aikalaji, {year('pvm')} AS vuosi, {week('pvm')} AS viikko,
-       SUM(lahetteen_summa) AS kaytetyt_lahetteet_summa
-FROM att WHERE lahete = 'V' GROUP BY 1, 2, 3"""
-CHAT_WEEKLY_UNUSED_VALUE_SQL = _CTES + f"""
-SELECT laji AS aikalaji, {year('pvm')} AS vuosi, {week('pvm')} AS viikko,
-       SUM(lahetteen_summa) AS kayttamattomat_lahetteet_summa
-FROM att WHERE lahete <> 'V' GROUP BY 1, 2, 3"""
-CHAT_MONTHLY_SQL = _CTES + f"""
-SELECT laji AS aikalaji, {year('pvm')} AS vuosi, {month('pvm')} AS kuukausi,
-       SUM(kaynti_summa) AS kaynti_summa, SUM(lahetteen_summa) AS lahetteen_summa,
-       SUM(summa) AS kokonais_summa, COUNT(DISTINCT ptr) AS kayntien_lkm,
-       SUM(lahete_tehty) AS tehdyt_lahetteet, SUM(lahete_kaytetty) AS kaytetyt_lahetteet
-FROM att GROUP BY 1, 2, 3"""
-CHAT_WEEKLY_ONCE_PER_VISIT_SQL = _CTES + f""",
-wk AS (SELECT laji AS aikalaji, {year('pvm')} AS vuosi, {week('pvm')} AS viikko, * FROM att),
-v AS (SELECT aikalaji, vuosi, viikko, SUM(kaynti_summa) AS kaynti_summa, COUNT(DISTINCT ptr) AS kayntien_lkm
-      FROM (SELECT DISTINCT aikalaji, vuosi, viikko, ptr, v_nro, kaynti_summa FROM wk) GROUP BY 1, 2, 3),
-r AS (SELECT aikalaji, vuosi, viikko, SUM(lahetteen_summa) AS lahetteen_summa
-      FROM (SELECT DISTINCT aikalaji, vuosi, viikko, ptr, labr_id, l_nro, lahetteen_summa FROM wk) GROUP BY 1, 2, 3)
-SELECT v.aikalaji, v.vuosi, v.viikko, v.kaynti_summa, r.lahetteen_summa, v.kayntien_lkm
-FROM v JOIN r ON v.aikalaji = r.aikalaji AND v.vuosi = r.vuosi AND v.viikko = r.viikko"""
-CHAT_FANOUT_AUDIT_SQL = _CTES + """
-SELECT 'visits_in_window' AS stage, COUNT(*) AS rows, CAST(0 AS DECIMAL(33,2)) AS euros,
-       COUNT(DISTINCT ptr) AS distinct_visits FROM visits
-UNION ALL SELECT 'billed_chat_visits', COUNT(*), CAST(SUM(summa) AS DECIMAL(33,2)), COUNT(DISTINCT ptr) FROM bcv
-UNION ALL SELECT 'lab_referrals_priced', COUNT(*), CAST(SUM(summa) AS DECIMAL(33,2)), NULL FROM lrp
-UNION ALL SELECT 'chat_attribution', COUNT(*), CAST(SUM(kaynti_summa + lahetteen_summa) AS DECIMAL(33,2)),
-       COUNT(DISTINCT ptr) FROM att"""
 # value = euros / referrals rounded half away from zero to cents, in exact integer cents.
-VALUE_PER_CHAT_REFERRAL_SQL = _CTES + f""",
-u AS (SELECT {year('pvm')} AS vuosi, * FROM att WHERE lahete = 'V'),
-r AS (SELECT vuosi, COUNT(DISTINCT labr_id) AS referrals FROM u GROUP BY 1),
-e AS (SELECT vuosi, SUM(lahetteen_summa) AS euros
-      FROM (SELECT DISTINCT vuosi, labr_id, l_nro, lahetteen_summa FROM u) GROUP BY 1),
-j AS (SELECT r.vuosi, r.referrals, e.euros, CAST(e.euros * 100 AS HUGEINT) AS cents FROM r JOIN e ON r.vuosi = e.vuosi)
-SELECT vuosi, referrals, CAST(euros AS DECIMAL(32,2)) AS euros,
-       CAST(CAST(sign(cents) * ((2 * abs(cents) + referrals) // (2 * referrals)) AS DECIMAL(38,0)) / 100
-            AS DECIMAL(32,2)) AS value_per_referral
-FROM j"""
 # Gross next to net on the referral side; per-referral values rounded half away from zero, in integer cents.
 REFERRAL_MARGIN_SQL = _CTES + f""",
 rbt_g AS (
@@ -166,37 +98,3 @@ SELECT vuosi, referrals, gross AS gross_euros, net AS net_euros, CAST(gross - ne
 FROM j"""
 # Older variant: licentiates eligible, measurement codes kept, no de-duplication of result
 # rows, no positive-euro filter, payer of the visit's invoice paid within the window.
-CHAT_WEEKLY_BY_PAYER_SQL = _CTES + f""",
-eligible_lic AS (
-    SELECT hlo FROM eres_vrk_toimikortti
-    WHERE erikoisala ILIKE '%työterv%' OR erikoisala ILIKE '%yleislä%' OR erikoisala ILIKE 'lääketieteen lisen%'
-),
-payers_chat AS (SELECT nro, tns FROM maksut WHERE pvm BETWEEN {LO} AND {HI}),
-bcv_lic AS (
-    SELECT a.ptr, a.ht, a.pvm, s.summa, s.nro, a.laji
-    FROM visits a LEFT JOIN vbt s ON a.ht = s.ht AND a.pvm = s.pvm
-    JOIN eligible_lic e ON e.hlo = a.lkri
-),
-labs_all AS (
-    SELECT t.ht, t.pvm, s.summa, s.nro, t.lahete, t.ptr AS labr_id
-    FROM tulos t LEFT JOIN rbt s ON t.ht = s.ht AND t.pvm = s.pvm
-    JOIN eligible_lic e ON e.hlo = t.hlo
-    WHERE t.pvm BETWEEN {LO} AND {HI} AND NOT (t.ryhma ILIKE '%covid%')
-),
-p AS (
-    SELECT k.pvm, k.laji, k.ptr, l.labr_id, m.tns AS maksaja,
-           CASE WHEN l.lahete = 'V' THEN 1 ELSE 0 END AS lahete_kaytetty,
-           CASE WHEN l.summa IS NULL THEN 0 ELSE 1 END AS lahete_tehty,
-           coalesce(k.summa, 0) AS kaynti_summa, coalesce(l.summa, 0) AS lahetteen_summa
-    FROM bcv_lic k
-    LEFT JOIN labs_all l ON k.ht = l.ht AND l.pvm BETWEEN k.pvm AND k.pvm + 1
-    LEFT JOIN payers_chat m ON m.nro = k.nro
-)
-SELECT laji AS aikalaji, {year('pvm')} AS vuosi, {week('pvm')} AS viikko, lahete_kaytetty, lahete_tehty,
-       SUM(lahete_tehty) AS tehdyt_lahetteet, SUM(lahete_kaytetty) AS kaytetyt_lahetteet, maksaja,
-       CASE WHEN maksaja IN ('T', 'V', 'Y') THEN 'muu' WHEN maksaja IN ('P') THEN 'itse' ELSE 'tuntematon' END
-           AS maksaja_tyyppi,
-       COUNT(*) AS kayntien_maara, SUM(kaynti_summa) AS kaynti_summa, SUM(lahetteen_summa) AS lahetteen_summa,
-       SUM(kaynti_summa + lahetteen_summa) AS kokonais_summa, COUNT(DISTINCT ptr) AS kayntien_lkm,
-       COUNT(labr_id) AS lab_lahetteiden_lkm
-FROM p GROUP BY laji, {year('pvm')}, {week('pvm')}, lahete_kaytetty, lahete_tehty, maksaja"""

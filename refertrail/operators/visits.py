@@ -48,8 +48,8 @@ def visits_with_diagnosis(
 ) -> DataFrame:
     """Visits with their own billed value (same patient, day, doctor) and diagnosis group.
 
-    Diagnoses attach through the billing row, so unbilled visits never get
-    one. Rows multiply by billing rows and by diagnosis rows.
+    Only billed visits get diagnoses. Both joins have the visit's own keys, so the
+    visits are shuffled once and unbilled ones don't gather on a NULL key. Rows multiply by billing rows and by diagnosis rows.
     """
     visits = aika.where(_in_window("pvm", window) & codes.real_patient("ht")).select(
         "ptr", "lkri", "ht", "pvm", "etns", "laji"
@@ -57,7 +57,7 @@ def visits_with_diagnosis(
     value = visit_value.select(
         F.col("lkri").alias("s_lkri"), F.col("ht").alias("s_ht"), F.col("pvm").alias("s_pvm"), "summa", "nro"
     )
-    dg = diagnoses.select(
+    dg = diagnoses.where(_in_window("pvm_xxx", window)).select(
         F.col("ht").alias("d_ht"),
         F.col("pvm_xxx").alias("d_pvm"),
         F.col("hlo_xxx").alias("d_lkri"),
@@ -69,7 +69,7 @@ def visits_with_diagnosis(
         "left",
     ).join(
         dg,
-        (F.col("s_pvm") == dg.d_pvm) & (F.col("s_ht") == dg.d_ht) & (F.col("s_lkri") == dg.d_lkri),
+        (visits.ht == dg.d_ht) & (visits.pvm == dg.d_pvm) & (visits.lkri == dg.d_lkri) & F.col("s_ht").isNotNull(),
         "left",
     )
     return joined.select(

@@ -92,8 +92,3 @@ SELF_PAYER_CODES = ("P",)
 
 # Gap in days that starts a new care episode.
 EPISODE_GAP_DAYS = 14
-
-# Bounds under which a dimension table is broadcast to every task: rows, and
-# bytes of its values written as text.
-BROADCAST_MAX_ROWS = 200_000
-BROADCAST_MAX_BYTES = 64 * 1024 * 1024

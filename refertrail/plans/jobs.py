@@ -4,19 +4,18 @@ Each job
 
 * validates every source table it reads against the declared schema before
   planning anything, and stops with ``SourceSchemaError`` otherwise;
-* computes the shared attribution stage once and writes it as a Parquet
-  table (in the cluster's ``spark.checkpoint.dir`` when one is named, else
-  under the output folder), so the outputs read the stage back instead of
-  recomputing its joins, and a lost executor re-reads files rather than
-  replaying the whole lineage;
+* computes a stage that several outputs read once, and writes it to a new
+  folder (in the cluster's ``spark.checkpoint.dir`` when one is named, else
+  under the output folder), which it deletes when the outputs are written; a
+  lost executor re-reads files instead of replaying the lineage;
 * writes its outputs through Spark's file commit protocol with overwrite
   semantics, so a rerun replaces the same outputs and a run stopped midway
   leaves no partial or doubled rows once rerun. The BI loads are partitioned
-  by ``vuosi`` and overwrite dynamically: only the years a run produces are
-  replaced, earlier years stay.
+  by ``vuosi`` and replace the years of their window, also those that no longer
+  have rows; other years stay.
 
-Stage and output folders are named from the job's parameters and sources, so
-the same call always lands in the same place.
+Output folders are named from the job's parameters and sources, so the same
+call always lands in the same place.
 """
 
 from __future__ import annotations
@@ -24,8 +23,11 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import os
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from refertrail import params
@@ -55,22 +57,32 @@ def _join(base: str, *parts: str) -> str:
     return "/".join([base.rstrip("/"), *parts])
 
 
-def _stage_root(spark: SparkSession, output_dir: str) -> str:
-    shared = checkpoint_dir(spark)
-    return _join(shared, "refertrail-stage") if shared else _join(output_dir, "_stage")
+@contextmanager
+def staged(spark: SparkSession, df: DataFrame, output_dir: str) -> Iterator[DataFrame]:
+    """``df`` written once as Parquet to a new folder and read from there; the folder goes when the block ends."""
+    path = _join(checkpoint_dir(spark) or _join(output_dir, "_stage"), f"refertrail-{uuid.uuid4().hex}")
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    try:
+        df.write.parquet(path)
+        yield spark.read.parquet(path)
+    finally:
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
-def stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` once as Parquet at ``path`` and return a scan of it."""
+def _write(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
 
 
-def _write(df: DataFrame, path: str, by_year: bool = False) -> None:
-    w = df.write.mode("overwrite")
-    if by_year:
-        w = w.partitionBy("vuosi").option("partitionOverwriteMode", "dynamic")
-    w.parquet(path)
+def _write_years(df: DataFrame, path: str, window: DayWindow) -> None:
+    """Replaces every year of the window, those without rows too; other years stay."""
+    years = range(_year_of_day(window.min_day), _year_of_day(window.upper) + 1)
+    seen = Observation()
+    counts = [F.count(F.when(F.col("vuosi") == y, 1)).alias(f"y{y}") for y in years]
+    df.observe(seen, *counts).write.mode("overwrite").partitionBy("vuosi").option("partitionOverwriteMode", "dynamic").parquet(path)
+    for y in years:
+        if not seen.get[f"y{y}"]:
+            none = df.sparkSession.createDataFrame([], df.drop("vuosi").schema)
+            none.write.mode("overwrite").parquet(_join(path, f"vuosi={y}"))
 
 
 def _read_years(spark: SparkSession, path: str, columns: list[str], first_year: int, last_year: int) -> DataFrame:
@@ -104,16 +116,16 @@ def chat_referral_weekly_job(
     tag = run_tag("chat", source_dir, window.min_day, window.upper, week_start)
     out = _join(output_dir, "chat_referral_weekly", tag)
     p = ChatPipeline(src, window)
-    pairs = stage(spark, p.pairs, _join(_stage_root(spark, output_dir), "chat_attribution", tag))
-    used, unused = attribution.used_only(pairs), attribution.unused_only(pairs)
-    tables = {
-        "chat_weekly": rollups.chat_weekly(pairs, week_start),
-        "chat_weekly_used": rollups.chat_weekly(used, week_start),
-        "chat_weekly_used_value": rollups.chat_weekly_value(used, "kaytetyt_lahetteet_summa", week_start),
-        "chat_weekly_unused_value": rollups.chat_weekly_value(unused, "kayttamattomat_lahetteet_summa", week_start),
-    }
-    for name, df in tables.items():
-        _write(df, _join(out, name))
+    with staged(spark, p.pairs, output_dir) as pairs:
+        used, unused = attribution.used_only(pairs), attribution.unused_only(pairs)
+        tables = {
+            "chat_weekly": rollups.chat_weekly(pairs, week_start),
+            "chat_weekly_used": rollups.chat_weekly(used, week_start),
+            "chat_weekly_used_value": rollups.chat_weekly_value(used, "kaytetyt_lahetteet_summa", week_start),
+            "chat_weekly_unused_value": rollups.chat_weekly_value(unused, "kayttamattomat_lahetteet_summa", week_start),
+        }
+        for name, df in tables.items():
+            _write(df, _join(out, name))
     return spark.read.parquet(_join(out, "chat_weekly"))
 
 
@@ -130,8 +142,8 @@ def lab_referral_load_job(
 ) -> DataFrame:
     """Lab referrals for the BI tool: used and unused rollups, partitioned by year.
 
-    Visits with value and diagnosis, and the lab referrals, are built and
-    staged once, then serve both attributions. Returns the years of
+    Visits with value and diagnosis are built and staged once, then serve both
+    attributions. Returns the years of
     ``lab_rollup_used`` this run covers.
     """
     src = Sources(spark, source_dir)
@@ -139,18 +151,12 @@ def lab_referral_load_job(
     window = _load_window(min_day, as_of)
     out = _join(output_dir, "lab_referral_load", run_tag("lab", source_dir, min_day))
     p = LoadPipeline(src, window)
-    stage_tag = run_tag(source_dir, min_day, window.upper)
-    p.visits_with_diagnosis = stage(
-        spark, p.visits_with_diagnosis,
-        _join(_stage_root(spark, output_dir), "lab_visits_with_diagnosis", stage_tag),
-    )
-    p.lab_referrals = stage(
-        spark, p.lab_referrals, _join(_stage_root(spark, output_dir), "lab_referrals", stage_tag)
-    )
-    used = rollups.lab_rollup(p.lab_attribution_used)
-    unused = rollups.lab_rollup_unused(p.lab_attribution_unused)
-    _write(used, _join(out, "lab_rollup_used"), by_year=True)
-    _write(unused, _join(out, "lab_rollup_unused"), by_year=True)
+    with staged(spark, p.visits_with_diagnosis, output_dir) as visits:
+        p.visits_with_diagnosis = visits
+        used = rollups.lab_rollup(p.lab_attribution_used)
+        unused = rollups.lab_rollup_unused(p.lab_attribution_unused)
+        _write_years(used, _join(out, "lab_rollup_used"), window)
+        _write_years(unused, _join(out, "lab_rollup_unused"), window)
     return _read_years(
         spark, _join(out, "lab_rollup_used"), used.columns, _year_of_day(window.min_day), _year_of_day(window.upper)
     )
@@ -174,13 +180,8 @@ def imaging_referral_load_job(
     window = _load_window(min_day, as_of)
     out = _join(output_dir, "imaging_referral_load", run_tag("imaging", source_dir, min_day, day_owner))
     p = LoadPipeline(src, window, imaging_day_owner=day_owner)
-    p.visits_with_diagnosis = stage(
-        spark, p.visits_with_diagnosis,
-        _join(_stage_root(spark, output_dir), "imaging_visits_with_diagnosis",
-              run_tag(source_dir, min_day, window.upper)),
-    )
     rollup = rollups.imaging_rollup(p.imaging_attribution)
-    _write(rollup, _join(out, "imaging_rollup"), by_year=True)
+    _write_years(rollup, _join(out, "imaging_rollup"), window)
     return _read_years(
         spark, _join(out, "imaging_rollup"), rollup.columns, _year_of_day(window.min_day), _year_of_day(window.upper)
     )

@@ -31,7 +31,7 @@ class ChatPipeline:
 
     @cached_property
     def eligible_doctors(self) -> DataFrame:
-        return doctors.eligible_doctors(self.src.dimension("eres_vrk_toimikortti"), self.patterns)
+        return doctors.eligible_doctors(self.src.table("eres_vrk_toimikortti"), self.patterns)
 
     @cached_property
     def visit_billing_totals(self) -> DataFrame:
@@ -82,7 +82,7 @@ class LoadPipeline:
 
     @cached_property
     def palkkiot(self) -> DataFrame:
-        return self.src.dimension("palkkiot")
+        return self.src.table("palkkiot")
 
     @cached_property
     def payers(self) -> DataFrame:

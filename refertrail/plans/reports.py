@@ -216,20 +216,20 @@ def lab_billing_without_referral(spark: SparkSession, source_dir: str) -> DataFr
 def used_imaging_referrals(spark: SparkSession, source_dir: str) -> DataFrame:
     src = _src(spark, source_dir)
     return imaging.used_imaging_referrals(
-        src.table("laskut"), src.table("kaynnit"), src.dimension("palkkiot"), src.table("lausunto"),
+        src.table("laskut"), src.table("kaynnit"), src.table("palkkiot"), src.table("lausunto"),
         src.table("rad_tutkimus"),
     )
 
 
 def unused_imaging_referrals(spark: SparkSession, source_dir: str) -> DataFrame:
     src = _src(spark, source_dir)
-    return imaging.unused_imaging_referrals(src.dimension("palkkiot"), src.table("lausunto"), src.table("rad_tutkimus"))
+    return imaging.unused_imaging_referrals(src.table("palkkiot"), src.table("lausunto"), src.table("rad_tutkimus"))
 
 
 def unused_imaging_study_day_owner(spark: SparkSession, source_dir: str) -> DataFrame:
     src = _src(spark, source_dir)
     return imaging.unused_imaging_referrals(
-        src.dimension("palkkiot"), src.table("lausunto"), src.table("rad_tutkimus"), day_owner=imaging.STUDY_DAY
+        src.table("palkkiot"), src.table("lausunto"), src.table("rad_tutkimus"), day_owner=imaging.STUDY_DAY
     )
 
 
@@ -247,7 +247,7 @@ def imaging_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def imaging_turnaround(spark: SparkSession, source_dir: str) -> DataFrame:
     src = _src(spark, source_dir)
-    return analytics.imaging_turnaround(src.table("lausunto"), src.table("rad_tutkimus"), src.dimension("palkkiot"))
+    return analytics.imaging_turnaround(src.table("lausunto"), src.table("rad_tutkimus"), src.table("palkkiot"))
 
 
 # ---------------------------------------------------------------- sources and quality
@@ -352,7 +352,7 @@ def streaming_daily_billing(spark: SparkSession, source_dir: str) -> DataFrame:
     tag = jobs.run_tag("daily_billing", source_dir, daily_billing.STATE_LAYOUT)
     state = f"{state_root(spark)}/daily_billing/{tag}"
     return run_daily_billing(
-        spark, StreamSource.table_file(source_dir, "laskut"), StreamSource.table_file(source_dir, "kaynnit"), state
+        spark, StreamSource.of_table(spark, source_dir, "laskut"), StreamSource.of_table(spark, source_dir, "kaynnit"), state
     )
 
 
@@ -361,5 +361,5 @@ def streaming_chat_weekly(spark: SparkSession, source_dir: str) -> DataFrame:
     w = params.CHAT_WINDOW
     tag = jobs.run_tag("chat_weekly", source_dir, w.min_day, w.upper, chat_stream.STATE_LAYOUT)
     state = f"{state_root(spark)}/chat_weekly/{tag}"
-    streams = {t: StreamSource.table_file(source_dir, t) for t in CHAT_STREAM_TABLES}
+    streams = {t: StreamSource.of_table(spark, source_dir, t) for t in CHAT_STREAM_TABLES}
     return run_chat_weekly(spark, streams, source_dir, state)

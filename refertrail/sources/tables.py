@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from refertrail import params
 
 _S = T.StringType()
 _I = T.IntegerType()
@@ -119,14 +118,11 @@ class Sources:
     landed from a stream); they are validated like tables read from ``base``.
     """
 
-    def __init__(self, spark: SparkSession, base: str, broadcast_max_rows: int = params.BROADCAST_MAX_ROWS,
-                 frames: dict[str, DataFrame] | None = None):
+    def __init__(self, spark: SparkSession, base: str, frames: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.base = base
-        self.broadcast_max_rows = broadcast_max_rows
         self._given = dict(frames or {})
         self._frames: dict[str, DataFrame] = {}
-        self._dims: dict[str, DataFrame] = {}
 
     def raw(self, table: str) -> DataFrame:
         if table in self._given:
@@ -142,25 +138,3 @@ class Sources:
         """Validate the schemas of ``tables`` (raises SourceSchemaError)."""
         for t in tables:
             self.table(t)
-
-    def dimension(self, table: str) -> DataFrame:
-        """A small dimension table, broadcast if its rows and bytes are within the bounds."""
-        if table not in self._dims:
-            self._dims[table] = bounded_broadcast(self.table(table), self.broadcast_max_rows)
-        return self._dims[table]
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int, max_bytes: int = params.BROADCAST_MAX_BYTES) -> DataFrame:
-    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows and ``max_bytes`` of values.
-
-    Both are measured in one pass over at most ``max_rows + 1`` rows; the
-    byte size counts every value as its text form. Larger inputs are returned
-    unchanged, so the planner falls back to a shuffle join (and adaptive
-    execution may still broadcast at run time from real sizes).
-    """
-    width = sum(
-        (F.coalesce(F.octet_length(F.col(f"`{c}`").cast("string")), F.lit(0)) for c in df.columns), F.lit(0)
-    )
-    stats = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(width).alias("b")).first()
-    small = stats["n"] <= max_rows and (stats["b"] or 0) <= max_bytes
-    return F.broadcast(df) if small else df

@@ -35,7 +35,9 @@ def read_batches(spark: SparkSession, folder: str, schema: T.StructType, upto: i
     full = T.StructType([*schema.fields, T.StructField(BATCH_ID, T.LongType(), True), *extra])
     try:
         df = spark.read.schema(full).option("basePath", folder).parquet(folder)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], full)
     return df if upto is None else df.where(F.col(BATCH_ID) <= upto)
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from refertrail.sources.tables import SCHEMAS, conform
+from refertrail.sources.tables import SCHEMAS, conform, table_path
 
 # Column of a tagged stream that names the table a row came from.
 TABLE_TAG = "source_table"
@@ -30,8 +30,17 @@ class StreamSource:
     file_glob: str | None = None
 
     @classmethod
-    def table_file(cls, base: str, table: str) -> StreamSource:
-        """The ``<base>/<table>.parquet`` file layout of the batch readers."""
+    def of_table(cls, spark: SparkSession, base: str, table: str) -> StreamSource:
+        """``<base>/<table>.parquet`` as the batch readers take it: one file, or a folder of part files.
+
+        Raises ``FileNotFoundError`` if there is neither.
+        """
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(base, table))
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(path):
+            raise FileNotFoundError(table_path(base, table))
+        if fs.getFileStatus(path).isDirectory():
+            return cls(table_path(base, table))
         return cls(base, f"{table}.parquet")
 
 
@@ -48,7 +57,9 @@ def stored_schema(spark: SparkSession, table: str, source: StreamSource) -> T.St
     """Schema of the files already in the folder, or the declared schema while it is empty."""
     try:
         return _reader(spark, source, streaming=False).parquet(source.folder).schema
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
         return _declared_schema(table)
 
 

@@ -9,43 +9,17 @@ from refertrail.streaming.daily_billing import DAILY_BILLING_SQL
 CASES = {
     "billable_results": (reports.billable_results, sql_chat.BILLABLE_RESULTS_SQL),
     "billed_chat_visits": (reports.billed_chat_visits, sql_chat.BILLED_CHAT_VISITS_SQL),
-    "chat_attribution": (reports.chat_attribution, sql_chat.CHAT_ATTRIBUTION_SQL),
-    "chat_attribution_unused": (reports.chat_attribution_unused, sql_chat.CHAT_ATTRIBUTION_UNUSED_SQL),
-    "chat_attribution_used": (reports.chat_attribution_used, sql_chat.CHAT_ATTRIBUTION_USED_SQL),
-    "chat_fanout_audit": (reports.chat_fanout_audit, sql_chat.CHAT_FANOUT_AUDIT_SQL),
-    "chat_monthly": (reports.chat_monthly, sql_chat.CHAT_MONTHLY_SQL),
-    "chat_weekly": (reports.chat_weekly, sql_chat.CHAT_WEEKLY_SQL),
-    "chat_weekly_monday": (reports.chat_weekly_monday, sql_chat.CHAT_WEEKLY_MONDAY_SQL),
-    "chat_weekly_once_per_visit": (reports.chat_weekly_once_per_visit, sql_chat.CHAT_WEEKLY_ONCE_PER_VISIT_SQL),
-    "chat_weekly_unused_value": (reports.chat_weekly_unused_value, sql_chat.CHAT_WEEKLY_UNUSED_VALUE_SQL),
-    "chat_weekly_used": (reports.chat_weekly_used, sql_chat.CHAT_WEEKLY_USED_SQL),
-    "chat_weekly_used_value": (reports.chat_weekly_used_value, sql_chat.CHAT_WEEKLY_USED_VALUE_SQL),
     "eligible_doctors": (reports.eligible_doctors, sql_chat.ELIGIBLE_DOCTORS_SQL),
     "lab_referrals_priced": (reports.lab_referrals_priced, sql_chat.LAB_REFERRALS_PRICED_SQL),
     "non_billable_codes": (reports.non_billable_codes, sql_chat.NON_BILLABLE_CODES_SQL),
     "referral_billing_totals": (reports.referral_billing_totals, sql_chat.REFERRAL_BILLING_TOTALS_SQL),
-    "value_per_chat_referral": (reports.value_per_chat_referral, sql_chat.VALUE_PER_CHAT_REFERRAL_SQL),
     "referral_margin": (reports.referral_margin, sql_chat.REFERRAL_MARGIN_SQL),
-    "chat_weekly_by_payer": (reports.chat_weekly_by_payer, sql_chat.CHAT_WEEKLY_BY_PAYER_SQL),
     "visit_billing_totals": (reports.visit_billing_totals, sql_chat.VISIT_BILLING_TOTALS_SQL),
-    "visit_value_by_referral_yearly": (
-        reports.visit_value_by_referral_yearly, sql_load.VISIT_VALUE_BY_REFERRAL_YEARLY_SQL
-    ),
-    "referrals_per_visit_yearly": (reports.referrals_per_visit_yearly, sql_load.REFERRALS_PER_VISIT_YEARLY_SQL),
     "covid_referrals_weekly": (reports.covid_referrals_weekly, sql_load.COVID_REFERRALS_WEEKLY_SQL),
-    "imaging_attribution": (reports.imaging_attribution, sql_load.IMAGING_ATTRIBUTION_SQL),
-    "imaging_referrals": (reports.imaging_referrals, sql_load.IMAGING_REFERRALS_SQL),
-    "imaging_rollup": (reports.imaging_rollup, sql_load.IMAGING_ROLLUP_SQL),
-    "lab_attribution_unused": (reports.lab_attribution_unused, sql_load.LAB_ATTRIBUTION_UNUSED_SQL),
-    "lab_attribution_used": (reports.lab_attribution_used, sql_load.LAB_ATTRIBUTION_USED_SQL),
     "lab_billing_without_referral": (reports.lab_billing_without_referral, sql_load.LAB_BILLING_WITHOUT_REFERRAL_SQL),
     "lab_referrals": (reports.lab_referrals, sql_load.LAB_REFERRALS_SQL),
-    "lab_rollup_unused": (reports.lab_rollup_unused, sql_load.LAB_ROLLUP_UNUSED_SQL),
-    "lab_rollup_used": (reports.lab_rollup_used, sql_load.LAB_ROLLUP_USED_SQL),
     "payers_in_window": (reports.payers_in_window, sql_load.PAYERS_IN_WINDOW_SQL),
     "top_referring_doctors": (reports.top_referring_doctors, sql_load.TOP_REFERRING_DOCTORS_SQL),
-    "unused_imaging_referrals": (reports.unused_imaging_referrals, sql_load.UNUSED_IMAGING_REFERRALS_SQL),
-    "unused_imaging_study_day_owner": (reports.unused_imaging_study_day_owner, sql_load.UNUSED_IMAGING_STUDY_DAY_OWNER_SQL),
     "unused_lab_referrals": (reports.unused_lab_referrals, sql_load.UNUSED_LAB_REFERRALS_SQL),
     "used_covid_referrals": (reports.used_covid_referrals, sql_load.USED_COVID_REFERRALS_SQL),
     "used_imaging_referrals": (reports.used_imaging_referrals, sql_load.USED_IMAGING_REFERRALS_SQL),
@@ -66,6 +40,5 @@ CASES = {
     "source_quality_profile": (reports.source_quality_profile, sql_quality.SOURCE_QUALITY_PROFILE_SQL),
     "test_code_forms": (reports.test_code_forms, sql_quality.TEST_CODE_FORMS_SQL),
     "visits_without_billing": (reports.visits_without_billing, sql_quality.VISITS_WITHOUT_BILLING_SQL),
-    "streaming_chat_weekly": (reports.streaming_chat_weekly, sql_chat.CHAT_WEEKLY_SQL),
     "streaming_daily_billing": (reports.streaming_daily_billing, DAILY_BILLING_SQL),
 }

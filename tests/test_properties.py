@@ -181,16 +181,3 @@ def test_used_and_unused_chat_rows_partition_the_rows_with_a_referral(spark, req
     used = multiset(reports.chat_attribution_used(spark, source_dir).collect())
     unused = multiset(reports.chat_attribution_unused(spark, source_dir).collect())
     assert used + unused == every
-
-
-def test_broadcast_only_within_both_bounds(spark, small_dir):
-    from refertrail.sources.tables import bounded_broadcast
-
-    register = Sources(spark, small_dir).table("eres_vrk_toimikortti")
-
-    def hinted(df):
-        return "broadcast" in df._jdf.queryExecution().analyzed().toString().lower()
-
-    assert hinted(bounded_broadcast(register, 10**6))
-    assert not hinted(bounded_broadcast(register, 10))
-    assert not hinted(bounded_broadcast(register, 10**6, max_bytes=100))
