@@ -146,7 +146,7 @@ def confirmed(pairs: DataFrame, sets: DataFrame, like: Likeness) -> DataFrame:
 
 
 def full_sets(docs: DataFrame, wanted: DataFrame, like: Likeness) -> DataFrame:
-    """(cls, shingles, check) of the classes in ``wanted`` (doc_id, cls)."""
+    """(cls, shingles, check) of the classes in ``wanted`` (doc_id, cls). A class may come twice if a doc_id has several texts."""
     seeds = mix(np.arange(10_001, 10_001 + like.checked, dtype=np.uint64))
 
     def shingled(batches):
@@ -159,8 +159,9 @@ def full_sets(docs: DataFrame, wanted: DataFrame, like: Likeness) -> DataFrame:
                     [pa.array([class_of(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary()),
                      pa.array([x.tobytes() for x in check], pa.binary())], ["cls", "shingles", "check"])
 
-    texts = docs.select("doc_id", "text").join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
-    return texts.select("text").mapInArrow(shingled, "cls long, shingles binary, check binary").dropDuplicates(["cls"])
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("h")).join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
+    # Repeated rows go where the join has put them together. The sets themselves are never shuffled for it.
+    return texts.dropDuplicates(["doc_id", "h"]).select("text").mapInArrow(shingled, "cls long, shingles binary, check binary")
 
 
 def across_components(posted: DataFrame, labels: DataFrame, checks: DataFrame, like: Likeness,
