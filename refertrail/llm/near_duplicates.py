@@ -9,10 +9,12 @@ merely happen to share, are skipped.
 
 Pairs are found in steps. First each posting list is compared with one
 leader, the class whose tokens are shared most, as the original of many altered
-copies is; that takes as many comparisons as postings. Links confirmed on the full
-sets give components. Then only lists that still hold several components are
-compared, across components, in blocks of bounded size: first each class is linked
-with its nearest in another component, then what is still apart is compared throughout. Every pair over the
+copies is; that takes as many comparisons as postings. Pairs that may be alike give
+components. Then only lists that still hold several components are
+compared, across components, in blocks of bounded size: first each class is paired
+with its nearest in another component. A class that these two steps pair with none is
+like no other, so only the classes in a pair need their full sets, which confirm the links.
+What the confirmed links leave apart is compared again, at last throughout. Every pair over the
 match threshold is either in one component already or compared here.
 """
 
@@ -57,26 +59,30 @@ class Likeness:
 
 
 def sketch(docs: DataFrame, like: Likeness) -> DataFrame:
-    """(doc_id, n_shingles, cls, sig): equal sets have the same ``cls``; the empty set has none."""
-    seeds = mix(np.arange(1, like.coordinates + 1, dtype=np.uint64))
+    """(doc_id, n_shingles, cls, sig, check): equal sets have the same ``cls``; the empty set has none."""
+    numbers = [*range(1, like.coordinates + 1), *range(10_001, 10_001 + like.checked)]
+    seeds = mix(np.array(numbers, dtype=np.uint64))
 
     def sketched(batches):
         for batch in slices(batches):
             h, bounds = shingle_sets(batch["text"], like.words)
             sizes = np.diff(bounds)
             full = np.flatnonzero(sizes)
-            cls, sig = np.zeros(len(sizes), np.int64), np.full(len(sizes), None, object)
+            cls = np.zeros(len(sizes), np.int64)
+            sig, check = np.full((2, len(sizes)), None, object)
             if len(full):
                 # Sets without members take no room between the others, so the bounds of the rest still fit.
                 rows = signatures(h, np.append(bounds[:-1][full], bounds[-1]), seeds)
-                rows = mix(rows + np.arange(like.coordinates, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+                check[full] = [x.tobytes() for x in rows[:, like.coordinates:].astype(np.uint8)]
+                rows = mix(rows[:, :like.coordinates] + np.arange(like.coordinates, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
                 sig[full] = [x.tobytes() for x in rows]
                 cls[full] = [class_of(h[bounds[i]:bounds[i + 1]]) for i in full]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(sizes), pa.array(cls, mask=sizes == 0), pa.array(sig, pa.binary())],
-                ["doc_id", "n_shingles", "cls", "sig"])
+                [batch["doc_id"], pa.array(sizes), pa.array(cls, mask=sizes == 0), pa.array(sig, pa.binary()),
+                 pa.array(check, pa.binary())],
+                ["doc_id", "n_shingles", "cls", "sig", "check"])
 
-    return docs.select("doc_id", "text").mapInArrow(sketched, "doc_id long, n_shingles long, cls long, sig binary")
+    return docs.select("doc_id", "text").mapInArrow(sketched, "doc_id long, n_shingles long, cls long, sig binary, check binary")
 
 
 def class_of(shingles: np.ndarray) -> int:
@@ -146,22 +152,19 @@ def confirmed(pairs: DataFrame, sets: DataFrame, like: Likeness) -> DataFrame:
 
 
 def full_sets(docs: DataFrame, wanted: DataFrame, like: Likeness) -> DataFrame:
-    """(cls, shingles, check) of the classes in ``wanted`` (doc_id, cls). A class may come twice if a doc_id has several texts."""
-    seeds = mix(np.arange(10_001, 10_001 + like.checked, dtype=np.uint64))
-
+    """(cls, shingles) of the classes in ``wanted`` (doc_id, cls). A class may come twice if a doc_id has several texts."""
     def shingled(batches):
         for batch in slices(batches):
             h, bounds = shingle_sets(batch["text"], like.words)
             sets = [h[bounds[i]:bounds[i + 1]] for i in np.flatnonzero(np.diff(bounds))]
             if sets:
-                check = signatures(h, np.append(bounds[:-1][np.diff(bounds) > 0], bounds[-1]), seeds).astype(np.uint8)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([class_of(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary()),
-                     pa.array([x.tobytes() for x in check], pa.binary())], ["cls", "shingles", "check"])
+                    [pa.array([class_of(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())],
+                    ["cls", "shingles"])
 
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("h")).join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
     # Repeated rows go where the join has put them together. The sets themselves are never shuffled for it.
-    return texts.dropDuplicates(["doc_id", "h"]).select("text").mapInArrow(shingled, "cls long, shingles binary, check binary")
+    return texts.dropDuplicates(["doc_id", "h"]).select("text").mapInArrow(shingled, "cls long, shingles binary")
 
 
 def across_components(posted: DataFrame, labels: DataFrame, checks: DataFrame, like: Likeness,
@@ -228,13 +231,17 @@ def find(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
     """
     rows = cut(sketch(docs, like))
     named = rows.filter("doc_id is not null and cls is not null")
-    classes = cut(named.groupBy("cls").agg(F.min("doc_id").alias("doc_id"), F.first("sig").alias("sig")))
+    classes = cut(named.groupBy("cls").agg(F.min("doc_id").alias("doc_id"), F.first("sig").alias("sig"), F.first("check").alias("check")))
+    checks = classes.select("cls", "check")
     posted = cut(postings(classes, like))
-    sets = cut(full_sets(docs, classes.join(posted.select("cls").distinct(), "cls", "left_semi"), like))
-    led = cut(confirmed(matching(led_pairs(posted), sets, like), sets, like))
-    best = across_components(posted, components(led), sets, like, nearest=True)
-    linked = cut(led.union(confirmed(best, sets, like)))
-    across = across_components(posted, components(linked), sets, like)
+    maybe = cut(matching(led_pairs(posted), checks, like))
+    maybe = cut(maybe.union(across_components(posted, components(maybe), checks, like, nearest=True)).distinct())
+    paired = maybe.select(F.explode(F.array("a", "b")).alias("cls")).distinct()
+    sets = cut(full_sets(docs, classes.join(paired, "cls", "left_semi"), like))
+    linked = cut(confirmed(maybe, sets, like))
+    best = across_components(posted, components(linked), checks, like, nearest=True)
+    linked = cut(linked.union(confirmed(best.join(maybe, ["a", "b"], "left_anti"), sets, like)))
+    across = across_components(posted, components(linked), checks, like)
     labels = components(linked.union(confirmed(across, sets, like)))
     named_labels = classes.join(labels.withColumnRenamed("id", "cls"), "cls", "left").select(
         "cls", "doc_id", F.coalesce("component_id", "cls").alias("label"))

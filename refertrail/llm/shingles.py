@@ -29,17 +29,27 @@ def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
         joined[inside] = mix(joined[inside] * np.uint64(0x9E3779B97F4A7C15) + h[inside + k])
     full = left >= reach
     joined, text = joined[full], np.repeat(np.arange(len(sizes)), sizes)[full]
-    order = np.lexsort((joined, text))
-    joined, text = joined[order], text[order]
+    ends = np.searchsorted(text, np.arange(len(sizes) + 1))
+    for at, to in zip(ends[:-1], ends[1:], strict=True):
+        joined[at:to].sort()
     first = np.ones(len(joined), bool)
     first[1:] = (joined[1:] != joined[:-1]) | (text[1:] != text[:-1])
     return joined[first], np.searchsorted(text[first], np.arange(len(sizes) + 1))
 
 
-def signatures(h: np.ndarray, bounds: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    """MinHash signature of every set (which must not be empty): a row for each set, a column for each seed."""
+def signatures(h: np.ndarray, bounds: np.ndarray, seeds: np.ndarray, together: int = 32_768) -> np.ndarray:
+    """MinHash signature of every set (which must not be empty): a row for each set, a column for each seed.
+
+    Sets are worked on in runs of about ``together`` members, which stay in the processor's cache for all seeds.
+    """
     out = np.empty((len(bounds) - 1, len(seeds)), np.uint64)
-    for k, seed in enumerate(seeds):
-        x = (h ^ seed) * np.uint64(0xD6E8FEB86659FD93)
-        out[:, k] = np.minimum.reduceat(x ^ (x >> np.uint64(32)), bounds[:-1])
+    at = 0
+    while at < len(out):
+        to = max(at + 1, int(np.searchsorted(bounds, bounds[at] + together, side="right")) - 1)
+        some, starts = h[bounds[at]:bounds[to]], bounds[at:to] - bounds[at]
+        for k, seed in enumerate(seeds):
+            x = (some ^ seed) * np.uint64(0xD6E8FEB86659FD93)
+            x ^= x >> np.uint64(32)
+            out[at:to, k] = np.minimum.reduceat(x, starts)
+        at = to
     return out
