@@ -32,15 +32,30 @@ def _reports(lausunto: DataFrame, window: DayWindow) -> DataFrame:
 
 
 def _studies_of_reports(
-    lausunto: DataFrame, rad: DataFrame, palkkiot: DataFrame, window: DayWindow, performed: bool, day_owner: str
+    lausunto: DataFrame, rad: DataFrame, palkkiot: DataFrame, window: DayWindow, day_owner: str
 ) -> DataFrame:
-    """Reports left-joined to their performed (or unperformed) studies and their modality group."""
-    cond = (F.col("kuv_pvm") > 0) if performed else (F.col("kuv_pvm") == 0)
-    studies = rad.where(cond).select("guid", F.col("koodi").alias("s_koodi"), "kuv_pvm")
-    joined = _reports(lausunto, window).join(studies, on="guid", how="left")
-    bound = F.col("report_pvm") if day_owner == REPORT_DAY else F.col("kuv_pvm")
+    """Reports with their studies and their modality group.
+
+    A report without an unperformed study has one more row, whose study is NULL.
+    """
     if day_owner not in (REPORT_DAY, STUDY_DAY):
         raise ValueError(f"day_owner must be {REPORT_DAY!r} or {STUDY_DAY!r}")
+    # A report has few studies, so they fit in an array.
+    studies = rad.where(F.col("guid").isNotNull() & (F.col("kuv_pvm") >= 0)).groupBy("guid").agg(
+        F.collect_list(F.struct(F.col("koodi").alias("s_koodi"), "kuv_pvm")).alias("studies"),
+        F.min("kuv_pvm").alias("first_day"),
+    )
+    no_study = F.array(F.struct(F.lit(None).cast("string").alias("s_koodi"), F.lit(None).cast("int").alias("kuv_pvm")))
+    joined = (
+        _reports(lausunto, window).join(studies, on="guid", how="left")
+        .withColumn("study", F.explode(
+            F.when(F.col("first_day") == 0, F.col("studies"))
+            .when(F.col("first_day") > 0, F.concat("studies", no_study))
+            .otherwise(no_study)
+        ))
+        .select("lah_tri", "ht", "lah_pvm", "report_pvm", "study.*")
+    )
+    bound = F.col("report_pvm") if day_owner == REPORT_DAY else F.col("kuv_pvm")
     joined = joined.where(bound <= window.upper)
     price = palkkiot.select(F.col("koodi").alias("s_koodi"), "tunnus")
     return joined.join(price, on="s_koodi", how="left")
@@ -53,8 +68,8 @@ def used_imaging_referrals(
     """Billed imaging per referrer, patient, billing day and modality, with the referral day of a performed study."""
     bill = billing.referred_imaging_billing(laskut, kaynnit, palkkiot, window.min_day)
     performed = (
-        _studies_of_reports(lausunto, rad, palkkiot, window, performed=True, day_owner=REPORT_DAY)
-        .where(F.col("kuv_pvm").isNotNull())
+        _studies_of_reports(lausunto, rad, palkkiot, window, REPORT_DAY)
+        .where(F.col("kuv_pvm") > 0)
         .select(
             F.col("lah_tri").alias("lkri"), F.col("lah_pvm").alias("kuvlah_pvm"), "ht", "tunnus",
             F.col("kuv_pvm").alias("pvm"),
@@ -83,26 +98,26 @@ def unused_imaging_referrals(
     With the study day as bound, reports without an unperformed study drop, and
     so do studies without a group.
     """
-    keys = ["ht", "lah_tri", "lah_pvm", "tunnus"]
-    candidates = _studies_of_reports(lausunto, rad, palkkiot, window, performed=False, day_owner=day_owner)
-    performed = _studies_of_reports(lausunto, rad, palkkiot, window, performed=True, day_owner=day_owner).where(
-        F.col("tunnus").isNotNull()
-    ).select(*keys)
-    if day_owner == STUDY_DAY:
-        candidates = candidates.where(F.col("tunnus").isNotNull())
-    return (
-        candidates.join(performed, on=keys, how="left_anti")
-        .select(
-            F.col("lah_tri").alias("lkri"),
-            "ht",
-            F.lit(None).cast("int").alias("pvm"),
-            days.visit_key("ht", "lah_pvm").alias("kuv_kaynti"),
-            "tunnus",
-            F.lit(None).cast(_MONEY).alias("summa"),
-            F.col("lah_pvm").alias("kuvlah_pvm"),
-            F.lit("L").alias("lahete"),
-        )
-        .distinct()
+    performed = F.coalesce(F.col("kuv_pvm") > 0, F.lit(False))
+    grouped = (
+        _studies_of_reports(lausunto, rad, palkkiot, window, day_owner)
+        .groupBy("ht", "lah_tri", "lah_pvm", "tunnus")
+        .agg(F.bool_or(performed).alias("some_performed"), F.bool_and(performed).alias("all_performed"))
+    )
+    unused = ~F.col("some_performed")
+    if day_owner == REPORT_DAY:
+        unused = unused | (F.col("tunnus").isNull() & ~F.col("all_performed"))
+    else:
+        unused = unused & F.col("tunnus").isNotNull()
+    return grouped.where(unused).select(
+        F.col("lah_tri").alias("lkri"),
+        "ht",
+        F.lit(None).cast("int").alias("pvm"),
+        days.visit_key("ht", "lah_pvm").alias("kuv_kaynti"),
+        "tunnus",
+        F.lit(None).cast(_MONEY).alias("summa"),
+        F.col("lah_pvm").alias("kuvlah_pvm"),
+        F.lit("L").alias("lahete"),
     )
 
 

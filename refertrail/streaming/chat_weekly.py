@@ -13,11 +13,10 @@ stream (visits and the doctor register are tables). Every micro-batch
    band, of day d-1; a code that becomes a measurement code in this batch
    touches every earlier day it was seen on (only then are earlier result
    rows read);
-3. recomputes the chat attribution over the landed blocks of a day range
-   that holds every touched week in full (plus the next day, for the band),
-   with the measurement codes of all batches so far, and writes the weekly
-   rows of the weeks the range covers completely, together with the list of
-   those weeks.
+3. recomputes the chat attribution over the days of the touched weeks (plus
+   the day after each, for the band), with the measurement codes of all
+   batches so far, and writes the rows of those weeks, together with the list
+   of them. Weeks between two touched ones are neither read nor rewritten.
 
 The current table takes, for each week, the rows of the last batch that
 covered it. Late rows, such as credit lines months after their day, simply
@@ -28,6 +27,10 @@ last committed batch and no row is counted twice.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -98,22 +101,26 @@ def touched_days(new_rows: dict[str, DataFrame], recoded_rows: DataFrame | None)
     return all_days.select(F.explode(F.array(F.col("pvm"), F.col("pvm") - 1)).alias("pvm"))
 
 
-def covered_weeks(spark: SparkSession, window: DayWindow, first_day: int, last_day: int,
-                  week_start: str) -> DataFrame:
-    """Weeks whose days inside ``window`` all lie in [first_day, last_day]."""
-    return (
+def touched_weeks(spark: SparkSession, window: DayWindow, touched: DataFrame, week_start: str) -> DataFrame:
+    """(vuosi, viikko, pvm): every day inside ``window`` of the weeks that hold a touched day."""
+    calendar = (
         spark.range(window.min_day, window.upper + 1)
         .select(F.col("id").cast("int").alias("pvm"))
-        .select(
-            days.year_of("pvm").alias("vuosi"),
-            days.week_of("pvm", week_start).alias("viikko"),
-            F.col("pvm").between(first_day, last_day).alias("inside"),
-        )
-        .groupBy("vuosi", "viikko")
-        .agg(F.bool_and("inside").alias("inside"))
-        .where("inside")
-        .select("vuosi", "viikko")
+        .select(days.year_of("pvm").alias("vuosi"), days.week_of("pvm", week_start).alias("viikko"), "pvm")
     )
+    weeks = calendar.join(touched.distinct(), "pvm", "left_semi").select("vuosi", "viikko").distinct()
+    return calendar.join(weeks, ["vuosi", "viikko"], "left_semi")
+
+
+def day_runs(found: Iterable[int]) -> list[tuple[int, int]]:
+    """First and last day of each unbroken run of days."""
+    runs: list[tuple[int, int]] = []
+    for day in sorted(found):
+        if runs and day == runs[-1][1] + 1:
+            runs[-1] = (runs[-1][0], day)
+        else:
+            runs.append((day, day))
+    return runs
 
 
 class ChatWeeklyStream:
@@ -174,29 +181,29 @@ class ChatWeeklyStream:
             )
 
         w = self.window
-        bounds = (
-            touched_days(new_rows, recoded)
-            .where(F.col("pvm").between(w.min_day, w.upper))
-            .agg(F.min("pvm").alias("lo"), F.max("pvm").alias("hi"))
-            .first()
-        )
-        if bounds is None or bounds["lo"] is None:
+        # At most one row for each day of the window.
+        week_days = touched_weeks(self.spark, w, touched_days(new_rows, recoded), self.week_start).collect()
+        if not week_days:
             return
-        # Whole weeks around the touched days, and one more day for next-day referrals.
-        first = max(w.min_day, bounds["lo"] - 6)
-        last = min(w.upper, bounds["hi"] + 7)
-        exact_last = last if last == w.upper else last - 1
-        lo_block, hi_block = first // DAY_BLOCK_DAYS, last // DAY_BLOCK_DAYS
-        in_range = {
-            t: landed[t].where(F.col(DAY_BLOCK).between(lo_block, hi_block)).drop(BATCH_ID, DAY_BLOCK)
+        runs = day_runs(r["pvm"] for r in week_days)
+
+        def in_runs(more: int = 0) -> F.Column:
+            return reduce(or_, [F.col("pvm").between(lo, hi + more) for lo, hi in runs])
+
+        # Rows of the day after a run hold next-day referrals of its last visits.
+        blocks = sorted({day // DAY_BLOCK_DAYS for lo, hi in runs for day in range(lo, hi + 2)})
+        frames = {
+            t: landed[t].where(F.col(DAY_BLOCK).isin(blocks) & in_runs(1)).drop(BATCH_ID, DAY_BLOCK)
             for t in CHAT_STREAM_TABLES
         }
-        pipeline = ChatPipeline(Sources(self.spark, self.static_dir, frames=in_range), DayWindow(first, last))
+        frames["aika"] = Sources(self.spark, self.static_dir).table("aika").where(in_runs())
+        pipeline = ChatPipeline(
+            Sources(self.spark, self.static_dir, frames=frames), DayWindow(runs[0][0], min(runs[-1][1] + 1, w.upper))
+        )
         pipeline.non_billable_codes = codes_so_far.select("tns_norm").distinct()
-        pairs = pipeline.pairs
-        weeks = covered_weeks(self.spark, w, first, exact_last, self.week_start)
-        weekly = _as_weekly_schema(rollups.chat_weekly(pairs, self.week_start)).join(
-            weeks, ["vuosi", "viikko"], "left_semi"
+        weekly = _as_weekly_schema(rollups.chat_weekly(pipeline.pairs, self.week_start))
+        weeks = self.spark.createDataFrame(
+            sorted({(r["vuosi"], r["viikko"]) for r in week_days}), COVERED_WEEK_SCHEMA
         )
         write_batch(weekly, self.weekly, batch_id)
         write_batch(weeks, self.covered, batch_id)

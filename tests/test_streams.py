@@ -91,6 +91,25 @@ def test_streaming_chat_weekly_resumes_and_takes_late_rows(spark, small_dir, scr
     assert _sorted_rows(again) == want
 
 
+def test_weeks_between_an_old_and_a_new_row_are_not_rewritten(spark, small_dir, scratch_dir):
+    stream_root, state = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "state")
+    streams = {t: StreamSource(os.path.join(stream_root, t)) for t in CHAT_STREAM_TABLES}
+    tables = {t: pq.read_table(os.path.join(small_dir, f"{t}.parquet")) for t in CHAT_STREAM_TABLES}
+    for t in CHAT_STREAM_TABLES:
+        _arrive(os.path.join(stream_root, t), [tables[t]], 0)
+    run_chat_weekly(spark, streams, small_dir, state)
+
+    w = params.CHAT_WINDOW
+    days = pa.array([w.min_day + 20, w.upper - 20], pa.int32())
+    two = tables["laskut"].slice(0, 2)
+    _arrive(os.path.join(stream_root, "laskut"), [two.set_column(two.schema.get_field_index("pvm"), "pvm", days)], 1)
+    got = run_chat_weekly(spark, streams, small_dir, state)
+    assert _sorted_rows(got) == _sorted_rows(_batch_weekly(spark, small_dir, stream_root))
+    covered = read_batches(spark, os.path.join(state, "covered"), COVERED_WEEK_SCHEMA)
+    by_batch = {r["batch_id"]: r["count"] for r in covered.groupBy("batch_id").count().collect()}
+    assert by_batch[0] > 50 and 2 <= by_batch[1] <= 4
+
+
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 def test_streaming_daily_billing_counts_each_row_once(spark, request, which, scratch_dir):
     source_dir = request.getfixturevalue(which)
