@@ -7,32 +7,32 @@ one of each other's rarest ``coordinates - matches + 1`` tokens, so a class is
 posted under those only: tokens of common phrases, which most classes with them
 merely happen to share, are skipped.
 
-Pairs are found in steps. First each posting list is compared with one
+Candidates are found in steps. First each posting list is compared with one
 leader, the class whose tokens are shared most, as the original of many altered
-copies is; that takes as many comparisons as postings. Pairs that may be alike give
-components. Then only lists that still hold several components are
-compared, across components, in blocks of bounded size: first each class is paired
-with its nearest in another component. A class that these two steps pair with none is
-like no other, so only the classes in a pair need their full sets, which confirm the links.
-What the confirmed links leave apart is compared again, at last throughout. Every pair over the
-match threshold is either in one component already or compared here.
+copies is; that takes as many comparisons as postings. Then only lists that still
+hold several components are compared, across components, in blocks of bounded size.
+Two classes over the match threshold end up in one candidate group, and a class
+without a group is like no other. Within a group, links are confirmed on full sets, again in
+blocks of bounded size. A block names only the links that join its components, never
+all pairs: members that earlier links have joined need no comparison.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from refertrail.llm.components import components
 from refertrail.llm.shingles import shingle_sets, signatures
 from refertrail.llm.staging import cut
-from refertrail.llm.words import mix, slices
+from refertrail.llm.words import mix, ragged, slices
 
 
 @dataclass(frozen=True)
@@ -42,6 +42,7 @@ class Likeness:
     At the limit of 80 %, a pair agrees in fewer than 16 of 32 coordinates
     with a probability of about 1 in 100,000. Classes that share postings get ``checked``
     further coordinates of a byte each, whose agreements are counted for every pair that meets.
+    Longer posting lists than ``block``, and groups with more than ``block_shingles``, are compared part by part.
     """
 
     words: int = 5
@@ -50,6 +51,7 @@ class Likeness:
     matches: int = 16
     checked: int = 256
     block: int = 2000
+    block_shingles: int = 250_000
 
     @property
     def least_agreeing(self) -> int:
@@ -135,22 +137,6 @@ def matching(pairs: DataFrame, checks: DataFrame, like: Likeness) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(agree, pairs.select("a", "b").schema)
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame, like: Likeness) -> DataFrame:
-    """The pairs that are alike on their full sets."""
-    side = lambda c: sets.select(F.col("cls").alias(c), F.col("shingles").alias(f"set_{c}"))
-
-    def alike(batches):
-        for b in batches:
-            keep = []
-            for x, y in zip(b["set_a"], b["set_b"], strict=True):
-                x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y))
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * both >= like.percent * (len(x) + len(y) - both))
-            yield b.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(alike, pairs.select("a", "b").schema)
-
-
 def full_sets(docs: DataFrame, wanted: DataFrame, like: Likeness) -> DataFrame:
     """(cls, shingles) of the classes in ``wanted`` (doc_id, cls). A class may come twice if a doc_id has several texts."""
     def shingled(batches):
@@ -167,37 +153,97 @@ def full_sets(docs: DataFrame, wanted: DataFrame, like: Likeness) -> DataFrame:
     return texts.dropDuplicates(["doc_id", "h"]).select("text").mapInArrow(shingled, "cls long, shingles binary")
 
 
-def across_components(posted: DataFrame, labels: DataFrame, checks: DataFrame, like: Likeness,
-                      nearest: bool = False) -> DataFrame:
-    """(a, b): pairs of different components that share a token and agree in enough coordinates.
+def blocks(members: DataFrame, parts: DataFrame, group: str) -> DataFrame:
+    """``members`` (``group``, cls, ...) of the groups in ``parts`` (``group``, parts), dealt to blocks (``group``, i, j).
 
-    With ``nearest``, only each class's best partner in a block.
+    A group is cut in parts. Each part has a block of its own, and so have each two parts.
     """
-    label = F.coalesce("component_id", "cls")
-    marked = posted.join(labels.withColumnRenamed("id", "cls"), "cls", "left").select("token", "cls", label.alias("component"))
-    mixed = (marked.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
-             .filter("low != high").select("token", F.ceil(F.col("n") / like.block).cast("int").alias("parts")))
-    # A long list is cut in parts, and each two parts meet in a block of their own.
     part = F.pmod(F.xxhash64("cls"), F.col("parts")).cast("int")
-    blocks = (marked.join(mixed, "token").withColumn("part", part)
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-              .select("token", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"), "cls", "component")
-              .join(checks.select("cls", "check"), "cls"))
+    return (members.join(parts, group).withColumn("part", part)
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+            .withColumns({"i": F.least("part", "other"), "j": F.greatest("part", "other")}).drop("other", "parts"))
+
+
+def joining(component: np.ndarray, part: np.ndarray, alike: Callable[[int, np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Places (x, y) of alike members of a block that join its components, at most one link for each component.
+
+    ``alike(x, others)`` gives those of ``others`` that are like ``x``. In a block of two parts, only members of different parts are compared.
+    """
+    label = np.unique(component, return_inverse=True)[1]
+    left, two, found = label.max(initial=0), (part != part[0]).any(), []
+    for k in range(len(label)):
+        if not left:
+            break
+        apart = label[k + 1:] != label[k]
+        if two:
+            apart &= part[k + 1:] != part[k]
+        others = np.flatnonzero(apart) + k + 1
+        near = alike(k, others) if len(others) else others
+        if len(near):
+            joined, first = np.unique(label[near], return_index=True)
+            found.append((np.full(len(first), k), near[first]))
+            label[np.isin(label, joined)] = label[k]
+            left -= len(joined)
+    return tuple(np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.zeros(0, np.int64),) * 2
+
+
+def joined_in_blocks(members: DataFrame, group: str, alike_in: Callable[[pa.Table], Callable[[int, np.ndarray], np.ndarray]]) -> DataFrame:
+    """(a, b): the links that join the components of each block of ``members`` (``group``, i, j, part, cls, component, ...)."""
+    keys = [group, "i", "j"]
 
     def compare(batches):
-        for b in grouped(batches, ["token", "i", "j"]):
-            cls, component = b["cls"].to_numpy(), b["component"].to_numpy()
-            check = np.frombuffer(b"".join(b["check"].to_pylist()), np.uint8).reshape(-1, like.checked)
-            for k in range(len(cls)):
-                other = np.flatnonzero(component != component[k]) if nearest else np.flatnonzero(component[k + 1:] != component[k]) + k + 1
-                same = agreements(check[other], check[k])
-                near = other[same >= (max(like.least_agreeing, same.max(initial=0)) if nearest else like.least_agreeing)]
-                near = near[:1] if nearest else near
-                if len(near):
-                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(cls[near], cls[k])), pa.array(np.maximum(cls[near], cls[k]))], ["a", "b"])
+        for b in grouped(batches, keys):
+            x, y = joining(b["component"].to_numpy(), b["part"].to_numpy(), alike_in(b)) if b.num_rows > 1 else ((), ())
+            if len(x):
+                cls = b["cls"].to_numpy()
+                yield pa.RecordBatch.from_arrays([pa.array(cls[x]), pa.array(cls[y])], ["a", "b"])
+
+    return members.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "a long, b long")
+
+
+def checks_of(b: pa.Table, like: Likeness) -> np.ndarray:
+    return np.frombuffer(b"".join(b["check"].to_pylist()), np.uint8).reshape(-1, like.checked)
+
+
+def across_components(posted: DataFrame, labels: DataFrame, checks: DataFrame, like: Likeness) -> DataFrame:
+    """(a, b): links that join the components whose classes share a token and agree in enough coordinates."""
+    marked = posted.join(labels.withColumnRenamed("id", "cls"), "cls", "left").select(
+        "token", "cls", F.coalesce("component_id", "cls").alias("component"))
+    mixed = (marked.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
+             .filter("low != high").select("token", F.ceil(F.col("n") / like.block).cast("int").alias("parts")))
+
+    def agreeing(b):
+        check = checks_of(b, like)
+        return lambda k, others: others[agreements(check[others], check[k]) >= like.least_agreeing]
+
+    return joined_in_blocks(blocks(marked, mixed, "token").join(checks, "cls"), "token", agreeing)
+
+
+def confirmed(groups: DataFrame, sets: DataFrame, checks: DataFrame, like: Likeness) -> DataFrame:
+    """(a, b): links that join all classes of ``groups`` (candidates, cls, n_shingles) that are alike on their full sets."""
+    parts = groups.groupBy("candidates").agg(F.ceil(F.sum("n_shingles") / like.block_shingles).cast("int").alias("parts"))
+    members = blocks(groups.select("candidates", "cls", F.col("cls").alias("component")), parts, "candidates")
+
+    def alike_on_sets(b):
+        check = checks_of(b, like)
+        sizes = pc.binary_length(b["shingles"]).to_numpy().astype(np.int64) // 8
+        starts = np.cumsum(sizes) - sizes
+        distinct, codes = np.unique(np.frombuffer(b"".join(b["shingles"].to_pylist()), np.uint64), return_inverse=True)
+        mine = np.zeros(len(distinct), bool)
+
+        def alike(k, others):
+            others = others[agreements(check[others], check[k]) >= like.least_agreeing]
+            if not len(others):
+                return others
+            own, each = codes[starts[k]:starts[k] + sizes[k]], sizes[others]
+            mine[own] = True
+            both = np.add.reduceat(mine[codes[ragged(starts[others], each)]], np.cumsum(each) - each, dtype=np.int64)
+            mine[own] = False
+            return others[100 * both >= like.percent * (sizes[k] + each - both)]
+
+        return alike
 
-    return (blocks.repartition("token", "i", "j").sortWithinPartitions("token", "i", "j")
-            .mapInArrow(compare, "a long, b long").distinct())
+    return joined_in_blocks(members.join(checks, "cls").join(sets, "cls"), "candidates", alike_on_sets)
 
 
 def grouped(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
@@ -231,18 +277,15 @@ def find(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
     """
     rows = cut(sketch(docs, like))
     named = rows.filter("doc_id is not null and cls is not null")
-    classes = cut(named.groupBy("cls").agg(F.min("doc_id").alias("doc_id"), F.first("sig").alias("sig"), F.first("check").alias("check")))
+    classes = cut(named.groupBy("cls").agg(
+        F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in ("n_shingles", "sig", "check"))))
     checks = classes.select("cls", "check")
     posted = cut(postings(classes, like))
     maybe = cut(matching(led_pairs(posted), checks, like))
-    maybe = cut(maybe.union(across_components(posted, components(maybe), checks, like, nearest=True)).distinct())
-    paired = maybe.select(F.explode(F.array("a", "b")).alias("cls")).distinct()
-    sets = cut(full_sets(docs, classes.join(paired, "cls", "left_semi"), like))
-    linked = cut(confirmed(maybe, sets, like))
-    best = across_components(posted, components(linked), checks, like, nearest=True)
-    linked = cut(linked.union(confirmed(best.join(maybe, ["a", "b"], "left_anti"), sets, like)))
-    across = across_components(posted, components(linked), checks, like)
-    labels = components(linked.union(confirmed(across, sets, like)))
+    candidates = components(maybe.union(across_components(posted, components(maybe), checks, like)))
+    groups = cut(classes.join(candidates.withColumnsRenamed({"id": "cls", "component_id": "candidates"}), "cls")
+                 .select("candidates", "cls", "doc_id", "n_shingles"))
+    labels = components(confirmed(groups, full_sets(docs, groups, like), checks, like))
     named_labels = classes.join(labels.withColumnRenamed("id", "cls"), "cls", "left").select(
         "cls", "doc_id", F.coalesce("component_id", "cls").alias("label"))
     smallest = named_labels.groupBy("label").agg(F.min("doc_id").alias("component_id"))

@@ -36,8 +36,8 @@ def altered(r, words, share):
 
 
 @pytest.mark.parametrize("words", [2, 5])
-@pytest.mark.parametrize("block", [3, 2000])
-def test_components_equal_comparing_all_pairs(docs_of, words, block):
+@pytest.mark.parametrize("block, block_shingles", [(3, 300), (2000, 250_000)])
+def test_components_equal_comparing_all_pairs(docs_of, words, block, block_shingles):
     r = random.Random(words)
     vocabulary = ["".join(r.choices("abcdefgh", k=4)) for _ in range(300)]
     rows, i = list(ODD), 1000
@@ -49,7 +49,7 @@ def test_components_equal_comparing_all_pairs(docs_of, words, block):
     rows += [(2000 + k, " ".join(passage + r.choices(vocabulary, k=70)), "en", "a") for k in range(40)]
     rows += [(3000 + k, " ".join(r.choices(vocabulary[:3], k=r.randrange(4))), "en", "a") for k in range(40)]
     want = plain_components(rows, words)
-    got = find(docs_of(rows), Likeness(words=words, block=block)).collect()
+    got = find(docs_of(rows), Likeness(words=words, block=block, block_shingles=block_shingles)).collect()
     assert len(got) == len(rows)
     text = {i: t for i, t, *_ in rows}
     for x in got:
