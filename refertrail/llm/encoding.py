@@ -1,8 +1,10 @@
-"""Token ids of whole texts for a tokenizer that never joins text across white space.
+"""Token ids of whole texts for a lower-casing BPE tokenizer that never joins text across white space.
 
 Such a tokenizer gives a text the ids of its words, one after the other. So each
 distinct word of a batch is encoded once, and the texts are put together from
-the words' ids.
+the words' ids. The tokenizer must also part ASCII letters from punctuation after
+them: most words are such letters and marks, which go straight to its merges
+without normalization and splitting.
 """
 
 from __future__ import annotations
@@ -11,12 +13,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from refertrail.llm.words import ragged, slices, split
 
 #: Bytes of text whose distinct words are encoded together, and words whose ids are laid out together.
 BATCH_BYTES, LAID_OUT = 24_000_000, 1_000_000
+#: Words that need no more than lower case and the tokenizer's merges.
+SIMPLE_WORD = r"^(?P<letters>[A-Za-z]+)(?P<marks>[.,:;!?]*)$"
 
 
 def encoded(batches: Iterator[pa.RecordBatch], tokenizer_file: str, end_id: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
@@ -46,9 +51,18 @@ def encoded(batches: Iterator[pa.RecordBatch], tokenizer_file: str, end_id: int)
 
 def word_ids(tokenizer: Tokenizer, distinct: pa.Array, together: int = 2000) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all words in a row, and how many each has."""
-    found, sizes = [np.zeros(0, np.uint32)], []
-    for at in range(0, len(distinct), together):
-        got = [x.ids for x in tokenizer.encode_batch_fast(distinct.slice(at, together).to_pylist(), add_special_tokens=False)]
-        sizes += map(len, got)
-        found.append(np.fromiter((i for x in got for i in x), np.uint32, sum(sizes[at:])))
-    return np.concatenate(found), np.array(sizes, np.int64)
+    simple = pc.extract_regex(distinct, SIMPLE_WORD)
+    letters, marks = (pc.fill_null(pc.struct_field(simple, k), "") for k in (0, 1))
+    pieces = pa.concat_arrays([pc.ascii_lower(letters), marks]).dictionary_encode()
+    merges = tokenizer.model
+    found = [[t.id for t in merges.tokenize(x)] for x in pieces.dictionary.to_pylist()]
+    # A word is two pieces: letters and marks, or any other word as a whole and nothing.
+    codes = pieces.indices.to_numpy().reshape(2, -1).copy()
+    others = distinct.filter(simple.is_null())
+    codes[0, simple.is_null().to_numpy(zero_copy_only=False)] = len(found) + np.arange(len(others))
+    for at in range(0, len(others), together):
+        found += [x.ids for x in tokenizer.encode_batch_fast(others.slice(at, together).to_pylist(), add_special_tokens=False)]
+    sizes = np.fromiter(map(len, found), np.int64, len(found))
+    ids = np.fromiter((i for x in found for i in x), np.uint32, sizes.sum())
+    in_order = codes.T.ravel()
+    return ids[ragged((np.cumsum(sizes) - sizes)[in_order], sizes[in_order])], sizes[codes].sum(axis=0)
