@@ -282,7 +282,9 @@ def find(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
     checks = classes.select("cls", "check")
     posted = cut(postings(classes, like))
     maybe = cut(matching(led_pairs(posted), checks, like))
-    candidates = components(maybe.union(across_components(posted, components(maybe), checks, like)))
+    led = cut(components(maybe))
+    # One link for each class stands for all that the leaders gave.
+    candidates = components(across_components(posted, led, checks, like).union(led))
     groups = cut(classes.join(candidates.withColumnsRenamed({"id": "cls", "component_id": "candidates"}), "cls")
                  .select("candidates", "cls", "doc_id", "n_shingles"))
     labels = components(confirmed(groups, full_sets(docs, groups, like), checks, like))
