@@ -8,10 +8,12 @@ of its own text is rejected.
 
 Copies of one document must not turn its lines into boilerplate: removing copies
 is the task of de-duplication. Exact copies count as one document. Altered copies
-show by what else they hold: around boilerplate the other lines differ from
-document to document, around a copied line they are mostly the same. So a line is
-boilerplate only if enough of its documents differ in the smallest hash among
-their other lines.
+show by what else they hold: around boilerplate the documents' own lines, those that
+are rare in the host, differ from document to document; around a copied line they
+are the same but for a few words. So a line is boilerplate only if enough of its
+documents differ in the smallest hash among the starts and ends of their own lines,
+which a changed word mostly leaves as they are. Documents with next to no text of
+their own are compared by the smallest hash among the other lines they share.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ from pyspark.sql import functions as F
 
 BLANKS = " \t\n\x0b\f\r"
 SYMBOLS = "[#*$%&|<>]"
+#: Characters at the start and end of a line by which altered copies of it are known.
+EDGE = 16
 
 
 @dataclass(frozen=True)
@@ -31,6 +35,8 @@ class LineLimits:
 
     A line is boilerplate if, in one host, it stands among more than ``max_hosted``
     different surroundings and these are at least ``min_differing`` of its documents.
+    Lines that no more than ``max_hosted`` documents hold are a document's own; they tell
+    its surroundings if they make up at least ``min_own`` of its characters.
     A text that keeps less than ``min_left`` of its characters is rejected.
     """
 
@@ -38,6 +44,7 @@ class LineLimits:
     max_repeat_pct: int = 50
     max_hosted: int = 20
     min_differing: float = 0.3
+    min_own: float = 0.05
     min_left: float = 0.3
 
 
@@ -45,6 +52,10 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(text, r"[ \t-\r]+"), "")
 
 
+def normal(line: Column) -> Column:
+    return F.lower(F.btrim(line, F.lit(BLANKS)))
+
+
 def window_hashes(word: Column) -> Column:
     """A hash for each window of three words; null with fewer than four words, where none can repeat."""
     following = F.arrays_zip(word.alias("a"), F.slice(word, 2, F.size(word)).alias("b"), F.slice(word, 3, F.size(word)).alias("c"))
@@ -71,7 +82,7 @@ def repeated_words(ranked: Column) -> Column:
 
 
 def base_counts(docs: DataFrame, limits: LineLimits, key: Column) -> DataFrame:
-    """One row per document: its key, host, base counts and distinct normalised lines with their lengths."""
+    """One row per document: its key, base counts and lines, each with its hash in the host, length and edge."""
     text = F.coalesce(F.col("text"), F.lit(""))
     split = docs.select(
         F.col("doc_id"), F.col("source").alias("host"), key.alias("key"), text.alias("text"),
@@ -84,27 +95,42 @@ def base_counts(docs: DataFrame, limits: LineLimits, key: Column) -> DataFrame:
     ranked = hashed.withColumn("ranked", F.when(some_repeat, F.sort_array(
         F.transform("windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))))
     counted = ranked.select(
-        "doc_id", "host", "key", "n_words",
+        "doc_id", "key", "n_words",
         "word_chars",
         (F.size(F.split("text", SYMBOLS)) - 1).cast("long").alias("n_symbols"),
         (F.size("line") - F.size(F.array_distinct("line"))).cast("long").alias("n_dup_lines"),
         repeated_words(F.col("ranked")).alias("n_repeat_words"),
-        F.transform("line", lambda x: F.struct(
-            F.xxhash64(F.lower(F.btrim(x, F.lit(BLANKS)))).alias("h"),
-            F.length(x).alias("size"))).alias("lines"))
+        F.transform(F.transform("line", lambda x: F.struct(normal(x).alias("text"), F.length(x).alias("size"))), lambda x: F.struct(
+            F.xxhash64("host", x["text"]).alias("h"), x["size"].alias("size"),
+            F.least(F.xxhash64(F.substring(x["text"], 1, EDGE)), F.xxhash64(F.substring(x["text"], -EDGE, EDGE))).alias("edge"),
+        )).alias("lines"))
     failed = (F.col("n_words") < limits.min_words) | (
         100 * F.col("n_repeat_words") > limits.max_repeat_pct * F.col("n_words"))
     return counted.withColumn("base_failed", failed)
 
 
-def boilerplate(lines: DataFrame, limits: LineLimits) -> DataFrame:
-    """(host, h) of the lines over the limits."""
-    return (lines.groupBy("host", "h", "other", "content").agg(F.lit(1).alias("one"))
-            .groupBy("host", "h", "other").agg(F.count("*").alias("documents"))
-            .groupBy("host", "h").agg(F.count("*").alias("hosted"), F.sum("documents").alias("documents"))
-            .filter((F.col("hosted") > limits.max_hosted)
-                    & (F.col("hosted") >= limits.min_differing * F.col("documents")))
-            .select("host", "h"))
+def boilerplate(counted: DataFrame, limits: LineLimits) -> DataFrame:
+    """(content, gone): the hashes of the lines over the limits, for each content that has some."""
+    from refertrail.llm.staging import cut
+
+    lines = counted.select("content", F.inline("lines"))
+    common = (lines.groupBy("h", "content").agg(F.lit(1).alias("one"))
+              .groupBy("h").agg(F.count("*").alias("documents")).filter(F.col("documents") > limits.max_hosted)
+              .select("h", F.lit(True).alias("common")))
+    own = F.col("common").isNull()
+    # Exact copies meet here; a share of characters is the same for one of them as for all.
+    contents = cut(lines.join(common, "h", "left").groupBy("content").agg(
+        F.min(F.when(own, F.col("edge"))).alias("edge"),
+        (F.sum(F.when(own, F.col("size")).otherwise(0)) / F.sum("size")).alias("own_share"),
+        F.sort_array(F.collect_set(F.when(~own, F.col("h")))).alias("shared")).filter(F.size("shared") > 0))
+    other = F.get(F.array_remove(F.slice("shared", 1, 2), F.col("h")), F.lit(0))
+    around = F.when(F.col("own_share") >= limits.min_own, F.col("edge")).otherwise(F.coalesce(other, "edge"))
+    held = contents.select("*", F.explode("shared").alias("h")).select("content", "h", around.alias("around"))
+    over = (held.groupBy("h", "around").agg(F.count("*").alias("documents"))
+            .groupBy("h").agg(F.count("*").alias("hosted"), F.sum("documents").alias("documents"))
+            .filter((F.col("hosted") > limits.max_hosted) & (F.col("hosted") >= limits.min_differing * F.col("documents")))
+            .select("h"))
+    return held.join(over, "h").groupBy("content").agg(F.collect_set("h").alias("gone"))
 
 
 def judge(docs: DataFrame, limits: LineLimits = LineLimits()) -> DataFrame:
@@ -117,25 +143,23 @@ def judge(docs: DataFrame, limits: LineLimits = LineLimits()) -> DataFrame:
     get the same verdict, one row each; an empty table gives an empty result.
     Other columns are ignored.
     """
+    return verdicts(docs, limits).drop("gone")
+
+
+def verdicts(docs: DataFrame, limits: LineLimits) -> DataFrame:
+    """What ``judge`` returns, with the hashes of the lines to remove in ``gone`` (null if there are none)."""
     from refertrail.llm.staging import cut
 
-    counted = cut(base_counts(docs, limits, row_key()))
-    least = F.sort_array(F.array_distinct(F.transform("lines", lambda x: x["h"])))
-    lines = (counted.filter(~F.col("base_failed"))
-             .select(F.coalesce("host", F.lit("")).alias("host_name"), F.col("host").isNull().alias("no_host"),
-                     "key", "lines", F.xxhash64("lines").alias("content"), F.get(least, F.lit(0)).alias("first"), F.get(least, F.lit(1)).alias("second"))
-             .select(F.struct("no_host", "host_name").alias("host"), "key", "content", "first", "second",
-                     F.explode("lines").alias("line"))
-             .select("host", "key", "content", F.col("line.h").alias("h"), F.col("line.size").alias("size"),
-                     F.when(F.col("line.h") == F.col("first"), F.col("second")).otherwise(F.col("first")).alias("other")))
-    shared = boilerplate(lines, limits)
-    # Repeated rows share a key and meet here; a share of characters is the same for one of them as for all.
-    left = (lines.join(shared.withColumn("boiler", F.lit(True)), ["host", "h"], "left")
-            .groupBy("key").agg((F.sum(F.when(F.col("boiler"), 0).otherwise(F.col("size"))) / F.sum("size")).alias("left_share")))
-    return (counted.drop("lines", "host").join(left, "key", "left")
+    counted = cut(base_counts(docs, limits, row_key()).withColumn("content", F.xxhash64("lines.h")))
+    gone = boilerplate(counted.filter(~F.col("base_failed")), limits)
+    size = lambda lines: F.aggregate(lines, F.lit(0).cast("long"), lambda a, x: a + x["size"])
+    left = F.filter("lines", lambda x: ~F.array_contains("gone", x["h"]))
+    share = F.when(F.col("gone").isNull(), 1.0).otherwise(size(left) / size(F.col("lines")))
+    return (counted.join(gone, "content", "left")
+            .withColumn("left_share", F.when(~F.col("base_failed"), share))
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-                    (~F.col("base_failed") & (F.coalesce("left_share", F.lit(1.0)) >= limits.min_left)).alias("kept"),
-                    "left_share", "key"))
+                    (~F.col("base_failed") & (F.col("left_share") >= limits.min_left)).alias("kept"),
+                    "left_share", "key", "gone"))
 
 
 def row_key() -> Column:

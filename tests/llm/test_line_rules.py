@@ -55,6 +55,22 @@ def test_shared_lines_reject_documents_without_other_text_but_not_copies(docs_of
     assert {x.doc_id for x in good.collect()} == kept
 
 
+def test_pages_of_many_shared_lines_are_rejected_but_not_altered_copies(docs_of):
+    r = random.Random(3)
+    thin = []
+    for host in range(12):
+        shared = [some_words(r, 12) for _ in range(5 if host % 2 else 10)]
+        thin += [(100 * host + i, "\n".join([*shared, some_words(r, 12)]), "en", f"thin{host}") for i in range(60)]
+    page = [some_words(r, 20).split() for _ in range(10)]
+    altered = []
+    for i in range(100):
+        lines = [list(x) for x in page]
+        r.choice(lines)[r.randrange(20)] = some_words(r, 1)
+        altered.append((5000 + i, "\n".join(map(" ".join, lines)), "en", "copied"))
+    kept = {x.doc_id for x in judge(docs_of(thin + altered)).collect() if x.kept}
+    assert kept == {i for i, *_ in altered}
+
+
 def test_empty_table(docs_of):
     assert judge(docs_of([])).count() == 0
     assert keep_good(docs_of([])).count() == 0
