@@ -13,7 +13,7 @@ from refertrail.llm import language, line_rules, mixing, near_duplicates, packin
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
+    """Documents that pass the quality rules, without the boilerplate lines of their hosts."""
     return line_rules.keep_good(docs)
 
 

@@ -3,7 +3,7 @@
 Everything here is DataFrame functions. Base rules reject texts with few words
 or with mostly repeated three-word windows. Then each line is normalised and
 hashed, and the documents of the same host that hold it are counted. Lines over
-the limit are boilerplate and count as removed; a document that keeps too little
+the limit are boilerplate and are removed; a document that keeps too little
 of its own text is rejected.
 
 Copies of one document must not turn its lines into boilerplate: removing copies
@@ -56,6 +56,10 @@ def normal(line: Column) -> Column:
     return F.lower(F.btrim(line, F.lit(BLANKS)))
 
 
+def line_hash(host: Column, line: Column) -> Column:
+    return F.xxhash64(host, normal(line))
+
+
 def window_hashes(word: Column) -> Column:
     """A hash for each window of three words; null with fewer than four words, where none can repeat."""
     following = F.arrays_zip(word.alias("a"), F.slice(word, 2, F.size(word)).alias("b"), F.slice(word, 3, F.size(word)).alias("c"))
@@ -100,8 +104,9 @@ def base_counts(docs: DataFrame, limits: LineLimits, key: Column) -> DataFrame:
         (F.size(F.split("text", SYMBOLS)) - 1).cast("long").alias("n_symbols"),
         (F.size("line") - F.size(F.array_distinct("line"))).cast("long").alias("n_dup_lines"),
         repeated_words(F.col("ranked")).alias("n_repeat_words"),
-        F.transform(F.transform("line", lambda x: F.struct(normal(x).alias("text"), F.length(x).alias("size"))), lambda x: F.struct(
-            F.xxhash64("host", x["text"]).alias("h"), x["size"].alias("size"),
+        F.transform(F.transform("line", lambda x: F.struct(
+            line_hash(F.col("host"), x).alias("h"), F.length(x).alias("size"), normal(x).alias("text"))), lambda x: F.struct(
+            x["h"].alias("h"), x["size"].alias("size"),
             F.least(F.xxhash64(F.substring(x["text"], 1, EDGE)), F.xxhash64(F.substring(x["text"], -EDGE, EDGE))).alias("edge"),
         )).alias("lines"))
     failed = (F.col("n_words") < limits.min_words) | (
@@ -170,6 +175,13 @@ def row_key() -> Column:
 
 
 def keep_good(docs: DataFrame, limits: LineLimits = LineLimits()) -> DataFrame:
-    """The rows of ``docs`` that pass, unchanged, with all their columns."""
-    rejected = judge(docs, limits).filter(~F.col("kept")).select(F.col("key").alias("_rejected")).distinct()
-    return docs.join(rejected, row_key() == F.col("_rejected"), "left_anti")
+    """The rows of ``docs`` that pass, with all their columns; ``text`` is without the lines over the limits.
+
+    The other lines stay as they are, blank ones too.
+    """
+    changes = (verdicts(docs, limits).filter(~F.col("kept") | F.col("gone").isNotNull())
+               .groupBy(F.col("key").alias("_key")).agg(F.first("kept").alias("_kept"), F.first("gone").alias("_gone")))
+    rest = F.filter(F.split("text", "\n"), lambda x: ~F.array_contains("_gone", line_hash(F.col("source"), x)))
+    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n"))
+    return (docs.join(changes, row_key() == F.col("_key"), "left").filter(F.coalesce("_kept", F.lit(True)))
+            .withColumn("text", text).select(*docs.columns))

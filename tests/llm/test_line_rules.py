@@ -52,7 +52,21 @@ def test_shared_lines_reject_documents_without_other_text_but_not_copies(docs_of
     assert kept == {i for i, *_ in elsewhere + rich + copies + near}
     good = keep_good(docs, limits)
     assert good.columns == docs.columns
-    assert {x.doc_id for x in good.collect()} == kept
+    given = {i: t for i, t, *_ in thin + elsewhere + rich + copies + near}
+    shared = {i for i, *_ in rich}
+    assert {x.doc_id: x.text for x in good.collect()} == {
+        i: given[i].removeprefix(menu[0] + "\n") if i in shared else given[i] for i in kept}
+
+
+def test_only_the_shared_lines_leave_a_kept_text(docs_of):
+    r = random.Random(4)
+    own = [("  " + some_words(r, 40), some_words(r, 40) + " ") for _ in range(30)]
+    rows = [(i, f"{a}\n\n \tSign In Here\n{b}\nsign in here\n", None, None) for i, (a, b) in enumerate(own)]
+    docs = docs_of(rows + rows[:1])
+    good = keep_good(docs)
+    assert good.schema == docs.schema
+    assert sorted((x.doc_id, x.text) for x in good.collect()) == sorted(
+        (i, f"{a}\n\n{b}\n") for i, (a, b) in [*enumerate(own), (0, own[0])])
 
 
 def test_pages_of_many_shared_lines_are_rejected_but_not_altered_copies(docs_of):
