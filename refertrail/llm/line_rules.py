@@ -156,7 +156,7 @@ def verdicts(docs: DataFrame, limits: LineLimits) -> DataFrame:
     from refertrail.llm.staging import cut
 
     counted = cut(base_counts(docs, limits, row_key()).withColumn("content", F.xxhash64("lines.h")))
-    gone = boilerplate(counted.filter(~F.col("base_failed")), limits)
+    gone = boilerplate(counted, limits)  # lines of texts that fail the base rules count too
     size = lambda lines: F.aggregate(lines, F.lit(0).cast("long"), lambda a, x: a + x["size"])
     left = F.filter("lines", lambda x: ~F.array_contains("gone", x["h"]))
     share = F.when(F.col("gone").isNull(), 1.0).otherwise(size(left) / size(F.col("lines")))

@@ -85,6 +85,16 @@ def test_pages_of_many_shared_lines_are_rejected_but_not_altered_copies(docs_of)
     assert kept == {i for i, *_ in altered}
 
 
+def test_lines_are_counted_over_short_texts_too(docs_of):
+    r = random.Random(5)
+    shared = some_words(r, 40)
+    long = [(i, "\n".join([shared, some_words(r, 12)]), "en", "a") for i in range(15)]
+    stubs = [(100 + i, "\n".join([shared, some_words(r, 4)]), "en", "a") for i in range(200)]
+    rows = judge(docs_of(long + stubs)).collect()
+    assert {x.doc_id for x in rows if not x.base_failed} == set(range(15))
+    assert not any(x.kept for x in rows)
+
+
 def test_empty_table(docs_of):
     assert judge(docs_of([])).count() == 0
     assert keep_good(docs_of([])).count() == 0
