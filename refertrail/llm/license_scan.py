@@ -1,15 +1,21 @@
-"""License notices inside documents, by MinHash over overlapping windows.
+"""License texts and notices inside documents, by MinHash over overlapping windows.
+
+What is looked for are whole license texts, the standard headers that licenses give for
+use in files, and short notices. All are called notices here.
 
 A notice of T shingles is looked for in windows of 2B shingles that start every B shingles, B
 being the next power of two from T on, so one window holds any occurrence whole.
 Window and notice then share at least a known part of their shingles, and so many MinHash bands are
 compared that a window with an occurrence is retrieved with the probability asked
-for. The share of the notice's shingles that the document has there decides.
+for. The share of the notice's shingles that the document has there decides. Licenses
+quote and resemble each other, so of notices found in the same words the fullest counts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +33,16 @@ NOTICES = {
     "MIT": "Released under the MIT License",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
 }
+
+def known_notices() -> dict[str, tuple[str, ...]]:
+    """By SPDX identifier: the short notice, and the texts in folder ``licenses``, <identifier>[.header].txt."""
+    found = {name: (text,) for name, text in NOTICES.items()}
+    for file in sorted(files("refertrail.llm").joinpath("licenses").iterdir(), key=lambda f: f.name):
+        name = file.name.removesuffix(".txt").removesuffix(".header")
+        found[name] = (*found.get(name, ()), file.read_text(encoding="utf-8"))
+    return found
+
+
 MARKS = ".,;:()[]\"'*#"
 
 
@@ -59,14 +75,16 @@ def shingles(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
 
 
 class Notices:
-    def __init__(self, texts: dict[str, str], scan: Scan):
-        self.scan, self.names = scan, list(texts)
-        self.sets = [np.unique(shingles(pa.array([t]), scan.words)[0]) for t in texts.values()]
+    def __init__(self, texts: Mapping[str, str | tuple[str, ...]], scan: Scan):
+        each = [(name, t) for name, told in texts.items() for t in ((told,) if isinstance(told, str) else told)]
+        self.scan, self.names = scan, [name for name, _ in each]
+        self.sets = [np.unique(shingles(pa.array([t]), scan.words)[0]) for _, t in each]
         if short := [n for n, s in zip(self.names, self.sets, strict=True) if not len(s)]:
             raise ValueError(f"notices of fewer than {scan.words} words: {short}")
         self.widths = [1 << (len(s) - 1).bit_length() for s in self.sets]
         self.bands = [scan.bands(len(s), b) for s, b in zip(self.sets, self.widths, strict=True)]
         self.seeds = mix(np.arange(1, max(self.bands, default=0) + 1, dtype=np.uint64))
+        self.least = [[mix(s ^ seed).min() for s in self.sets] for seed in self.seeds]
 
     def retrieved(self, h: np.ndarray) -> set[tuple[int, int]]:
         """(notice, first shingle of the window) of all windows that agree with a notice in a band."""
@@ -75,9 +93,9 @@ class Notices:
             block, width = mix(h ^ seed), 1
             while True:
                 window = np.minimum(block, np.append(block[1:], block[-1]))
-                for i, s in enumerate(self.sets):
+                for i in range(len(self.sets)):
                     if self.widths[i] == width and k < self.bands[i]:
-                        found |= {(i, int(j) * width) for j in np.flatnonzero(window == mix(s ^ seed).min())}
+                        found |= {(i, int(j) * width) for j in np.flatnonzero(window == self.least[k][i])}
                 if width >= max(self.widths):
                     break
                 block = np.minimum.reduceat(block, np.arange(0, len(block), 2))
@@ -87,32 +105,31 @@ class Notices:
     def matches(self, texts: pa.Array) -> list[tuple[int, str, int, int, float]]:
         """(row, notice, first word, word after the last, share) of each occurrence, once."""
         h, row, place = shingles(texts, self.scan.words)
-        out = set()
+        found = []
         for i, at in self.retrieved(h) if len(h) else ():
-            part = slice(at, at + 2 * self.widths[i])
-            there = np.flatnonzero(np.isin(h[part], self.sets[i])) + at
+            there = np.flatnonzero(np.isin(h[at:at + 2 * self.widths[i]], self.sets[i])) + at
             for r in np.unique(row[there]):  # a window may reach into the next document
                 own = there[row[there] == r]
-                share = len(np.unique(h[own])) / len(self.sets[i])
-                if share >= self.scan.share:
-                    out.add((int(r), self.names[i], int(place[own[0]]), int(place[own[-1]]) + self.scan.words, share))
-        # Neighbouring windows may hold parts of the same occurrence; the fullest one stands for it.
-        kept: list[tuple[int, str, int, int, float]] = []
-        for x in sorted(out):
-            if kept and x[:2] == kept[-1][:2] and x[2] < kept[-1][3]:
-                kept[-1] = max(kept[-1], x, key=lambda m: m[4])
-            else:
-                kept.append(x)
-        return kept
-
-
-def find(docs: DataFrame, notices: dict[str, str] | None = None, scan: Scan = Scan()) -> DataFrame:
+                same = len(np.unique(h[own]))
+                if same >= self.scan.share * len(self.sets[i]):
+                    found.append((-same, -same / len(self.sets[i]), int(own[0]), i, own))
+        # Neighbouring windows may hold parts of the same occurrence, and similar notices the same words; the fullest stands for all.
+        taken, out = np.zeros(len(h), bool), []
+        for _, share, _, i, own in sorted(found, key=lambda x: x[:4]):
+            free = own[~taken[own]]
+            if 2 * len(free) > len(own):
+                taken[free] = True
+                out.append((int(row[own[0]]), self.names[i], int(place[free[0]]), int(place[free[-1]]) + self.scan.words, -share))
+        return sorted(out)
+
+
+def find(docs: DataFrame, notices: Mapping[str, str | tuple[str, ...]] | None = None, scan: Scan = Scan()) -> DataFrame:
     """(doc_id, license, first_word, end_word, share) of each notice in ``docs`` (doc_id, text).
 
-    Words are counted from 0. Null texts and those with fewer than ``scan.words`` words have none. Repeated
+    ``notices`` has one or more texts by license; the default is ``known_notices()``. Words are counted from 0. Null texts and those with fewer than ``scan.words`` words have none. Repeated
     rows give their rows each; an empty table gives an empty result; other columns are ignored.
     """
-    told = NOTICES if notices is None else notices
+    told = known_notices() if notices is None else dict(notices)
 
     def look(batches):
         known = Notices(told, scan)

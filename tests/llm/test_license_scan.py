@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import random
 
-from refertrail.llm.license_scan import NOTICES, find
+from refertrail.llm.license_scan import NOTICES, find, known_notices
 from tests.llm.conftest import ODD
 
 
@@ -27,5 +27,23 @@ def test_notices_are_found_where_they_stand(docs_of):
     assert [(x.doc_id, x.license) for x in find(altered, notices).collect()] == [(1, "own")]
 
 
+def test_whole_texts_and_headers_are_found_once_under_their_own_license(docs_of):
+    r = random.Random(8)
+    rows, want = [], set()
+    for name, texts in known_notices().items():
+        for text in texts:
+            before, notice = words(r, r.randrange(200)), text.split()
+            rows.append((len(rows), " ".join(before + notice + words(r, 50)), "en", "a"))
+            want.add((len(want), name, len(before), len(before) + len(notice), 1.0))
+    assert {"MIT", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "GPL-3.0-only", "GPL-3.0-or-later", "MPL-2.0", "CC0-1.0"} <= {x[1] for x in want}
+    assert {tuple(x) for x in find(docs_of(rows)).collect()} == want
+
+
+def test_neighbouring_licenses_are_both_found(docs_of):
+    known = known_notices()
+    both = docs_of([(1, known["MIT"][-1] + "\n" + known["BSD-3-Clause"][-1], "en", "a")])
+    assert {x.license for x in find(both).collect()} == {"MIT", "BSD-3-Clause"}
+
+
 def test_empty_table(docs_of):
     assert find(docs_of([])).count() == 0
