@@ -299,7 +299,14 @@ def find(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
 
 
 def keep_first(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
-    """``docs`` with one row of each group of near duplicates, all columns unchanged."""
-    kept = find(docs, like).filter("kept and doc_id is not null").select(F.col("doc_id").alias("_kept")).distinct()
-    first = docs.join(kept, docs["doc_id"] == F.col("_kept"), "left_semi").dropDuplicates(["doc_id"])
-    return first.union(docs.filter(docs["doc_id"].isNull()))
+    """``docs`` with one row of each group of near duplicates, that of the smallest doc_id, all columns unchanged.
+
+    Several texts of one doc_id are compared like those of different ones. Rows without a doc_id stay.
+    """
+    own = F.xxhash64("doc_id", "text")
+    named = docs.filter("doc_id is not null")
+    groups = find(named.select(own.alias("doc_id"), "text"), like).select(F.col("doc_id").alias("own"), "component_id").distinct()
+    kept = (named.select("doc_id", own.alias("own")).distinct().join(groups, "own")
+            .groupBy("component_id").agg(F.min(F.struct("doc_id", "own")).alias("first")).select(F.col("first.own").alias("_kept")))
+    first = named.join(kept, own == F.col("_kept"), "left_semi").dropDuplicates(["doc_id", "text"])
+    return first.union(docs.filter("doc_id is null"))

@@ -68,6 +68,14 @@ def test_one_row_of_each_group_stays(docs_of):
     assert keep_first(docs_of([])).count() == 0
 
 
+def test_different_texts_of_one_id_stay(docs_of):
+    texts = ["one text about rivers and lakes", "something else on trains", "", None]
+    rows = [(5, t, "en", "a") for t in texts]
+    linked = [(9, texts[0], "en", "a"), (3, texts[1], "en", "a")]
+    kept = keep_first(docs_of(rows + rows + linked)).collect()
+    assert sorted((x.doc_id, str(x.text)) for x in kept) == [(3, texts[1]), (5, ""), (5, "None"), (5, texts[0])]
+
+
 def test_components_of_paths_and_stars(spark):
     path = [(i, i + 1) for i in range(40)]
     star = [(200, 200 + i) for i in range(1, 30)]
