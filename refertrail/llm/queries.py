@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refertrail.llm import (
+    collocations,
     language,
     license_scan,
     line_rules,
@@ -103,3 +104,8 @@ def token_file_index(spark: SparkSession, folder: str, tokenizer_dir: str | None
 def document_token_counts(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Bytes and tokens of every document, and whether it is longer than 1024 tokens."""
     return token_counts.count_tokens(documents(spark, folder), tokenizer(BYTE_PIECES, tokenizer_dir))
+
+
+def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words stand together most often beyond chance."""
+    return collocations.mine(documents(spark, folder))
