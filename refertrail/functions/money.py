@@ -27,6 +27,17 @@ def billed_hours(aika: Column | str) -> Column:
     return F.when(a > 0, pos).when(a < 0, neg)
 
 
+def each(euros: Column | str, items: Column | str) -> Column:
+    """``euros`` divided by ``items``, decimal(32,2) rounded half away from zero.
+
+    Whole-number arithmetic, as a rounded quotient must not be rounded again. No items give NULL.
+    """
+    e = _col(euros).cast("decimal(28,4)")
+    n = F.nullif(_col(items).cast("decimal(19,0)"), F.lit(0).cast("decimal(19,0)")) * 100
+    cents = F.call_function("div", 2 * (F.abs(e) * 10000).cast("decimal(32,0)") + n, 2 * n)
+    return (F.signum(e).cast("decimal(1,0)") * cents.cast("decimal(19,0)") * F.lit("0.01").cast("decimal(3,2)")).cast("decimal(32,2)")
+
+
 def line_value(aika: Column | str, lkm: Column | str, hinta: Column | str) -> Column:
     """Euro value of an invoice line, decimal(8,2): hours or quantity times unit price.
 

@@ -10,8 +10,6 @@ from collections.abc import Iterable
 
 from refertrail import params
 
-TODAY = "date_diff('day', DATE '1800-12-28', current_date)"
-
 
 def lit_list(values: Iterable[str]) -> str:
     return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
@@ -40,10 +38,6 @@ def norm(c: str) -> str:
     return f"lower(rtrim(replace({c}, chr(160), ' '), ' '))"
 
 
-def key(patient: str, day: str) -> str:
-    return f"({patient} || ' | ' || CAST({day} AS VARCHAR))"
-
-
 def hours(aika: str) -> str:
     """decimal(9,5) hours, rounded half away from zero with exact integer arithmetic."""
     a = f"coalesce({aika}, 0)"

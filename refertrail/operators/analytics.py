@@ -188,39 +188,6 @@ def value_per_chat_referral(used_pairs: DataFrame) -> DataFrame:
     )
 
 
-def referral_margin(used_pairs: DataFrame) -> DataFrame:
-    """Yearly gross and net euros of used lab referrals made from chat visits.
-
-    ``used_pairs`` are used chat pairs carrying the referral's gross value
-    (``l_brutto``) next to its net value (``lahetteen_summa``). Each referral
-    invoice amount counts once however many visit rows carry it. The tables
-    hold no cost of a test, so the margin shown is what is left of the list
-    value after reductions: net euros, the reductions (gross minus net), and
-    both per referral.
-    """
-    money = "decimal(32,2)"
-    y = days.year_of("pvm").alias("vuosi")
-    refs = used_pairs.groupBy(y).agg(F.count_distinct("labr_id").alias("referrals"))
-    euros = (
-        used_pairs.select(
-            days.year_of("pvm").alias("vuosi"), "labr_id", "l_nro", "lahetteen_summa",
-            F.coalesce(F.col("l_brutto"), F.lit(0)).alias("brutto"),
-        )
-        .distinct()
-        .groupBy("vuosi")
-        .agg(
-            F.sum("brutto").cast(money).alias("gross_euros"),
-            F.sum("lahetteen_summa").cast(money).alias("net_euros"),
-        )
-    )
-    return refs.join(euros, on="vuosi", how="inner").select(
-        "vuosi", "referrals", "gross_euros", "net_euros",
-        (F.col("gross_euros") - F.col("net_euros")).cast(money).alias("reductions"),
-        F.round(F.col("gross_euros") / F.col("referrals"), 2).cast(money).alias("gross_per_referral"),
-        F.round(F.col("net_euros") / F.col("referrals"), 2).cast(money).alias("net_per_referral"),
-    )
-
-
 def visit_value_by_referral_yearly(
     aika: DataFrame, visit_value: DataFrame, lab_referrals: DataFrame, imaging_referrals: DataFrame,
     window: DayWindow = params.LOAD_WINDOW,

@@ -36,16 +36,15 @@ def next_day_band_join(visits: DataFrame, referrals: DataFrame) -> DataFrame:
     ).drop("_visit_day")
 
 
-def chat_pairs(billed_visits: DataFrame, priced_referrals: DataFrame, positive_only: bool = True,
-               carry: tuple[str, ...] = ()) -> DataFrame:
+def chat_pairs(billed_visits: DataFrame, priced_referrals: DataFrame, positive_only: bool = True) -> DataFrame:
     """Visit-referral pairs with euro flags, keeping rows with any positive euros.
 
     ``positive_only=False`` keeps every pair, as the older payer variant did.
-    ``carry`` names further referral columns to keep, as ``l_<name>``.
 
     A visit's euros repeat on each referral it pairs with. Besides the
     published columns the frame keeps the visit and referral invoice numbers
-    (``v_nro``, ``l_nro``) for measures that count each euro once.
+    (``v_nro``, ``l_nro``) and the referral's patient and day (``l_ht``, ``l_pvm``),
+    for measures that count each euro once or go back to billing lines.
     """
     v = billed_visits.select(
         "ptr", "ht", "pvm", "etns", "laji", F.col("summa").alias("v_summa"), F.col("nro").alias("v_nro")
@@ -53,7 +52,7 @@ def chat_pairs(billed_visits: DataFrame, priced_referrals: DataFrame, positive_o
     # Visits have no sentinel patients, whose referrals are the hottest keys.
     r = priced_referrals.where(codes.real_patient("ht")).select(
         F.col("ht").alias("l_ht"), F.col("pvm").alias("l_pvm"), F.col("summa").alias("l_summa"),
-        F.col("nro").alias("l_nro"), "lahete", "labr_id", *[F.col(c).alias(f"l_{c}") for c in carry],
+        F.col("nro").alias("l_nro"), "lahete", "labr_id",
     )
     p = next_day_band_join(v, r)
     kaynti = F.coalesce(F.col("v_summa"), F.lit(0))
@@ -65,7 +64,7 @@ def chat_pairs(billed_visits: DataFrame, priced_referrals: DataFrame, positive_o
         kaynti.alias("kaynti_summa"),
         lahete.alias("lahetteen_summa"),
         (kaynti + lahete).alias("summa"),
-        "ptr", "labr_id", "v_nro", "l_nro", *[f"l_{c}" for c in carry],
+        "ptr", "labr_id", "v_nro", "l_nro", "l_ht", "l_pvm",
     )
     if positive_only:
         out = out.where((F.col("kaynti_summa") > 0) | (F.col("lahetteen_summa") > 0))
@@ -74,8 +73,7 @@ def chat_pairs(billed_visits: DataFrame, priced_referrals: DataFrame, positive_o
 
 def with_payer_of_visit(pairs: DataFrame, payers: DataFrame) -> DataFrame:
     """Pairs with the payer code of the visit's invoice (rows multiply per payment row)."""
-    p = payers.select(F.col("nro").alias("_p_nro"), F.col("tns").alias("maksaja"))
-    return pairs.join(p, pairs["v_nro"] == p["_p_nro"], "left").drop("_p_nro")
+    return _with_payer(pairs, payers, invoice="v_nro")
 
 
 def chat_attribution(pairs: DataFrame) -> DataFrame:
@@ -92,15 +90,15 @@ def unused_only(pairs: DataFrame) -> DataFrame:
     return pairs.where(F.col("lahete") != "V")
 
 
-def _with_payer(df: DataFrame, payers: DataFrame) -> DataFrame:
+def _with_payer(df: DataFrame, payers: DataFrame, invoice: str = "nro") -> DataFrame:
     """Left join the payer on invoice number; an invoice with two payments doubles its rows.
 
     Rows without an invoice match nothing. A second key spreads them over the
     partitions, as they would all meet in one otherwise.
     """
     p = payers.select(F.col("nro").alias("_p_nro"), F.col("tns").alias("maksaja"))
-    spread = F.coalesce(df["nro"], F.xxhash64(df["ptr"], df["pvm"]))
-    return df.join(p, (df["nro"] == p["_p_nro"]) & (spread == p["_p_nro"]), "left").drop("_p_nro")
+    spread = F.coalesce(df[invoice], F.xxhash64(df["ptr"], df["pvm"]))
+    return df.join(p, (df[invoice] == p["_p_nro"]) & (spread == p["_p_nro"]), "left").drop("_p_nro")
 
 
 def _visit_side(visits: DataFrame) -> DataFrame:

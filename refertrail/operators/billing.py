@@ -21,9 +21,6 @@ from refertrail import params
 from refertrail.functions import codes, days, money
 from refertrail.params import DayWindow
 
-# Gross (list) value keeps the four decimals of quantity times unit price.
-_GROSS = "decimal(38,4)"
-
 
 def _in_window(day: str, window: DayWindow):
     return (F.col(day) >= window.min_day) & (F.col(day) <= window.upper)
@@ -44,27 +41,17 @@ def visit_billing_totals(laskut: DataFrame, kaynnit: DataFrame, window: DayWindo
     return a.unionByName(b)
 
 
-def referral_billing_totals(laskut: DataFrame, kaynnit: DataFrame, window: DayWindow = params.CHAT_WINDOW,
-                            with_gross: bool = False) -> DataFrame:
-    """Net euros per referring doctor, invoice, patient and day from both sources.
-
-    ``with_gross`` adds ``brutto``, the list value of the same rows: quantity
-    times unit price on invoice lines, the gross amount on visit rows.
-    """
-    a_sums = [F.sum("m_mk").alias("summa")]
-    b_sums = [F.sum("m_mk").alias("summa")]
-    if with_gross:
-        a_sums.append(F.sum(F.col("lkm") * F.col("hinta")).cast(_GROSS).alias("brutto"))
-        b_sums.append(F.sum("mk").cast(_GROSS).alias("brutto"))
+def referral_billing_totals(laskut: DataFrame, kaynnit: DataFrame, window: DayWindow = params.CHAT_WINDOW) -> DataFrame:
+    """Net euros per referring doctor, invoice, patient and day from both sources."""
     a = (
         laskut.where(_in_window("pvm", window))
         .groupBy(F.col("l_hlo").alias("lkri"), "nro", "ht", "pvm")
-        .agg(*a_sums)
+        .agg(F.sum("m_mk").alias("summa"))
     )
     b = (
         kaynnit.where(_in_window("pvm", window))
         .groupBy(F.col("l_hlo").alias("lkri"), "nro", "ht", "pvm")
-        .agg(*b_sums)
+        .agg(F.sum("m_mk").alias("summa"))
     )
     return a.unionByName(b)
 
@@ -118,6 +105,21 @@ def _referrer_ok(excluded: Sequence[str]):
     return F.col("l_hlo").isNotNull() & codes.not_in_trimmed("l_hlo", excluded)
 
 
+def lab_lines(laskut: DataFrame, kaynnit: DataFrame, palkkiot: DataFrame, window: DayWindow) -> DataFrame:
+    """(ht, pvm, nro, koodi, lkm, m_mk): lines of both sources that bill a lab test other than a covid test.
+
+    A code listed in several price groups counts once. Visit billing rows have no quantity and count as one.
+    """
+    def of_groups(lines: DataFrame, groups: Sequence[str]) -> DataFrame:
+        listed = palkkiot.where(F.col("tunnus").isin(list(groups)) & ~F.col("koodi").isin(list(params.COVID_BILLING_CODES)))
+        return lines.where(_in_window("pvm", window)).join(listed.select("koodi"), "koodi", "left_semi")
+
+    columns = ("ht", "pvm", "nro", "koodi", "lkm", "m_mk")
+    one = F.lit(1).cast("decimal(10,2)").alias("lkm")
+    return of_groups(laskut, params.LAB_GROUPS_INVOICE).select(*columns).unionByName(
+        of_groups(kaynnit, params.LAB_GROUPS_VISIT).select("ht", "pvm", "nro", "koodi", one, "m_mk"))
+
+
 def referred_lab_billing(laskut: DataFrame, kaynnit: DataFrame, palkkiot: DataFrame, min_day: int) -> DataFrame:
     """Lab billing per test kind, referrer, invoice, patient and day, in one pass over each source.
 

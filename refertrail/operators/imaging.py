@@ -95,8 +95,7 @@ def unused_imaging_referrals(
 
     With the report day as bound, a report whose studies were all performed
     survives with a NULL group (a NULL group never equals a performed one).
-    With the study day as bound, reports without an unperformed study drop, and
-    so do studies without a group.
+    With the study day as bound, reports without an unperformed study drop.
     """
     performed = F.coalesce(F.col("kuv_pvm") > 0, F.lit(False))
     grouped = (
@@ -104,11 +103,7 @@ def unused_imaging_referrals(
         .groupBy("ht", "lah_tri", "lah_pvm", "tunnus")
         .agg(F.bool_or(performed).alias("some_performed"), F.bool_and(performed).alias("all_performed"))
     )
-    unused = ~F.col("some_performed")
-    if day_owner == REPORT_DAY:
-        unused = unused | (F.col("tunnus").isNull() & ~F.col("all_performed"))
-    else:
-        unused = unused & F.col("tunnus").isNotNull()
+    unused = ~F.col("some_performed") | (F.col("tunnus").isNull() & ~F.col("all_performed"))
     return grouped.where(unused).select(
         F.col("lah_tri").alias("lkri"),
         "ht",

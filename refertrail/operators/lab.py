@@ -48,30 +48,30 @@ def billable_results(tulos: DataFrame, window: DayWindow = params.CHAT_WINDOW,
     rows = tulos.where(
         (F.col("pvm") >= window.min_day) & (F.col("pvm") <= window.upper) & ~F.col("ryhma").ilike("%covid%")
     )
+    return without_measurements(rows, excluded)
+
+
+def without_measurements(results: DataFrame, excluded: DataFrame) -> DataFrame:
+    """Result rows whose code is not in ``excluded`` (``tns_norm``); rows without a code stay."""
     return (
-        rows.withColumn("_tns_norm", codes.normal_form("tns"))
+        results.withColumn("_tns_norm", codes.normal_form("tns"))
         .join(excluded, F.col("_tns_norm") == excluded.tns_norm, "left_anti")
-        .select(*tulos.columns)
+        .select(*results.columns)
     )
 
 
 def lab_referrals_priced(
     results: DataFrame, referral_totals: DataFrame, doctors: DataFrame, distinct: bool = True,
-    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Distinct referrals of eligible doctors with every same-day referral billing total of the patient.
 
     ``distinct=False`` keeps one row per component test, as the older variant did.
-    ``carry`` names further columns of ``referral_totals`` to keep.
     """
-    bill = referral_totals.select("ht", "pvm", "summa", "nro", *carry)
+    bill = referral_totals.select("ht", "pvm", "summa", "nro")
     out = (
         results.join(bill, on=["ht", "pvm"], how="left")
         .join(doctors.select("hlo"), on="hlo", how="inner")
-        .select(
-            F.col("hlo").alias("lkri"), "ht", "pvm", "summa", "nro", "lahete", F.col("ptr").alias("labr_id"),
-            *carry,
-        )
+        .select(F.col("hlo").alias("lkri"), "ht", "pvm", "summa", "nro", "lahete", F.col("ptr").alias("labr_id"))
     )
     return out.distinct() if distinct else out
 

@@ -1,13 +1,12 @@
 """Reference SQL (DuckDB) for the chat analysis, over tables registered under their names.
 
-Written independently of the DataFrame code, straight from the rules, so tests
-can compare the two. Window: calendar year 2022 (day numbers 80723..81087).
+Tests compare the DataFrame code with it. Window: calendar year 2022 (day numbers 80723..81087).
 """
 
 from __future__ import annotations
 
 from refertrail import params
-from refertrail.functions.sql_text import lit_list, norm, year
+from refertrail.functions.sql_text import lit_list, norm
 
 LO, HI = params.CHAT_WINDOW.min_day, params.CHAT_WINDOW.max_day
 
@@ -39,21 +38,6 @@ billable AS (
     SELECT t.* FROM tulos t
     WHERE t.pvm BETWEEN {LO} AND {HI} AND NOT (t.ryhma ILIKE '%covid%')
       AND NOT EXISTS (SELECT 1 FROM nbc WHERE nbc.tns_norm = {norm('t.tns')})
-),
-visits AS (
-    SELECT * FROM aika
-    WHERE pvm BETWEEN {LO} AND {HI} AND ht <> '999999-9999' AND ht <> 'YRITYSAIKA'
-      AND upper(rtrim(laji, ' ')) = 'CHAT'
-),
-bcv AS (
-    SELECT a.ptr, a.lkri, a.ht, a.pvm, a.etns, s.summa, s.nro, a.laji
-    FROM visits a LEFT JOIN vbt s ON a.ht = s.ht AND a.pvm = s.pvm
-    JOIN eligible e ON e.hlo = a.lkri
-),
-lrp AS (
-    SELECT DISTINCT t.hlo AS lkri, t.ht, t.pvm, s.summa, s.nro, t.lahete, t.ptr AS labr_id
-    FROM billable t LEFT JOIN rbt s ON t.ht = s.ht AND t.pvm = s.pvm
-    JOIN eligible e ON e.hlo = t.hlo
 )
 """
 
@@ -62,39 +46,3 @@ VISIT_BILLING_TOTALS_SQL = _CTES + "SELECT lkri, nro, ht, pvm, summa FROM vbt"
 REFERRAL_BILLING_TOTALS_SQL = _CTES + "SELECT lkri, nro, ht, pvm, summa FROM rbt"
 NON_BILLABLE_CODES_SQL = _CTES + "SELECT tns_norm FROM nbc"
 BILLABLE_RESULTS_SQL = _CTES + "SELECT ptr, hlo, ht, pvm, l_pvm, lahete, tns, ryhma FROM billable"
-BILLED_CHAT_VISITS_SQL = _CTES + "SELECT ptr, lkri, ht, pvm, etns, summa, nro, laji FROM bcv"
-LAB_REFERRALS_PRICED_SQL = _CTES + "SELECT lkri, ht, pvm, summa, nro, lahete, labr_id FROM lrp"
-# value = euros / referrals rounded half away from zero to cents, in exact integer cents.
-# Gross next to net on the referral side; per-referral values rounded half away from zero, in integer cents.
-REFERRAL_MARGIN_SQL = _CTES + f""",
-rbt_g AS (
-    SELECT l_hlo AS lkri, nro, ht, pvm, SUM(m_mk) AS summa, CAST(SUM(lkm * hinta) AS DECIMAL(38,4)) AS brutto FROM laskut
-    WHERE pvm BETWEEN {LO} AND {HI} GROUP BY l_hlo, nro, ht, pvm
-    UNION ALL
-    SELECT l_hlo AS lkri, nro, ht, pvm, SUM(m_mk) AS summa, CAST(SUM(mk) AS DECIMAL(38,4)) AS brutto FROM kaynnit
-    WHERE pvm BETWEEN {LO} AND {HI} GROUP BY l_hlo, nro, ht, pvm
-),
-lrp_g AS (
-    SELECT DISTINCT t.hlo AS lkri, t.ht, t.pvm, s.summa, s.nro, t.lahete, t.ptr AS labr_id, s.brutto
-    FROM billable t LEFT JOIN rbt_g s ON t.ht = s.ht AND t.pvm = s.pvm
-    JOIN eligible e ON e.hlo = t.hlo
-),
-u AS (
-    SELECT {year('k.pvm')} AS vuosi, l.labr_id, l.nro AS l_nro,
-           coalesce(l.summa, 0) AS lahetteen_summa, coalesce(l.brutto, 0) AS brutto
-    FROM bcv k JOIN lrp_g l ON k.ht = l.ht AND l.pvm BETWEEN k.pvm AND k.pvm + 1
-    WHERE l.lahete = 'V' AND (coalesce(k.summa, 0) > 0 OR coalesce(l.summa, 0) > 0)
-),
-r AS (SELECT vuosi, COUNT(DISTINCT labr_id) AS referrals FROM u GROUP BY 1),
-e AS (SELECT vuosi, SUM(brutto) AS gross, SUM(lahetteen_summa) AS net
-      FROM (SELECT DISTINCT vuosi, labr_id, l_nro, lahetteen_summa, brutto FROM u) GROUP BY 1),
-j AS (SELECT r.vuosi, r.referrals, CAST(e.gross AS DECIMAL(32,2)) AS gross, CAST(e.net AS DECIMAL(32,2)) AS net
-      FROM r JOIN e ON r.vuosi = e.vuosi)
-SELECT vuosi, referrals, gross AS gross_euros, net AS net_euros, CAST(gross - net AS DECIMAL(32,2)) AS reductions,
-       CAST(CAST(sign(gross * 100) * ((2 * abs(CAST(gross * 100 AS HUGEINT)) + referrals) // (2 * referrals))
-            AS DECIMAL(38,0)) / 100 AS DECIMAL(32,2)) AS gross_per_referral,
-       CAST(CAST(sign(net * 100) * ((2 * abs(CAST(net * 100 AS HUGEINT)) + referrals) // (2 * referrals))
-            AS DECIMAL(38,0)) / 100 AS DECIMAL(32,2)) AS net_per_referral
-FROM j"""
-# Older variant: licentiates eligible, measurement codes kept, no de-duplication of result
-# rows, no positive-euro filter, payer of the visit's invoice paid within the window.

@@ -24,19 +24,20 @@ import datetime as dt
 import hashlib
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from refertrail import params
-from refertrail.operators import attribution, imaging, rollups
+from refertrail.operators import attribution, imaging, ledger, rollups
 from refertrail.params import DayWindow
-from refertrail.plans.pipelines import CHAT_TABLES, IMAGING_TABLES, LAB_TABLES, ChatPipeline, LoadPipeline
+from refertrail.plans.pipelines import CHAT_TABLES, IMAGING_TABLES, LAB_TABLES, LEDGER_TABLES, ChatPipeline, LoadPipeline
 from refertrail.session import checkpoint_dir
 from refertrail.sources.schema_check import require_sources
-from refertrail.sources.tables import Sources
+from refertrail.sources import pseudonyms
+from refertrail.sources.tables import Sources, table_path
 
 CHAT_OUTPUTS = ("chat_weekly", "chat_weekly_used", "chat_weekly_used_value", "chat_weekly_unused_value")
 LAB_OUTPUTS = ("lab_rollup_used", "lab_rollup_unused")
@@ -73,9 +74,8 @@ def _write(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def _write_years(df: DataFrame, path: str, window: DayWindow) -> None:
-    """Replaces every year of the window, those without rows too; other years stay."""
-    years = range(_year_of_day(window.min_day), _year_of_day(window.upper) + 1)
+def write_years(df: DataFrame, path: str, years: Iterable[int]) -> None:
+    """Replaces each of ``years``, those without rows too; other years stay."""
     seen = Observation()
     counts = [F.count(F.when(F.col("vuosi") == y, 1)).alias(f"y{y}") for y in years]
     df.observe(seen, *counts).write.mode("overwrite").partitionBy("vuosi").option("partitionOverwriteMode", "dynamic").parquet(path)
@@ -94,10 +94,14 @@ def _read_years(spark: SparkSession, path: str, columns: list[str], first_year:
     )
 
 
-def _year_of_day(day: int) -> int:
+def year_of_day(day: int) -> int:
     return (params.EPOCH + dt.timedelta(days=day)).year
 
 
+def _years(window: DayWindow) -> range:
+    return range(year_of_day(window.min_day), year_of_day(window.upper) + 1)
+
+
 def chat_referral_weekly_job(
     spark: SparkSession,
     source_dir: str,
@@ -155,10 +159,10 @@ def lab_referral_load_job(
         p.visits_with_diagnosis = visits
         used = rollups.lab_rollup(p.lab_attribution_used)
         unused = rollups.lab_rollup_unused(p.lab_attribution_unused)
-        _write_years(used, _join(out, "lab_rollup_used"), window)
-        _write_years(unused, _join(out, "lab_rollup_unused"), window)
+        write_years(used, _join(out, "lab_rollup_used"), _years(window))
+        write_years(unused, _join(out, "lab_rollup_unused"), _years(window))
     return _read_years(
-        spark, _join(out, "lab_rollup_used"), used.columns, _year_of_day(window.min_day), _year_of_day(window.upper)
+        spark, _join(out, "lab_rollup_used"), used.columns, year_of_day(window.min_day), year_of_day(window.upper)
     )
 
 
@@ -181,8 +185,35 @@ def imaging_referral_load_job(
     out = _join(output_dir, "imaging_referral_load", run_tag("imaging", source_dir, min_day, day_owner))
     p = LoadPipeline(src, window, imaging_day_owner=day_owner)
     rollup = rollups.imaging_rollup(p.imaging_attribution)
-    _write_years(rollup, _join(out, "imaging_rollup"), window)
+    write_years(rollup, _join(out, "imaging_rollup"), _years(window))
     return _read_years(
-        spark, _join(out, "imaging_rollup"), rollup.columns, _year_of_day(window.min_day), _year_of_day(window.upper)
+        spark, _join(out, "imaging_rollup"), rollup.columns, year_of_day(window.min_day), year_of_day(window.upper)
     )
 
+
+def visit_referral_value_job(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str,
+    min_day: int = params.LOAD_WINDOW.min_day,
+    max_day: int | None = None,
+) -> DataFrame:
+    """Visits, referrals and their euros per doctor, patient and day as a table for the BI tool. A rerun replaces it."""
+    src = Sources(spark, source_dir)
+    require_sources(src, LEDGER_TABLES)
+    path = _join(output_dir, "visit_referral_value", run_tag("ledger", source_dir, min_day))
+    _write(ledger.visit_referral_value(*[src.table(t) for t in LEDGER_TABLES], _load_window(min_day, max_day)), path)
+    return spark.read.parquet(path)
+
+
+def pseudonymised_sources_job(spark: SparkSession, source_dir: str, output_dir: str, secret: str) -> DataFrame:
+    """Copies the tables with patients to ``output_dir``, with pseudonyms for patient ids, and returns the new visits.
+
+    The copy has the names of the sources. With the tables that hold no patients beside it, every report and job
+    runs on it with the same figures. A rerun replaces it.
+    """
+    src = Sources(spark, source_dir)
+    require_sources(src, pseudonyms.PATIENT_TABLES)
+    for table, df in pseudonyms.pseudonymised(src, secret).items():
+        _write(df, table_path(output_dir, table))
+    return Sources(spark, output_dir).table("aika")

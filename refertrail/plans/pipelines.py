@@ -19,6 +19,9 @@ CHAT_TABLES = ("aika", "laskut", "kaynnit", "tulos", "eres_vrk_toimikortti")
 LAB_TABLES = ("aika", "laskut", "kaynnit", "tulos", "maksut", "palkkiot", "kertomusdiagnoosit")
 IMAGING_TABLES = ("aika", "laskut", "kaynnit", "maksut", "palkkiot", "kertomusdiagnoosit", "lausunto", "rad_tutkimus")
 
+JOB_TABLES = tuple(dict.fromkeys(CHAT_TABLES + LAB_TABLES + IMAGING_TABLES))
+LEDGER_TABLES = ("aika", "laskut", "kaynnit", "palkkiot", "tulos", "lausunto", "rad_tutkimus")
+
 
 class ChatPipeline:
     """Chat visits and the lab referrals made from them, one analysis window."""

@@ -11,15 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from refertrail import params
 from refertrail.operators import (
-    analytics, attribution, billing, doctors, imaging, lab, quality, rollups,
+    analytics, attribution, billing, doctors, imaging, lab, quality, rollups, value_chain,
 )
 from refertrail.plans import jobs
-from refertrail.plans.pipelines import ChatPipeline, LoadPipeline
+from refertrail.plans.pipelines import JOB_TABLES, ChatPipeline, LoadPipeline
 from refertrail.sources.schema_check import source_schema_check as _schema_check
 from refertrail.sources.tables import Sources
 from refertrail.streaming.batches import state_root
 from refertrail.streaming import chat_weekly as chat_stream
-from refertrail.streaming import daily_billing
+from refertrail.streaming import daily_billing, source_landing
 from refertrail.streaming.chat_weekly import CHAT_STREAM_TABLES, run_chat_weekly
 from refertrail.streaming.daily_billing import run_daily_billing
 from refertrail.streaming.sources import StreamSource
@@ -123,12 +123,16 @@ def value_per_chat_referral(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def referral_margin(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Gross and net euros of a used chat lab referral per year, and the reductions between them."""
+    """Yearly margin of a used lab referral made from a chat visit: billed lab euros less the costs of the tests."""
     p = _chat(spark, source_dir)
-    totals = billing.referral_billing_totals(p.src.table("laskut"), p.src.table("kaynnit"), p.window, with_gross=True)
-    priced = lab.lab_referrals_priced(p.billable_results, totals, p.eligible_doctors, carry=("brutto",))
-    pairs = attribution.chat_pairs(p.billed_chat_visits, priced, carry=("brutto",))
-    return analytics.referral_margin(attribution.used_only(pairs))
+    lines = billing.lab_lines(*[p.src.table(t) for t in ("laskut", "kaynnit", "palkkiot")], p.window)
+    return value_chain.referral_margin(attribution.used_only(p.pairs), lines, p.src.table("tuotekulut"))
+
+
+def chat_referral_tests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which lab tests the used referrals from chat visits contain."""
+    p = _chat(spark, source_dir)
+    return value_chain.chat_referral_tests(attribution.used_only(p.pairs), p.billable_results)
 
 
 def chat_weekly_by_payer(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -253,7 +257,8 @@ def imaging_turnaround(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- sources and quality
 
 def source_schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _schema_check(_src(spark, source_dir))
+    """Whether the tables of the jobs have the columns and types these need."""
+    return _schema_check(_src(spark, source_dir), JOB_TABLES)
 
 
 def day_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -324,6 +329,18 @@ def care_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.care_episodes(_src(spark, source_dir).table("aika"))
 
 
+def episode_value_by_start(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What care episodes bill, by the type of visit that opened them and by whether they led to a referral."""
+    s = _src(spark, source_dir)
+    return value_chain.episode_value_by_start(*[s.table(t) for t in ("aika", "laskut", "kaynnit", "tulos", "lausunto")])
+
+
+def referral_rate_by_diagnosis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly share of visits that led to a lab or an imaging referral, per diagnosis group, from 2019 to today."""
+    p = _load(spark, source_dir)
+    return value_chain.referral_rate_by_diagnosis(p.visits_with_diagnosis, p.src.table("tulos"), p.src.table("lausunto"))
+
+
 # ---------------------------------------------------------------- whole jobs
 
 def chat_referral_weekly_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -341,6 +358,11 @@ def imaging_referral_load_job(spark: SparkSession, source_dir: str) -> DataFrame
     return jobs.imaging_referral_load_job(spark, source_dir, jobs.default_output_root(spark))
 
 
+def visit_referral_value_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Visits, referrals and euros per doctor, patient and day from 2019 to today, written under the session's warehouse."""
+    return jobs.visit_referral_value_job(spark, source_dir, jobs.default_output_root(spark))
+
+
 # ---------------------------------------------------------------- streams
 
 def streaming_daily_billing(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -363,3 +385,12 @@ def streaming_chat_weekly(spark: SparkSession, source_dir: str) -> DataFrame:
     state = f"{state_root(spark)}/chat_weekly/{tag}"
     streams = {t: StreamSource.of_table(spark, source_dir, t) for t in CHAT_STREAM_TABLES}
     return run_chat_weekly(spark, streams, source_dir, state)
+
+
+def streaming_source_landing_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Billing and result rows landed from streams in tables split by year: rows, euros and files of each year.
+
+    The tables live under the session's stream folder, named for ``source_dir``; calling again lands only new files.
+    """
+    state = f"{state_root(spark)}/landing/{jobs.run_tag('landing', source_dir)}"
+    return source_landing.land_sources(spark, {t: StreamSource.of_table(spark, source_dir, t) for t in source_landing.TABLES}, state)

@@ -1,4 +1,4 @@
-"""Source tables: declared schemas, a validating reader and a size-checked broadcast.
+"""Source tables: declared schemas and a validating reader.
 
 Each source is one Parquet dataset named ``<table>.parquet`` under a base
 path. Columns are matched case-insensitively. A column that is missing, or
@@ -39,15 +39,13 @@ SCHEMAS: dict[str, tuple[tuple[str, T.DataType], ...]] = {
     ),
     "maksut": (("nro", _L), ("tns", _S), ("pvm", _I)),
     "palkkiot": (("koodi", _S), ("tunnus", _S)),
+    "tuotekulut": (("koodi", _S), ("kulu", _dec(10, 2))),
     "eres_vrk_toimikortti": (("hlo", _S), ("erikoisala", _S)),
     "kertomusdiagnoosit": (("ht", _S), ("pvm_xxx", _I), ("hlo_xxx", _S), ("dg_koodi", _S)),
     "lausunto": (("guid", _S), ("lah_tri", _S), ("ht", _S), ("lah_pvm", _I), ("pvm", _I)),
     "rad_tutkimus": (("guid", _S), ("koodi", _S), ("kuv_pvm", _I)),
 }
 
-# Tables whose size does not grow with activity (price list, doctor register).
-DIMENSIONS = ("palkkiot", "eres_vrk_toimikortti")
-
 _INT_DIGITS = {T.ByteType: 3, T.ShortType: 5, T.IntegerType: 10, T.LongType: 19}
 
 

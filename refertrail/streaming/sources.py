@@ -67,10 +67,17 @@ def read_table_stream(
     spark: SparkSession, table: str, source: StreamSource, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Stream of validated rows of ``table``; each micro-batch takes at most ``max_files_per_trigger`` new files."""
+    return conform(read_raw_stream(spark, table, source, max_files_per_trigger), table)
+
+
+def read_raw_stream(
+    spark: SparkSession, table: str, source: StreamSource, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Stream of the rows of ``table`` as they are stored, with all their columns."""
     r = _reader(spark, source, streaming=True).schema(stored_schema(spark, table, source))
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return conform(r.parquet(source.folder), table)
+    return r.parquet(source.folder)
 
 
 def tagged_union(streams: dict[str, DataFrame]) -> DataFrame:

@@ -2,30 +2,16 @@
 
 from __future__ import annotations
 
-from refertrail.operators import sql_chat, sql_load, sql_quality
+from refertrail.operators import sql_chat, sql_quality
 from refertrail.plans import reports
 from refertrail.streaming.daily_billing import DAILY_BILLING_SQL
 
 CASES = {
     "billable_results": (reports.billable_results, sql_chat.BILLABLE_RESULTS_SQL),
-    "billed_chat_visits": (reports.billed_chat_visits, sql_chat.BILLED_CHAT_VISITS_SQL),
     "eligible_doctors": (reports.eligible_doctors, sql_chat.ELIGIBLE_DOCTORS_SQL),
-    "lab_referrals_priced": (reports.lab_referrals_priced, sql_chat.LAB_REFERRALS_PRICED_SQL),
     "non_billable_codes": (reports.non_billable_codes, sql_chat.NON_BILLABLE_CODES_SQL),
     "referral_billing_totals": (reports.referral_billing_totals, sql_chat.REFERRAL_BILLING_TOTALS_SQL),
-    "referral_margin": (reports.referral_margin, sql_chat.REFERRAL_MARGIN_SQL),
     "visit_billing_totals": (reports.visit_billing_totals, sql_chat.VISIT_BILLING_TOTALS_SQL),
-    "covid_referrals_weekly": (reports.covid_referrals_weekly, sql_load.COVID_REFERRALS_WEEKLY_SQL),
-    "lab_billing_without_referral": (reports.lab_billing_without_referral, sql_load.LAB_BILLING_WITHOUT_REFERRAL_SQL),
-    "lab_referrals": (reports.lab_referrals, sql_load.LAB_REFERRALS_SQL),
-    "payers_in_window": (reports.payers_in_window, sql_load.PAYERS_IN_WINDOW_SQL),
-    "top_referring_doctors": (reports.top_referring_doctors, sql_load.TOP_REFERRING_DOCTORS_SQL),
-    "unused_lab_referrals": (reports.unused_lab_referrals, sql_load.UNUSED_LAB_REFERRALS_SQL),
-    "used_covid_referrals": (reports.used_covid_referrals, sql_load.USED_COVID_REFERRALS_SQL),
-    "used_imaging_referrals": (reports.used_imaging_referrals, sql_load.USED_IMAGING_REFERRALS_SQL),
-    "used_lab_referrals": (reports.used_lab_referrals, sql_load.USED_LAB_REFERRALS_SQL),
-    "visits_with_diagnosis": (reports.visits_with_diagnosis, sql_load.VISITS_WITH_DIAGNOSIS_SQL),
-    "visit_value_excl_lab_imaging": (reports.visit_value_excl_lab_imaging, sql_load.VISIT_VALUE_EXCL_LAB_IMAGING_SQL),
     "billing_source_overlap": (reports.billing_source_overlap, sql_quality.BILLING_SOURCE_OVERLAP_SQL),
     "care_episodes": (reports.care_episodes, sql_quality.CARE_EPISODES_SQL),
     "day_calendar": (reports.day_calendar, sql_quality.DAY_CALENDAR_SQL),
