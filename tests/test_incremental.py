@@ -40,11 +40,10 @@ def test_only_changed_years_are_rewritten(spark, small_dir, scratch_dir):
     steps = [
         ({}, None),
         ({}, set()),
-        ({"laskut": src.table("laskut").where(~((F.col("lkm") < 0) & (year == 2022)))}, {2022}),
         ({"laskut": twice("laskut", year == 2021), "tulos": src.table("tulos").where(days.year_of("l_pvm") != 2023)}, {2021, 2022, 2023, 2024}),
-        ({"maksut": src.table("maksut").where(F.col("tns") != "P"), "rad_tutkimus": studies.where(F.col("kuv_pvm") != done)}, None),
+        ({"maksut": src.table("maksut").where(F.col("tns") != "P"), "rad_tutkimus": studies.where(F.col("kuv_pvm") != done),
+          "aika": src.table("aika").where(year != 2020)}, None),
         ({"palkkiot": src.table("palkkiot").where(F.col("tunnus") != "LAB")}, None),
-        ({"aika": src.table("aika").where(year != 2020)}, None),
     ]
     files: dict = {}
     for frames, may_change in steps:

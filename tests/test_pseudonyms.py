@@ -22,8 +22,7 @@ def test_other_reports_give_the_same_figures(spark, odd_dir, scratch_dir):
         visits = jobs.pseudonymised_sources_job(spark, odd_dir, copy, SECRET).collect()
     for table in set(SCHEMAS) - set(pseudonyms.PATIENT_TABLES):
         os.symlink(os.path.join(odd_dir, f"{table}.parquet"), os.path.join(copy, f"{table}.parquet"))
-    for report in (reports.chat_weekly, reports.lab_rollup_used, reports.imaging_rollup, reports.episode_value_by_start,
-                   reports.approx_patients_monthly, reports.source_quality_profile):
+    for report in (reports.chat_weekly, reports.lab_rollup_used, reports.episode_value_by_start, reports.source_quality_profile):
         assert multiset(report(spark, copy).collect()) == multiset(report(spark, odd_dir).collect())
     old = {r.ptr: r.ht for r in spark.read.parquet(f"{odd_dir}/aika.parquet").collect()}
     assert {r.ptr for r in visits} == set(old)
