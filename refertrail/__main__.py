@@ -4,23 +4,29 @@
         [--min-day N] [--max-day N] [--week-start monday]
     python -m refertrail job lab --sources SRC --output OUT [--min-day N] [--as-of N]
     python -m refertrail job imaging --sources SRC --output OUT [--study-day-owner]
+    python -m refertrail job incremental --sources SRC --output OUT [--min-day N] [--as-of N]
+    python -m refertrail job value --sources SRC --output OUT [--min-day N] [--as-of N]
+    REFERTRAIL_SECRET=... python -m refertrail job pseudonyms --sources SRC --output OUT
     python -m refertrail report chat_weekly --sources SRC --output OUT/chat_weekly
 
 ``SRC`` holds the source tables as ``<table>.parquet``. A report is written
 as Parquet to a folder that must not exist yet; jobs write their own folder
 layout under ``OUT`` and replace only what they wrote before (see
-``refertrail.plans.jobs``).
+``refertrail.plans.jobs``). The secret of pseudonyms comes from the environment, as
+arguments show in process lists and event logs.
 """
 
 from __future__ import annotations
 
 import argparse
 import inspect
+import os
 
 from refertrail import params
 from refertrail.operators import imaging
-from refertrail.plans import jobs, reports
+from refertrail.plans import incremental, jobs, reports
 from refertrail.session import build_session
+from refertrail.sources.tables import Sources
 
 
 def _report_names() -> list[str]:
@@ -34,7 +40,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="refertrail")
     sub = parser.add_subparsers(dest="command", required=True)
     job = sub.add_parser("job", help="run a whole job")
-    job.add_argument("name", choices=["chat", "lab", "imaging"])
+    job.add_argument("name", choices=["chat", "lab", "imaging", "incremental", "value", "pseudonyms"])
     job.add_argument("--sources", required=True)
     job.add_argument("--output", required=True)
     job.add_argument("--min-day", type=int, default=None, help="first day number (default: that of the job's own window)")
@@ -58,6 +64,12 @@ def main(argv: list[str] | None = None) -> None:
         jobs.chat_referral_weekly_job(spark, args.sources, args.output, params.DayWindow(first, args.max_day), args.week_start)
     elif args.name == "lab":
         jobs.lab_referral_load_job(spark, args.sources, args.output, load_from, args.as_of)
+    elif args.name == "incremental":
+        incremental.incremental_referral_load_job(Sources(spark, args.sources), args.output, load_from, args.as_of).show(1000)
+    elif args.name == "value":
+        jobs.visit_referral_value_job(spark, args.sources, args.output, load_from, args.as_of)
+    elif args.name == "pseudonyms":
+        jobs.pseudonymised_sources_job(spark, args.sources, args.output, os.environ["REFERTRAIL_SECRET"])
     else:
         owner = imaging.STUDY_DAY if args.study_day_owner else imaging.REPORT_DAY
         jobs.imaging_referral_load_job(spark, args.sources, args.output, load_from, args.as_of, owner)

@@ -3,16 +3,15 @@
 Invoice lines, visit billing rows and lab result rows come in as one tagged
 stream (visits and the doctor register are tables). Every micro-batch
 
-1. lands its rows as Parquet, one folder per table and batch id, split by
-   32-day blocks of the row's day, so the landed tables hold all input so
-   far, a repeated batch overwrites itself, and a day range reads only the
-   blocks it overlaps;
-2. records the measurement codes its result rows reveal, in a small table
+1. records the measurement codes its result rows reveal, in a small table
    per batch, and finds the days whose weekly figures can change: a billing
    or result row of day d touches visits of day d and, through the next-day
    band, of day d-1; a code that becomes a measurement code in this batch
    touches every earlier day it was seen on (only then are earlier result
    rows read);
+2. lands its rows in one table for each source, split by 32-day blocks of the
+   row's day, so these hold all input so far, each batch once and in few files, and
+   a day range reads only the blocks it overlaps;
 3. recomputes the chat attribution over the days of the touched weeks (plus
    the day after each, for the band), with the measurement codes of all
    batches so far, and writes the rows of those weeks, together with the list
@@ -43,12 +42,13 @@ from refertrail.params import DayWindow
 from refertrail.plans.pipelines import ChatPipeline
 from refertrail.sources.tables import SCHEMAS, Sources
 from refertrail.streaming.batches import BATCH_ID, read_batches, write_batch
+from refertrail.streaming.landing import LandedTable
 from refertrail.streaming.sources import StreamSource, read_table_stream, rows_of, tagged_union
 
 CHAT_STREAM_TABLES = ("laskut", "kaynnit", "tulos")
 
 # Version of the folder layout under the state folder; a new layout starts a new state.
-STATE_LAYOUT = 2
+STATE_LAYOUT = 3
 
 COVERED_WEEK_SCHEMA = T.StructType([T.StructField("vuosi", T.IntegerType()), T.StructField("viikko", T.IntegerType())])
 
@@ -137,7 +137,7 @@ class ChatWeeklyStream:
         self.window = DayWindow(window.min_day, window.upper)
         self.week_start = week_start
         root = state_dir.rstrip("/")
-        self.landed = {t: f"{root}/landed/{t}" for t in CHAT_STREAM_TABLES}
+        self.landed = {t: LandedTable(spark, f"{root}/landed/{t}", _table_schema(t), DAY_BLOCK) for t in CHAT_STREAM_TABLES}
         self.codes = f"{root}/measurement_codes"
         self.weekly = f"{root}/weekly"
         self.covered = f"{root}/covered"
@@ -152,17 +152,9 @@ class ChatWeeklyStream:
             .start()
         )
 
-    def _landed(self, table: str, upto: int) -> DataFrame:
-        return read_batches(self.spark, self.landed[table], _table_schema(table), upto, partition_by=DAY_BLOCK)
-
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        for t in CHAT_STREAM_TABLES:
-            write_batch(rows_of(batch, t).withColumn(DAY_BLOCK, day_block("pvm")), self.landed[t], batch_id,
-                        partition_by=DAY_BLOCK)
-        batch.unpersist()
-        landed = {t: self._landed(t, batch_id) for t in CHAT_STREAM_TABLES}
-        new_rows = {t: landed[t].where(F.col(BATCH_ID) == batch_id) for t in CHAT_STREAM_TABLES}
+        new_rows = {t: rows_of(batch, t) for t in CHAT_STREAM_TABLES}
 
         # The measurement code set only grows; keep each batch's codes so that
         # finding codes new in this batch never rescans earlier result rows.
@@ -175,7 +167,7 @@ class ChatWeeklyStream:
         recoded = None
         if batch_id > 0 and not new_codes.isEmpty():
             recoded = (
-                landed["tulos"].where(F.col(BATCH_ID) < batch_id)
+                self.landed["tulos"].read()
                 .withColumn("tns_norm", codes.normal_form("tns"))
                 .join(new_codes, "tns_norm", "left_semi")
             )
@@ -183,6 +175,9 @@ class ChatWeeklyStream:
         w = self.window
         # At most one row for each day of the window.
         week_days = touched_weeks(self.spark, w, touched_days(new_rows, recoded), self.week_start).collect()
+        for t, rows in new_rows.items():
+            self.landed[t].append(rows.withColumn(DAY_BLOCK, day_block("pvm")), batch_id)
+        batch.unpersist()
         if not week_days:
             return
         runs = day_runs(r["pvm"] for r in week_days)
@@ -193,7 +188,7 @@ class ChatWeeklyStream:
         # Rows of the day after a run hold next-day referrals of its last visits.
         blocks = sorted({day // DAY_BLOCK_DAYS for lo, hi in runs for day in range(lo, hi + 2)})
         frames = {
-            t: landed[t].where(F.col(DAY_BLOCK).isin(blocks) & in_runs(1)).drop(BATCH_ID, DAY_BLOCK)
+            t: self.landed[t].read().where(F.col(DAY_BLOCK).isin(blocks) & in_runs(1)).drop(DAY_BLOCK)
             for t in CHAT_STREAM_TABLES
         }
         frames["aika"] = Sources(self.spark, self.static_dir).table("aika").where(in_runs())

@@ -124,22 +124,27 @@ class LandedTable:
         self._made |= {f"data/{u.folder}": 0 for u in units}
         return units
 
-    def _merged(self, units: list[Unit]) -> list[Unit]:
-        """``units`` of one partition with the smallest of them merged, if there are too many files."""
-        most = max(MANY_FILES, math.ceil(sum(u.size for u in units) / FULL_BYTES))
-        total = sum(u.files for u in units)
-        if total <= most:
-            return units
-        units = sorted(units, key=lambda u: u.size)
-        some = 0
-        while some < len(units):
-            some += 1
-            small = units[:some]
-            files = math.ceil(sum(u.size for u in small) / FULL_BYTES)
-            # Half as many files as allowed leave room, so that not every batch merges the same rows again.
-            if total - sum(u.files for u in small) + files <= most // 2:
-                break
-        return units[some:] + self._store(self._frame(small).repartition(files))
+    def _merged(self, parts: dict[str, list[Unit]]) -> list[Unit]:
+        """The units of all partitions, the smallest merged where a partition has too many files. One write merges all."""
+        kept: list[Unit] = []
+        small: list[Unit] = []
+        files: dict[str, int] = {}
+        for part, units in parts.items():
+            most = max(MANY_FILES, math.ceil(sum(u.size for u in units) / FULL_BYTES))
+            units, total, some = sorted(units, key=lambda u: u.size), sum(u.files for u in units), 0
+            while total > most and some < len(units):
+                some += 1
+                files[part] = math.ceil(sum(u.size for u in units[:some]) / FULL_BYTES)
+                # Half as many files as allowed leave room, so that not every batch merges the same rows again.
+                if total - sum(u.files for u in units[:some]) + files[part] <= most // 2:
+                    break
+            small, kept = small + units[:some], kept + units[some:]
+        if small:
+            rows = self._frame(small)
+            own = F.coalesce(F.col(self.by).cast("string"), F.lit(NO_VALUE))
+            share = F.pmod(F.xxhash64(*rows.columns), F.create_map(*[F.lit(x) for pair in files.items() for x in pair])[own])
+            kept += self._store(rows.repartition(sum(files.values()), self.by, share))
+        return kept
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Publishes the rows of micro-batch ``batch``, unless an earlier run has done so."""
@@ -150,7 +155,7 @@ class LandedTable:
         parts = defaultdict(list)
         for u in [*before, *self._store(rows.hint("rebalance", self.by))]:
             parts[u.part].append(u)
-        after = [u for units in parts.values() for u in self._merged(units)]
+        after = self._merged(parts)
         self._publish(number + 1, batch, after)
         self._delete_unused(number + 1, {f"data/{u.folder}" for u in after} | {f"lists/{number + 1}-{batch}"})
 
