@@ -29,8 +29,8 @@ _LETTERS = bytes(range(ord("A"), ord("Z") + 1))
 _PLAIN = bytes.maketrans(_LETTERS + MARKS, _LETTERS.lower() + b"\n" * len(MARKS))
 _BLANK = np.isin(np.arange(256), list(b" \t\n"))
 
-#: Suffixes whose subtrees one task builds.
-BUDGET = 2_000_000
+#: Suffixes whose subtrees one task builds, and bytes of text whose suffixes are counted together.
+BUDGET, BATCH_BYTES = 1_000_000, 6_000_000
 NO_LANGUAGE = "und"
 
 
@@ -103,7 +103,7 @@ def suffixes(docs: DataFrame, seed: int, large: np.ndarray, groups: int) -> Data
     suffixes of two words, and their triples, which then don't count for pairs (``whole`` is false), each on its own.
     """
     def emit(batches):
-        for batch in slices(batches):
+        for batch in slices(batches, size=BATCH_BYTES):
             s = symbols(batch)
             at = np.flatnonzero(s.goes_on)
             if not len(at):
@@ -136,10 +136,13 @@ def suffixes(docs: DataFrame, seed: int, large: np.ndarray, groups: int) -> Data
 
 
 def subtree_counts(least: int):
-    """Builds the subtrees of a group: (a, b, c, n) of every node for two or three words with a count of at least ``least``."""
-    def build(table: pa.Table) -> pa.Table:
-        a, b, c, n = (np.frombuffer(b"".join(table[k].to_pylist()), np.int64) for k in ("a", "b", "c", "n"))
-        whole = np.repeat(table["whole"].to_numpy(), pc.binary_length(table["n"]).to_numpy() // 8)
+    """Builds the subtrees of the group in a partition: (a, b, c, n) of every node for two or three words with a count of at least ``least``."""
+    def build(batches):
+        held = [b for b in batches if b.num_rows]
+        if not held:
+            return
+        a, b, c, n = (np.frombuffer(b"".join(x for batch in held for x in batch[k].to_pylist()), np.int64) for k in ("a", "b", "c", "n"))
+        whole = np.concatenate([np.repeat(x["whole"].to_numpy(zero_copy_only=False), pc.binary_length(x["n"]).to_numpy() // 8) for x in held])
         order = np.lexsort([c, b, a])
         a, b, c, n, whole = (x[order] for x in (a, b, c, n, whole))
         new_pair = np.append(True, (a[1:] != a[:-1]) | (b[1:] != b[:-1]))
@@ -149,8 +152,9 @@ def subtree_counts(least: int):
         leaves, leaf_n = leaves[(leaf_n >= least) & (c[leaves] != 0)], leaf_n[(leaf_n >= least) & (c[leaves] != 0)]
         pairs, pair_n = pairs[pair_n >= least], pair_n[pair_n >= least]
         both = np.concatenate([pairs, leaves])
-        return pa.table({"a": a[both], "b": b[both], "c": pa.array(c[both], mask=np.arange(len(both)) < len(pairs)),
-                         "n": np.concatenate([pair_n, leaf_n])})
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(a[both]), pa.array(b[both]), pa.array(c[both], mask=np.arange(len(both)) < len(pairs)), pa.array(np.concatenate([pair_n, leaf_n]))],
+            ["a", "b", "c", "n"])
     return build
 
 
@@ -174,8 +178,9 @@ def mine(docs: DataFrame, least: int = 10, top: int = 2000, covered: int = 50, b
     words, seed = word_counts(docs, least)
     total = words.agg(F.sum("n")).first()[0] or 0
     large = np.array([r.h for r in words.filter(F.col("n") > budget).select("h").collect()], np.int64)
-    parts = suffixes(docs, seed, large, -(-total // budget) or 1)
-    nodes = cut(parts.groupBy("part").applyInArrow(subtree_counts(least), "a long, b long, c long, n long"))
+    groups = -(-total // budget) or 1
+    parts = suffixes(docs, seed, large, groups).repartitionById(groups, F.col("part").cast("int"))
+    nodes = cut(parts.mapInArrow(subtree_counts(least), "a long, b long, c long, n long"))
     often = words.filter(F.col("n") >= least)
     pairs, triples = nodes.filter("c is null").drop("c"), nodes.filter("c is not null")
 
@@ -198,7 +203,7 @@ def mine(docs: DataFrame, least: int = 10, top: int = 2000, covered: int = 50, b
     found = two.union(three).select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
     # The best of a language are found among the best of each of its shares, so no task ranks all its phrases.
     order = [F.col("score").desc(), F.col("a").desc(), F.col("phrase")]
-    shares = found.withColumn("share", F.pmod(F.xxhash64("phrase"), F.lit(64)))
+    shares = found.withColumn("share", F.pmod(F.xxhash64("phrase"), F.lit(8)))
     some = shares.withColumn("rank", F.row_number().over(Window.partitionBy("lang", "share").orderBy(*order))).filter(F.col("rank") <= top)
     best = some.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).filter(F.col("rank") <= top)
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
