@@ -27,6 +27,22 @@ def test_notices_are_found_where_they_stand(docs_of):
     assert [(x.doc_id, x.license) for x in find(altered, notices).collect()] == [(1, "own")]
 
 
+def test_damaged_notices_equal_looking_everywhere(docs_of):
+    """A notice counts where 80 % of its runs of five words are left, which all places of each text are tried for."""
+    r = random.Random(9)
+    notice = words(r, 60)
+    runs = lambda w: {tuple(w[i:i + 5]) for i in range(len(w) - 4)}
+    rows, want = [], set()
+    for i in range(300):
+        damaged = [w if r.random() > 0.03 else r.choice(["", "zz", w + "q"]) for w in notice]
+        text = words(r, r.randrange(90)) + [w for w in damaged if w] + words(r, r.randrange(90))
+        rows.append((i, " ".join(text), "en", "a"))
+        if max(len(runs(text[at:at + 70]) & runs(notice)) for at in range(len(text))) >= 0.8 * len(runs(notice)):
+            want.add(i)
+    assert 50 < len(want) < 250
+    assert {x.doc_id for x in find(docs_of(rows), {"own": " ".join(notice)}).collect()} == want
+
+
 def test_whole_texts_and_headers_are_found_once_under_their_own_license(docs_of):
     r = random.Random(8)
     rows, want = [], set()

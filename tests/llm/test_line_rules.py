@@ -98,3 +98,27 @@ def test_lines_are_counted_over_short_texts_too(docs_of):
 def test_empty_table(docs_of):
     assert judge(docs_of([])).count() == 0
     assert keep_good(docs_of([])).count() == 0
+
+
+def test_verdicts_equal_counting_the_documents_of_every_line(docs_of):
+    """Where each document has lines of its own, a line is over the limit if more documents of its host hold it than are allowed."""
+    r = random.Random(12)
+    menu = [some_words(r, r.randrange(1, 30)) for _ in range(25)]
+    rows = []
+    for i in range(400):
+        shared = r.sample(menu[:r.randrange(1, 25)], 1) + r.sample(menu, r.randrange(8))
+        lines = [*{x.upper() if r.random() < 0.2 else f" {x}\t" for x in shared}, *(some_words(r, r.randrange(8, 40)) for _ in range(r.randrange(1, 3)))]
+        r.shuffle(lines)
+        rows.append((i, "\n".join(lines), "en", r.choice(["a", "a", "b"])))
+    limits = LineLimits(max_hosted=15, min_words=5)
+    plain = lambda line: line.strip(" \t").lower()
+    held = Counter((host, x) for _, text, _, host in rows for x in {plain(x) for x in text.split("\n")})
+    want = {}
+    for i, text, _, host in rows:
+        lines = text.split("\n")
+        left = [x for x in lines if held[host, plain(x)] <= 15]
+        want[i] = sum(map(len, left)) / sum(map(len, lines))
+    assert 20 < sum(x < limits.min_left for x in want.values()) < 300
+    for x in judge(docs_of(rows), limits).collect():
+        if not x.base_failed:
+            assert abs(x.left_share - want[x.doc_id]) < 1e-9 and x.kept == (want[x.doc_id] >= limits.min_left), x
