@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from refertrail.llm.staging import cut
 from refertrail.llm.words import byte_matrix, slices, split
 
-#: Longest piece in bytes. Words are scored in parts of at most PART bytes; no piece crosses a part's end.
-PIECE, PART = 6, 32
+#: Bytes after which sums are scaled, so that those of long words don't vanish; bytes of words that are scored together.
+SCALED, TOGETHER = 32, 1_600_000
 #: Added to each piece's expected count, so that no text is impossible in any language.
 SMOOTHING = 0.05
 UNKNOWN = "und"
@@ -36,13 +36,12 @@ class Pieces:
     def __init__(self, ranks_file: str):
         with open(ranks_file, "rb") as f:
             tokens = {base64.b64decode(line.split()[0]).lower() for line in f if line.strip()}
-        tokens = sorted({t for t in tokens if len(t) <= PIECE and not t[1:].count(b" ")} | {bytes([i]) for i in range(256)})
-        nodes: dict[bytes, int] = {b"": 0}
-        for t in tokens:
-            for n in range(1, len(t) + 1):
-                nodes.setdefault(t[:n], len(nodes))
-        self.size = len(tokens)
-        self.step = np.full((len(nodes), 256), -1, np.int32)
+        tokens = sorted({t for t in tokens if not t[1:].count(b" ")} | {bytes([i]) for i in range(256)})
+        self.size, self.longest = len(tokens), max(map(len, tokens))
+        prefixes = {t[:n] for t in tokens for n in range(len(t))}
+        # Nodes that nothing follows come last and have no row of steps.
+        nodes = {p: i for i, p in enumerate([*sorted(prefixes), *(t for t in tokens if t not in prefixes)])}
+        self.step = np.full((len(prefixes), 256), -1, np.int32)
         self.piece = np.full(len(nodes), -1, np.int32)
         for prefix, node in nodes.items():
             if prefix:
@@ -50,19 +49,20 @@ class Pieces:
         for i, t in enumerate(tokens):
             self.piece[nodes[t]] = i
 
-    def matches(self, parts: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-        """(start, end, rows, piece ids) of every piece inside the rows of ``parts``, in order of start."""
-        for start in range(parts.shape[1]):
+    def matches(self, words: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """(start, end, rows, piece ids) of every piece inside the rows of ``words``, in order of start."""
+        for start in range(words.shape[1]):
             rows = np.flatnonzero(lengths > start)
             node = np.zeros(len(rows), np.int32)
-            for end in range(start + 1, min(start + PIECE, parts.shape[1]) + 1):
-                node = self.step[node, parts[rows, end - 1]]
+            for end in range(start + 1, min(start + self.longest, words.shape[1]) + 1):
+                node = self.step[node, words[rows, end - 1]]
                 alive = (node >= 0) & (lengths[rows] >= end)
                 rows, node = rows[alive], node[alive]
                 if not len(rows):
                     break
                 ids = self.piece[node]
                 yield start, end, rows[ids >= 0], ids[ids >= 0]
+                rows, node = rows[node < len(self.step)], node[node < len(self.step)]
 
 
 @lru_cache(maxsize=1)
@@ -71,46 +71,55 @@ def loaded(ranks_file: str) -> Pieces:
     return Pieces(ranks_file)
 
 
-def forward(pieces: Pieces, prob: np.ndarray, parts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """alpha[position, row, language]: the summed probability of all segmentations up to a position."""
-    alpha = np.zeros((parts.shape[1] + 1, len(parts), prob.shape[1]))
+def forward(pieces: Pieces, prob: np.ndarray, words: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, dict[int, np.ndarray]]:
+    """(alpha, scales): alpha[position, row, language] sums the probabilities of all segmentations up to a position.
+
+    At some positions the sums are divided by ``scales``. Each segmentation of a word crosses such a position
+    once, so all of them are divided alike.
+    """
+    alpha = np.zeros((words.shape[1] + 1, len(words), prob.shape[1]))
     alpha[0] = 1
-    for start, end, rows, ids in pieces.matches(parts, lengths):
+    scales: dict[int, np.ndarray] = {}
+    for start, end, rows, ids in pieces.matches(words, lengths):
+        if start and start % SCALED == 0 and start not in scales:
+            scales[start] = np.where(alpha[start] > 0, alpha[start], 1)
+            alpha[start:start + pieces.longest] /= scales[start]
         alpha[end, rows] += alpha[start, rows] * prob[ids]
-    return alpha
+    return alpha, scales
 
 
-def expected(pieces: Pieces, prob: np.ndarray, parts: np.ndarray, lengths: np.ndarray, weight: np.ndarray) -> np.ndarray:
-    """Expected uses of each piece by language; weight[row, language] counts the part's occurrences."""
-    alpha = forward(pieces, prob, parts, lengths)
-    found = list(pieces.matches(parts, lengths))
+def expected(pieces: Pieces, prob: np.ndarray, words: np.ndarray, lengths: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """Expected uses of each piece by language; weight[row, language] counts the word's occurrences."""
+    alpha, scales = forward(pieces, prob, words, lengths)
     beta = np.zeros_like(alpha)
-    beta[lengths, np.arange(len(parts))] = 1
-    for start, end, rows, ids in reversed(found):
-        beta[start, rows] += beta[end, rows] * prob[ids]
-    per_use = weight / beta[0]
-    uses = np.zeros_like(prob)
-    for start, end, rows, ids in found:
-        np.add.at(uses, ids, alpha[start, rows] * prob[ids] * beta[end, rows] * per_use[rows])
+    beta[lengths, np.arange(len(words))] = 1
+    per_use = weight / alpha[lengths, np.arange(len(words))]
+    uses, left = np.zeros_like(prob), sorted(scales)
+    for start, end, rows, ids in reversed(list(pieces.matches(words, lengths))):
+        while left and start < left[-1]:
+            at = left.pop()
+            beta[at:at + pieces.longest] /= scales[at]
+        rest = prob[ids] * beta[end, rows]
+        beta[start, rows] += rest
+        np.add.at(uses, ids, alpha[start, rows] * rest * per_use[rows])
     return uses
 
 
-def word_parts(distinct: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Byte rows, their lengths, and the word each belongs to. A word starts with a space, as in the vocabulary."""
-    raw = [b" " + w for w in distinct.cast(pa.binary()).to_pylist()]
-    owner, cuts = [], []
-    for i, w in enumerate(raw):
-        for at in range(0, len(w), PART):
-            owner.append(i)
-            cuts.append(w[at:at + PART])
-    parts, lengths = byte_matrix(pa.array(cuts, pa.binary()), PART)
-    return parts, lengths, np.array(owner, np.int64)
+def by_length(distinct: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(rows, bytes, lengths) of words in groups of similar length, so that short ones don't pay for long ones.
 
-
-def by_length(lengths: np.ndarray, rows: int = 50_000) -> Iterator[np.ndarray]:
-    """Row numbers in groups of similar length, so that short words don't pay for long ones."""
+    A word starts with a space, as in the vocabulary.
+    """
+    raw = pc.binary_join_element_wise(pa.scalar(b" "), distinct.cast(pa.binary()), pa.scalar(b""))
+    lengths = pc.binary_length(raw).to_numpy().astype(np.int64)
     order = np.argsort(lengths, kind="stable")
-    yield from (order[at:at + rows] for at in range(0, len(order), rows))
+    at = 0
+    while at < len(order):
+        size = lengths[order[at:]] * np.arange(1, len(order) - at + 1)
+        to = at + max(1, int(np.searchsorted(size, TOGETHER, side="right")))
+        rows = order[at:to]
+        yield rows, *byte_matrix(raw.take(pa.array(rows)), int(lengths[rows[-1]]))
+        at = to
 
 
 @dataclass
@@ -177,12 +186,10 @@ def _improve(counts: DataFrame, languages: list[str], prob: np.ndarray, ranks_fi
     def expect(batches):
         pieces, uses = loaded(ranks_file), np.zeros_like(shared.value)
         for batch in batches:
-            parts, lengths, owner = word_parts(batch["word"])
             weight = np.zeros((batch.num_rows, len(column)))
             weight[np.arange(batch.num_rows), [column[x] for x in batch["lang"].to_pylist()]] = batch["n"].to_numpy()
-            for rows in by_length(lengths, 20_000):
-                width = int(lengths[rows].max())
-                uses += expected(pieces, shared.value, parts[rows, :width], lengths[rows], weight[owner[rows]])
+            for rows, words, lengths in by_length(batch["word"]):
+                uses += expected(pieces, shared.value, words, lengths, weight[rows])
         piece, lang = np.nonzero(uses)
         yield pa.RecordBatch.from_arrays([pa.array(piece), pa.array(lang), pa.array(uses[piece, lang])], ["piece", "lang", "uses"])
 
@@ -234,12 +241,10 @@ def predict(docs: DataFrame, model: LanguageModel, columns: tuple[str, ...] = ("
 
 def word_logs(pieces: Pieces, prob: np.ndarray, distinct: pa.Array) -> np.ndarray:
     """Log probability of each distinct word in each language."""
-    parts, lengths, owner = word_parts(distinct)
     out = np.zeros((len(distinct), prob.shape[1]))
-    for rows in by_length(lengths):
-        width = int(lengths[rows].max())
-        alpha = forward(pieces, prob, parts[rows, :width], lengths[rows])
-        np.add.at(out, owner[rows], np.log(alpha[lengths[rows], np.arange(len(rows))]))
+    for rows, words, lengths in by_length(distinct):
+        alpha, scales = forward(pieces, prob, words, lengths)
+        out[rows] = np.log(alpha[lengths, np.arange(len(rows))]) + sum(map(np.log, scales.values()))
     return out
 
 

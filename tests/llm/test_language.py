@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from refertrail.llm.language import Pieces, fit, forward, keep_identified, predict, word_parts
+from refertrail.llm.language import Pieces, expected, by_length, fit, keep_identified, predict, word_logs
 from tests.llm.conftest import ODD
 
 
@@ -16,28 +16,58 @@ def ranks(tokenizer_dir):
     return os.path.join(tokenizer_dir, "byte_bpe_multi_50k.tiktoken")
 
 
-def test_forward_sums_every_segmentation(ranks):
+def ids_from(pieces, text):
+    """(end, id) of every piece that ``text`` starts with."""
+    node = 0
+    for n, b in enumerate(text, 1):
+        node = pieces.step[node, b] if node < len(pieces.step) else -1
+        if node < 0:
+            return
+        if pieces.piece[node] >= 0:
+            yield n, pieces.piece[node]
+
+
+def segmentations(pieces, text):
+    if not text:
+        yield []
+    for n, i in ids_from(pieces, text):
+        yield from ([i, *rest] for rest in segmentations(pieces, text[n:]))
+
+
+def test_all_segmentations_count(ranks):
+    pieces = Pieces(ranks)
+    prob = np.random.default_rng(0).random((pieces.size, 2)) / 1000
+    words = ["the", "über", "anderes", "q", "government", "information"]
+    assert any(n > 6 for w in words for n, _ in ids_from(pieces, b" " + w.encode()))
+    uses = np.zeros_like(prob)
+    logs = word_logs(pieces, prob, pa.array(words))
+    for w, log in zip(words, logs, strict=True):
+        ways = list(segmentations(pieces, b" " + w.encode()))
+        each = np.array([prob[way].prod(axis=0) for way in ways])
+        assert np.allclose(log, np.log(each.sum(axis=0)))
+        for way, share in zip(ways, each / each.sum(axis=0), strict=True):
+            np.add.at(uses, way, share)
+    got = sum(expected(pieces, prob, words, lengths, np.ones((len(rows), 2))) for rows, words, lengths in by_length(pa.array(words)))
+    assert np.allclose(got, uses)
+
+
+def test_long_words_are_scored_whole(ranks):
     pieces = Pieces(ranks)
-    rng = np.random.default_rng(0)
-    prob = rng.random((pieces.size, 2))
-
-    def piece(text):
-        node = 0
-        for b in text:
-            node = pieces.step[node, b]
-            if node < 0:
-                return None
-        return pieces.piece[node] if pieces.piece[node] >= 0 else None
-
-    def total(text):  # one term for each way to cut
-        if not text:
-            return np.ones(2)
-        return sum((prob[p] * total(text[n:]) for n in range(1, min(6, len(text)) + 1) if (p := piece(text[:n])) is not None), np.zeros(2))
-
-    parts, lengths, _ = word_parts(pa.array(["the", "über", "anderes", "q"]))
-    alpha = forward(pieces, prob, parts, lengths)
-    for i, n in enumerate(lengths):
-        assert np.allclose(alpha[n, i], total(bytes(parts[i, :n])))
+    prob = np.random.default_rng(1).random((pieces.size, 1)) / 1000
+    words = ["x" * 700, "Donaudampfschifffahrtsgesellschaftskapitän" * 9, "漢字" * 50, "information" * 3]
+    for w, log in zip(words, word_logs(pieces, prob, pa.array(words)), strict=True):
+        text = b" " + w.encode()
+        total = np.full(len(text) + 1, -np.inf)
+        total[0] = 0
+        for at in range(len(text)):
+            for n, i in ids_from(pieces, text[at:at + pieces.longest]):
+                total[at + n] = np.logaddexp(total[at + n], total[at] + np.log(prob[i, 0]))
+        assert np.isclose(log[0], total[-1])
+    # Each way to cut a word uses all its bytes, however long it is.
+    for rows, long, lengths in by_length(pa.array(["x" * 700])):
+        uses = expected(pieces, prob, long, lengths, np.ones((1, 1)))[:, 0]
+        runs = [(n, i) for n, i in ids_from(pieces, b"x" * pieces.longest)] + [(n, i) for n, i in ids_from(pieces, b" " + b"x" * pieces.longest)]
+        assert np.isclose(sum(n * uses[i] for n, i in dict((i, (n, i)) for n, i in runs).values()), 701)
 
 
 #: Syllables of two made-up languages.
