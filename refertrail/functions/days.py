@@ -57,3 +57,8 @@ def week_of(day: Column | str, week_start: str = SUNDAY) -> Column:
 def visit_key(patient: Column | str, day: Column | str) -> Column:
     """String key 'patient | day' used to pair visits and referrals (NULL if either is NULL)."""
     return F.concat(_col(patient), F.lit(" | "), _col(day).cast("string"))
+
+
+def day_of_key(key: Column | str) -> Column:
+    """The day number in a 'patient | day' key."""
+    return F.substring_index(_col(key), " | ", -1).cast("int")

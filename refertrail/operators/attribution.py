@@ -2,7 +2,8 @@
 
 Chat visits pair with lab referrals of the same patient made that day or the
 next (a band join). Lab and imaging referrals pair with visits of the same
-patient, day and doctor through the 'patient | day' key. Visits never carry a
+patient, day and doctor. These are the keys by which visits were joined to their
+billing, so Spark need not shuffle them again. Visits never carry a
 sentinel patient id, so referral rows with one are dropped before the join:
 the walk-in billing id is the hottest key and could never match.
 """
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from refertrail.functions import codes
+from refertrail.functions import codes, days
 
 CHAT_ATTRIBUTION_COLUMNS = (
     "etns", "pvm", "laji", "lahete", "lahete_kaytetty", "lahete_tehty",
@@ -103,17 +104,26 @@ def _with_payer(df: DataFrame, payers: DataFrame, invoice: str = "nro") -> DataF
 
 def _visit_side(visits: DataFrame) -> DataFrame:
     return visits.select(
-        "etns", "pvm", "nro", "laji", "ptr", "dg_ryhma", "kaynti", "lkri", F.col("summa").alias("k_summa")
+        "etns", "ht", "pvm", "nro", "laji", "ptr", "dg_ryhma", "lkri", F.col("summa").alias("k_summa")
     )
 
 
+def _referral_side(referrals: DataFrame, key: str, *columns: F.Column | str) -> DataFrame:
+    """Referrals with the patient, day and doctor of the visit that ``key`` names, without sentinel patients."""
+    return referrals.where(F.col(key).isNotNull() & codes.real_patient("ht")).select(
+        F.col("ht").alias("r_ht"), days.day_of_key(key).alias("r_pvm"), F.col("lkri").alias("r_lkri"), F.col("summa").alias("r_summa"),
+        "lahete", *columns)
+
+
+def _same_day(k: DataFrame, r: DataFrame) -> F.Column:
+    return (k["ht"] == r["r_ht"]) & (k["pvm"] == r["r_pvm"])
+
+
 def lab_attribution_used(visits: DataFrame, referrals: DataFrame, payers: DataFrame) -> DataFrame:
     """Visits with used lab referrals billed on the visit day by the visit doctor, then payer."""
     k = _visit_side(visits)
-    r = referrals.where(F.col("lab_kaynti").isNotNull() & codes.real_patient("ht")).select(
-        "lab_kaynti", F.col("lkri").alias("r_lkri"), F.col("summa").alias("r_summa"), "lahete", "tutkimus"
-    )
-    j = k.join(r, (r["lab_kaynti"] == k["kaynti"]) & (r["r_lkri"] == k["lkri"]), "left")
+    r = _referral_side(referrals, "lab_kaynti", "lab_kaynti", "tutkimus")
+    j = k.join(r, _same_day(k, r) & (k["lkri"] == r["r_lkri"]), "left")
     d = j.select(
         "etns", "pvm", "nro", "lab_kaynti", "laji", "lahete",
         F.when(F.col("r_summa").isNotNull(), 1).otherwise(0).alias("lahete_tehty"),
@@ -133,10 +143,8 @@ def lab_attribution_used(visits: DataFrame, referrals: DataFrame, payers: DataFr
 def lab_attribution_unused(visits: DataFrame, unused_keyed: DataFrame) -> DataFrame:
     """Visits with not-used lab referrals of the same patient made on the visit day, any doctor."""
     k = _visit_side(visits)
-    r = unused_keyed.where(F.col("kaynti").isNotNull() & codes.real_patient("ht")).select(
-        F.col("kaynti").alias("r_kaynti"), "lab_kaynti", F.col("summa").alias("r_summa"), "lahete", "tutkimus"
-    )
-    j = k.join(r, r["r_kaynti"] == k["kaynti"], "left")
+    r = _referral_side(unused_keyed, "kaynti", "lab_kaynti", "tutkimus")
+    j = k.join(r, _same_day(k, r), "left")
     d = j.select(
         "etns", "pvm", "nro", "lab_kaynti", "laji", "lahete",
         F.when(F.col("lahete").isNotNull(), 1).otherwise(0).alias("lahete_tehty"),
@@ -161,10 +169,8 @@ def imaging_attribution(visits: DataFrame, referrals: DataFrame, payers: DataFra
     with equal euros on one visit merge into one row.
     """
     k = _visit_side(visits)
-    r = referrals.where(F.col("kuv_kaynti").isNotNull() & codes.real_patient("ht")).select(
-        "kuv_kaynti", F.col("lkri").alias("r_lkri"), F.col("summa").alias("r_summa"), "lahete"
-    )
-    j = k.join(r, (r["kuv_kaynti"] == k["kaynti"]) & (r["r_lkri"] == k["lkri"]), "left")
+    r = _referral_side(referrals, "kuv_kaynti", "kuv_kaynti")
+    j = k.join(r, _same_day(k, r) & (k["lkri"] == r["r_lkri"]), "left")
     d = j.select(
         "etns", "pvm", "nro", "laji", "lahete",
         F.when(F.col("kuv_kaynti").isNotNull(), 1).otherwise(0).alias("lahete_tehty"),

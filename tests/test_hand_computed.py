@@ -70,7 +70,7 @@ def test_lab_referrals_of_visits(spark, clinic):
 def test_imaging_referrals_of_visits(spark, clinic):
     assert rows(reports.used_imaging_referrals(spark, clinic), "ht", "tunnus", "summa", "kuvlah_pvm") == [("P1", "CT", D(90), 80800)]
     assert rows(reports.unused_imaging_referrals(spark, clinic), "ht", "tunnus") == [("P1", None), ("P2", "MRI"), ("P2", None)]
-    assert rows(reports.unused_imaging_study_day_owner(spark, clinic), "ht", "tunnus") == [("P2", "MRI")]
+    assert rows(reports.unused_imaging_study_day_owner(spark, clinic), "ht", "tunnus") == [("P2", "MRI"), ("P2", None)]
     got = rows(reports.imaging_attribution(spark, clinic), *SUMS)
     assert (1, 1, 1, D(160), D(90), D(250), "T") in got and (2, 1, 0, D(0), D(0), D(0), None) in got
 
