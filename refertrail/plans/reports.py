@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from refertrail import params
 from refertrail.operators import (
-    analytics, attribution, billing, doctors, imaging, lab, quality, rollups, value_chain,
+    analytics, attribution, billing, doctors, imaging, lab, quality, rollups, sales, value_chain,
 )
 from refertrail.plans import jobs
 from refertrail.plans.pipelines import JOB_TABLES, ChatPipeline, LoadPipeline
@@ -341,6 +341,27 @@ def referral_rate_by_diagnosis(spark: SparkSession, source_dir: str) -> DataFram
     return value_chain.referral_rate_by_diagnosis(p.visits_with_diagnosis, p.src.table("tulos"), p.src.table("lausunto"))
 
 
+def _lines(s: Sources) -> DataFrame:
+    return sales.billing_lines(s.table("laskut"), s.table("kaynnit"), s.table("palkkiot"), params.LOAD_WINDOW)
+
+
+def gross_and_net_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly lab, imaging and other sales at list price and as billed, per class of payer, from 2019 to today."""
+    s = _src(spark, source_dir)
+    return sales.gross_and_net_sales(_lines(s), s.table("maksut"))
+
+
+def bi_load_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which billed euros the BI rollups show, lose, or show more than once, from 2019 to today."""
+    s = _src(spark, source_dir)
+    return sales.bi_load_coverage(_lines(s), s.table("aika"))
+
+
+def unused_referral_potential(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What lab tests that were ordered but never taken would have brought in."""
+    return sales.unused_referral_potential(*[_src(spark, source_dir).table(t) for t in ("tulos", "laskut", "kaynnit")])
+
+
 # ---------------------------------------------------------------- whole jobs
 
 def chat_referral_weekly_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from refertrail import params
 from refertrail.plans import reports
 from tests.oracle import diff, multiset
-from tests.plain import CHAT, LOAD, Clinic, bare, date, inside, key, norm, patient, rounded, total, week, year
+from tests.plain import CHAT, IMAGING, LAB, LOAD, Clinic, bare, date, inside, key, norm, patient, rounded, total, week, year
 
 
 @pytest.fixture(scope="module", params=["small_dir", "odd_dir"])
@@ -245,3 +245,59 @@ def test_ledger(spark, clinic):
     same(reports.visit_referral_value_job(spark, clinic.folder), want)
     # A rerun replaces the table.
     same(reports.visit_referral_value_job(spark, clinic.folder), want)
+
+
+# ---------------------------------------------------------------- sales
+
+def lines_in_window(clinic):
+    return [x for x in clinic.billing if inside(x.pvm, LOAD)]
+
+
+def is_lab(clinic, x) -> bool:
+    return x.koodi in params.COVID_BILLING_CODES or bool(x.lab & set(clinic.groups.get(x.koodi, [])))
+
+
+def is_imaging(clinic, x) -> bool:
+    return bool(IMAGING & set(clinic.groups.get(x.koodi, [])))
+
+
+def test_gross_and_net_sales(spark, clinic):
+    payers = defaultdict(set)
+    for x in clinic.rows("maksut"):
+        payers[x.nro].add("muu" if x.tns in ("T", "V", "Y") else "itse" if x.tns == "P" else "tuntematon")
+    kind = lambda x: "lab" if is_lab(clinic, x) else "imaging" if is_imaging(clinic, x) else "other"
+    payer = lambda x: "useita" if len(payers[x.nro]) > 1 else next(iter(payers[x.nro]), "tuntematon")
+    want = []
+    for k, v in grouped(lines_in_window(clinic), lambda x: (year(x.pvm), kind(x), payer(x))):
+        known = [x for x in v if x.own is not None and x.net is not None]
+        gross = sum(x.own if x.source == "kaynnit" else abs(x.own) * (-1 if x.net < 0 else 1) for x in known)
+        net = sum(x.net for x in known)
+        want.append((*k, len(known), gross, net, len(v) - len(known), float(gross - net) / float(gross) if gross else None))
+    same(reports.gross_and_net_sales(spark, clinic.folder), want)
+
+
+def test_coverage_of_the_bi_load(spark, clinic):
+    seen = {(v.ht, v.pvm, v.lkri) for v in clinic.rows("aika") if patient(v.ht)}
+
+    def shown(x):
+        own = any(g is not None and g not in LAB | IMAGING for g in clinic.groups.get(x.koodi, []))
+        referred = bool(bare(x.ht)) and (x.ht, x.pvm, x.l_hlo) in seen
+        return (own and (x.ht, x.pvm, x.doctor) in seen, referred and is_lab(clinic, x) and bare(x.l_hlo) not in ("EILÄ", "", "WEB*"),
+                referred and is_imaging(clinic, x) and bare(x.l_hlo) not in ("*", "EXT*", ""))
+
+    same(reports.bi_load_coverage(spark, clinic.folder), [
+        (*k[:2], *k[2], len(v), sum(x.net or 0 for x in v)) for k, v in grouped(lines_in_window(clinic), lambda x: (x.source, year(x.pvm), shown(x)))])
+
+
+def test_potential_of_tests_never_taken(spark, clinic):
+    missed = defaultdict(int)
+    for (_, code), v in grouped([x for x in made_tests(clinic) if x.tns is not None], lambda x: (x.ptr, norm(x.tns))):
+        if any(x.lahete == "L" for x in v) and not any(x.lahete in ("V", "N") for x in v):
+            missed[year(min(x.l_pvm for x in v)), code] += 1
+    sold = dict(grouped([x for x in clinic.billing if x.net is not None], lambda x: (year(x.pvm), norm(x.koodi))))
+    want = []
+    for k, n in missed.items():
+        units = sum(x.lkm for x in sold.get(k, []))
+        price = rounded(Decimal(sum(x.net for x in sold[k])) / units) if units > 0 else None
+        want.append((*k, n, price, None if price is None else n * price))
+    same(reports.unused_referral_potential(spark, clinic.folder), want)
