@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from refertrail import params
 from refertrail.functions import codes, days, money
 from refertrail.operators import lab
+from refertrail.params import DayWindow
 
 _CENTS = "decimal(32,2)"
 _MONEY = "decimal(38,4)"
@@ -138,3 +139,78 @@ def referral_rate_by_diagnosis(visits_with_diagnosis: DataFrame, tulos: DataFram
         .agg(F.count(F.lit(1)).alias("visits"), F.count_if("lab").alias("lab_visits"), F.count_if("imaging").alias("imaging_visits"))
         .withColumns({"lab_share": share("lab_visits"), "imaging_share": share("imaging_visits")})
     )
+
+
+def _visit_type(laji: str) -> F.Column:
+    return F.upper(codes.trimmed(laji))
+
+
+def chat_follow_up_visits(aika: DataFrame, within_days: int = params.EPISODE_GAP_DAYS) -> DataFrame:
+    """How often another visit of the patient follows a chat visit within ``within_days``, of which type, and with the same doctor.
+
+    The next visit is the day's next one, or the first of the patient's next day with visits. So windows hold the visits of
+    a day, or one row for each day, however many visits a patient has.
+    """
+    visit = F.struct("pvm", "ptr", "lkri", _visit_type("laji").alias("type"))
+    visits = aika.where(codes.known_patient("ht")).select("ht", "pvm", "ptr", "lkri", "laji", visit.alias("visit"))
+    first = visits.groupBy("ht", "pvm").agg(F.min_by("visit", "ptr").alias("first"))
+    later = first.select("ht", "pvm", F.lead("first").over(Window.partitionBy("ht").orderBy("pvm")).alias("later"))
+    chats = (
+        visits.withColumn("same_day", F.lead("visit").over(Window.partitionBy("ht", "pvm").orderBy("ptr")))
+        .where(codes.chat_visit_type("laji")).join(later, ["ht", "pvm"])
+        .withColumn("next", F.coalesce("same_day", "later"))
+    )
+    followed = F.coalesce(F.col("next.pvm") - F.col("pvm") <= within_days, F.lit(False))
+    counted = (
+        chats.select("pvm", "lkri", followed.alias("followed"), F.when(followed, F.col("next")).alias("next"))
+        .groupBy(days.year_of("pvm").alias("vuosi"), "followed", F.col("next.type").alias("next_type"))
+        .agg(F.count(F.lit(1)).alias("chat_visits"), F.count_if(F.col("next.lkri") == F.col("lkri")).alias("same_doctor"),
+             F.avg(F.col("next.pvm") - F.col("pvm")).alias("avg_days"))
+    )
+    of_year = F.sum("chat_visits").over(Window.partitionBy("vuosi"))
+    return counted.withColumn("share", F.col("chat_visits").cast("double") / of_year.cast("double"))
+
+
+def doctor_referral_index(aika: DataFrame, tulos: DataFrame, diagnoses: DataFrame, window: DayWindow = params.LOAD_WINDOW) -> DataFrame:
+    """How many of a doctor's visits led to a lab referral, against what colleagues' visits of the same kind would give.
+
+    Visits are of one kind if year, type and chapter of the diagnosis agree. An index of 1 means as many referrals as expected.
+    """
+    owner = ("lkri", "ht", "pvm")
+    made = lab.without_measurements(tulos.select("hlo", "ht", "l_pvm", "tns"), lab.non_billable_codes(tulos))
+    referred = made.select(F.col("hlo").alias("lkri"), "ht", F.col("l_pvm").alias("pvm")).distinct().withColumn("referred", F.lit(1))
+    chapter = F.upper(F.substring("dg_koodi", 1, 1))
+    chapters = diagnoses.where(~codes.is_blank("dg_koodi")).groupBy(F.col("hlo_xxx").alias("lkri"), "ht", F.col("pvm_xxx").alias("pvm")).agg(
+        F.min(chapter).alias("chapter"))
+    visits = aika.where(F.col("pvm").between(window.min_day, window.upper) & codes.known_patient("ht"))
+    per_kind = (
+        visits.select(*owner, _visit_type("laji").alias("type")).join(referred, list(owner), "left").join(chapters, list(owner), "left")
+        .groupBy(days.year_of("pvm").alias("vuosi"), "lkri", "type", "chapter")
+        .agg(F.count(F.lit(1)).alias("visits"), F.count("referred").alias("referred"))
+    )
+    kind = Window.partitionBy("vuosi", "type", "chapter")
+    expected = F.col("visits") * (F.sum("referred").over(kind).cast("double") / F.sum("visits").over(kind))
+    return (
+        per_kind.withColumn("expected", expected)
+        .groupBy("vuosi", "lkri").agg(*[F.sum(c).alias(c) for c in ("visits", "referred", "expected")])
+        .withColumn("index", F.when(F.col("expected") > 0, F.col("referred") / F.col("expected")))
+    )
+
+
+def tests_ordered_together(tulos: DataFrame, min_share: float = 0.001) -> DataFrame:
+    """Sets of two or more lab tests that at least ``min_share`` of all referrals contain, as a base for test packages.
+
+    ``lift`` is how many times more often a set occurs than if its tests were ordered independently of each other.
+    """
+    from pyspark.ml.fpm import FPGrowth
+
+    tests = lab.without_measurements(tulos.where("tns is not null"), lab.non_billable_codes(tulos))
+    referrals = tests.groupBy("ptr").agg(F.collect_set(codes.normal_form("tns")).alias("items"))
+    found = FPGrowth(itemsCol="items", minSupport=min_share).fit(referrals).freqItemsets
+    total = referrals.select(F.count("ptr")).scalar().cast("double")
+    shares = found.select(F.array_join(F.array_sort("items"), " | ").alias("tests"), "items", F.size("items").alias("size"),
+                          F.col("freq").alias("referrals"), (F.col("freq").cast("double") / total).alias("share"))
+    single = shares.where("size = 1").select(F.col("items")[0].alias("item"), F.col("share").alias("alone"))
+    chance = (shares.where("size > 1").select("tests", F.explode("items").alias("item")).join(single, "item")
+              .groupBy("tests").agg(F.product("alone").alias("chance")))
+    return shares.join(chance, "tests").select("tests", "size", "referrals", "share", (F.col("share") / F.col("chance")).alias("lift"))

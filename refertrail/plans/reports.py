@@ -341,6 +341,22 @@ def referral_rate_by_diagnosis(spark: SparkSession, source_dir: str) -> DataFram
     return value_chain.referral_rate_by_diagnosis(p.visits_with_diagnosis, p.src.table("tulos"), p.src.table("lausunto"))
 
 
+def chat_follow_up_visits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often another visit follows a chat visit within two weeks, of which type and with the same doctor."""
+    return value_chain.chat_follow_up_visits(_src(spark, source_dir).table("aika"))
+
+
+def doctor_referral_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which doctors refer to the lab more or less often than colleagues do for the same kinds of visits, from 2019 to today."""
+    s = _src(spark, source_dir)
+    return value_chain.doctor_referral_index(s.table("aika"), s.table("tulos"), s.table("kertomusdiagnoosit"))
+
+
+def tests_ordered_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sets of lab tests that doctors often order in one referral."""
+    return value_chain.tests_ordered_together(_src(spark, source_dir).table("tulos"))
+
+
 def _lines(s: Sources) -> DataFrame:
     return sales.billing_lines(s.table("laskut"), s.table("kaynnit"), s.table("palkkiot"), params.LOAD_WINDOW)
 

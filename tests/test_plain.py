@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+import math
+from collections import Counter, defaultdict
 from decimal import Decimal
+from itertools import combinations
 
 import pytest
 
@@ -247,6 +249,53 @@ def test_ledger(spark, clinic):
     same(reports.visit_referral_value_job(spark, clinic.folder), want)
 
 
+def test_visits_after_a_chat_visit(spark, clinic):
+    rows, kind = [], lambda laji: laji and bare(laji).upper()
+    for _, v in grouped([v for v in clinic.rows("aika") if patient(v.ht) and bare(v.ht)], lambda v: v.ht):
+        v.sort(key=lambda x: (x.pvm, x.ptr))
+        for x, after in zip(v, [*v[1:], None], strict=True):
+            if kind(x.laji) == "CHAT":
+                rows.append((x, after if after and after.pvm - x.pvm <= 14 else None))
+    of_year = {y: len(v) for y, v in grouped(rows, lambda r: year(r[0].pvm))}
+    want = []
+    for k, v in grouped(rows, lambda r: (year(r[0].pvm), r[1] is not None, r[1] and kind(r[1].laji))):
+        gaps = [after.pvm - x.pvm for x, after in v if after]
+        want.append((*k, len(v), sum(after is not None and after.lkri == x.lkri for x, after in v), sum(gaps) / len(gaps) if gaps else None, len(v) / of_year[k[0]]))
+    same(reports.chat_follow_up_visits(spark, clinic.folder), want)
+
+
+def test_doctors_against_colleagues(spark, clinic):
+    made, chapters = {(x.hlo, x.ht, x.l_pvm) for x in made_tests(clinic)}, defaultdict(set)
+    for d in clinic.rows("kertomusdiagnoosit"):
+        if d.dg_koodi and bare(d.dg_koodi):
+            chapters[d.hlo_xxx, d.ht, d.pvm_xxx].add(d.dg_koodi[0].upper())
+    visits = [(v.lkri, v.ht, v.pvm, v.laji and bare(v.laji).upper()) for v in clinic.rows("aika") if inside(v.pvm, LOAD) and patient(v.ht) and bare(v.ht)]
+    kind = lambda v: (year(v[2]), v[3], min(chapters.get(v[:3], [None])))
+    share = {k: sum(x[:3] in made for x in v) / len(v) for k, v in grouped(visits, kind)}
+    want = []
+    for k, v in grouped(visits, lambda v: (year(v[2]), v[0])):
+        referred, expected = sum(x[:3] in made for x in v), sum(share[kind(x)] for x in v)
+        want.append((*k, len(v), referred, expected, referred / expected if expected else None))
+    got = {tuple(r)[:4]: tuple(r)[4:] for r in reports.doctor_referral_index(spark, clinic.folder).collect()}
+    assert got.keys() == {w[:4] for w in want}
+    for w in want:
+        assert got[w[:4]] == pytest.approx(w[4:])
+
+
+def test_tests_of_one_referral(spark, clinic):
+    baskets = [sorted({norm(x.tns) for x in v}) for _, v in grouped([x for x in made_tests(clinic) if x.tns is not None], lambda x: x.ptr)]
+    counts = Counter(c for b in baskets for k in range(1, len(b) + 1) for c in combinations(b, k))
+    n = len(baskets)
+    want = {}
+    for c, m in counts.items():
+        if len(c) > 1 and m >= 0.001 * n:
+            want[" | ".join(c)] = (len(c), m, m / n, m / n / math.prod(counts[x,] / n for x in c))
+    got = {r.tests: (r.size, r.referrals, r.share, r.lift) for r in reports.tests_ordered_together(spark, clinic.folder).collect()}
+    assert want and got.keys() == want.keys()
+    for tests, w in want.items():
+        assert got[tests] == pytest.approx(w)
+
+
 # ---------------------------------------------------------------- sales
 
 def lines_in_window(clinic):
