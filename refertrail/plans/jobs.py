@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from refertrail import params
-from refertrail.operators import attribution, imaging, ledger, rollups
+from refertrail.operators import attribution, imaging, ledger, lifecycle, rollups
 from refertrail.params import DayWindow
 from refertrail.plans.pipelines import CHAT_TABLES, IMAGING_TABLES, LAB_TABLES, LEDGER_TABLES, ChatPipeline, LoadPipeline
 from refertrail.session import checkpoint_dir
@@ -206,6 +206,21 @@ def visit_referral_value_job(
     return spark.read.parquet(path)
 
 
+def referral_lifecycle_job(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str,
+    min_day: int = params.LOAD_WINDOW.min_day,
+    max_day: int | None = None,
+) -> DataFrame:
+    """One row per lab or imaging referral, from its visit to result and bill, as a table. A rerun replaces it."""
+    src = Sources(spark, source_dir)
+    require_sources(src, LEDGER_TABLES)
+    path = _join(output_dir, "referral_lifecycle", run_tag("lifecycle", source_dir, min_day))
+    _write(lifecycle.referral_lifecycle(*[src.table(t) for t in LEDGER_TABLES], _load_window(min_day, max_day)), path)
+    return spark.read.parquet(path)
+
+
 def pseudonymised_sources_job(spark: SparkSession, source_dir: str, output_dir: str, secret: str) -> DataFrame:
     """Copies the tables with patients to ``output_dir``, with pseudonyms for patient ids, and returns the new visits.
 

@@ -400,6 +400,11 @@ def visit_referral_value_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return jobs.visit_referral_value_job(spark, source_dir, jobs.default_output_root(spark))
 
 
+def referral_lifecycle_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every lab and imaging referral from 2019 to today with its visit, result and bill, written under the session's warehouse."""
+    return jobs.referral_lifecycle_job(spark, source_dir, jobs.default_output_root(spark))
+
+
 # ---------------------------------------------------------------- streams
 
 def streaming_daily_billing(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -350,3 +350,33 @@ def test_potential_of_tests_never_taken(spark, clinic):
         price = rounded(Decimal(sum(x.net for x in sold[k])) / units) if units > 0 else None
         want.append((*k, n, price, None if price is None else n * price))
     same(reports.unused_referral_potential(spark, clinic.folder), want)
+
+
+def test_lifecycle_of_referrals(spark, clinic):
+    visits, lines = defaultdict(list), defaultdict(list)
+    for v in clinic.rows("aika"):
+        visits[v.lkri, v.ht, v.pvm].append(v.ptr)
+    for x in clinic.billing:
+        if x.l_hlo is not None and bare(x.ht) and x.pvm >= LOAD.min_day:
+            if is_lab(clinic, x) and bare(x.l_hlo) not in ("EILÄ", "", "WEB*"):
+                lines["lab", x.l_hlo, x.ht, x.pvm].append(x.net or 0)
+            if is_imaging(clinic, x) and bare(x.l_hlo) not in ("*", "EXT*", ""):
+                lines["imaging", x.l_hlo, x.ht, x.pvm].append(x.net or 0)
+    studies = defaultdict(set)
+    for x in clinic.rows("rad_tutkimus"):
+        if x.kuv_pvm > 0:
+            studies[x.guid].add(x.kuv_pvm)
+    referrals = []
+    for ptr, v in grouped(made_tests(clinic), lambda x: x.ptr):
+        referrals.append(("lab", ptr, *min((x.l_pvm, x.hlo, x.ht) for x in v), {x.pvm for x in v if x.lahete in ("V", "N") and x.pvm is not None}))
+    for x in clinic.rows("lausunto"):
+        referrals.append(("imaging", x.guid, x.lah_pvm, x.lah_tri, x.ht, studies[x.guid]))
+    want, taken = [], set()
+    for kind, number, ordered, lkri, ht, done in sorted(referrals, key=lambda r: (r[0], r[2], r[1])):
+        if inside(ordered, LOAD) and patient(ht) and bare(ht):
+            keys = {(kind, lkri, ht, d) for d in done} - taken
+            taken |= keys
+            made = visits.get((lkri, ht, ordered)) or visits.get((lkri, ht, ordered - 1))
+            want.append((kind, str(number), lkri, ht, ordered, min(made) if made else None, min(done, default=None),
+                         total(e for k in keys for e in lines.get(k, []))))
+    same(reports.referral_lifecycle_job(spark, clinic.folder), want)
