@@ -10,16 +10,19 @@ without normalization and splitting.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from refertrail.llm.words import ragged, slices, split
+from refertrail.llm.words import Words, ragged, slices, split
 
 #: Bytes of text whose distinct words are encoded together, and words whose ids are laid out together.
-BATCH_BYTES, LAID_OUT = 24_000_000, 1_000_000
+BATCH_BYTES, LAID_OUT = 12_000_000, 1_000_000
+#: Words whose ids are kept from batch to batch.
+KNOWN_WORDS = 300_000
 #: Words that need no more than lower case and the tokenizer's merges.
 SIMPLE_WORD = r"^(?P<letters>[A-Za-z]+)(?P<marks>[.,:;!?]*)$"
 
@@ -29,11 +32,10 @@ def encoded(batches: Iterator[pa.RecordBatch], tokenizer_file: str, end_id: int)
 
     Null text counts as empty. The column is called ``text``.
     """
-    tokenizer = Tokenizer.from_file(tokenizer_file)
+    known = known_words(tokenizer_file)
     for batch in slices(batches, size=BATCH_BYTES):
         words = split(batch["text"])
-        ids, sizes = word_ids(tokenizer, words.distinct)
-        starts = np.cumsum(sizes) - sizes
+        ids, starts, sizes = known.ids_of(words)
         at = 0
         while at < batch.num_rows:
             to = max(at + 1, int(np.searchsorted(words.bounds, words.bounds[at] + LAID_OUT, side="right")) - 1)
@@ -49,6 +51,41 @@ def encoded(batches: Iterator[pa.RecordBatch], tokenizer_file: str, end_id: int)
             at = to
 
 
+class KnownWords:
+    """Ids of words, of which those that came more than once in a batch are kept for the next ones."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
+        self.words, self.ids, self.sizes = pa.array([], pa.string()), np.zeros(0, np.uint32), np.zeros(0, np.int64)
+
+    def ids_of(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(ids, starts, sizes): distinct word ``i`` has ``sizes[i]`` ids from ``starts[i]`` on."""
+        at = pc.index_in(words.distinct, value_set=self.words)
+        new = at.is_null()
+        more, more_sizes = word_ids(self.tokenizer, words.distinct.filter(new))
+        ids, sizes = np.concatenate([self.ids, more]), np.concatenate([self.sizes, more_sizes])
+        place = pc.fill_null(at, 0).to_numpy().astype(np.int64)
+        new = new.to_numpy(zero_copy_only=False)
+        place[new] = len(self.sizes) + np.arange(len(more_sizes))
+        starts = np.cumsum(sizes) - sizes
+        keep = (np.bincount(words.codes, minlength=len(words.distinct)) > 1) & new
+        if len(self.words) + keep.sum() > KNOWN_WORDS:  # start again with what is frequent now
+            self.words, self.ids, self.sizes = self.words[:0], self.ids[:0], self.sizes[:0]
+            keep = np.bincount(words.codes, minlength=len(words.distinct)) > 1
+            keep &= np.cumsum(keep) <= KNOWN_WORDS
+        kept = place[keep]
+        self.words = pa.concat_arrays([self.words, words.distinct.filter(pa.array(keep))])
+        self.ids = np.concatenate([self.ids, ids[ragged(starts[kept], sizes[kept])]])
+        self.sizes = np.concatenate([self.sizes, sizes[kept]])
+        return ids, starts[place], sizes[place]
+
+
+@lru_cache(maxsize=1)
+def known_words(tokenizer_file: str) -> KnownWords:
+    """The words of this Python worker, which serve all its tasks."""
+    return KnownWords(Tokenizer.from_file(tokenizer_file))
+
+
 def word_ids(tokenizer: Tokenizer, distinct: pa.Array, together: int = 2000) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all words in a row, and how many each has."""
     simple = pc.extract_regex(distinct, SIMPLE_WORD)

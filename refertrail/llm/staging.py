@@ -19,6 +19,24 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def discard(*stored: DataFrame) -> None:
+    """Deletes the checkpoint files of frames that ``cut`` returned, once nothing reads them any more.
+
+    Spark drops the shuffle files of frames that are gone when the JVM collects garbage, which may take
+    longer than an iteration over small tables needs to fill a disk with them. So it is asked to.
+    """
+    for df in stored:
+        file = df._jdf.queryExecution().logical().rdd().getCheckpointFile()
+        if file.isDefined():
+            _delete(df.sparkSession, file.get())
+        df.sparkSession.sparkContext._jvm.java.lang.System.gc()
+
+
+def _delete(spark: SparkSession, folder: str) -> None:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def delete_at_exit(spark: SparkSession, folder: str) -> None:
     """Deletes a folder that this run made when its session ends."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)

@@ -12,11 +12,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from refertrail.llm.encoding import encoded
+from refertrail.llm.staging import cut, discard
+from refertrail.llm.words import slices
 
 #: Ids in a block, unless one document has more.
 BLOCK_IDS = 2_000_000
@@ -79,23 +83,32 @@ def write(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -> None:
     """Writes the ids of all whole texts of ``docs`` (doc_id, text), each with ``end_id`` after it, to a new folder.
 
     Documents stand in ascending order of doc_id, rows without one first, rows of
-    the same doc_id by text. A null text counts as empty and has only ``end_id``. An
+    the same doc_id by a hash of the text. A null text counts as empty and has only ``end_id``. An
     empty table makes a file without blocks; other columns are ignored.
     """
+    width = 2 if max(end_id, Tokenizer.from_file(tokenizer_file).get_vocab_size()) < 1 << 16 else 4
+
+    def ids_of(batches):
+        for rows, ids, bounds in encoded(batches, tokenizer_file, end_id):
+            raw, ends = pa.py_buffer(ids.astype(f"<u{width}")), pa.py_buffer((bounds * width).astype(np.int32))
+            yield pa.RecordBatch.from_arrays([rows["doc_id"], rows["h"], pa.Array.from_buffers(pa.binary(), len(rows), [None, ends, raw])], ["doc_id", "h", "ids"])
+
     def blocks(batches):
         part, at, before = TaskContext.get().partitionId(), 0, 0
         held: list[tuple[pa.Array, np.ndarray, np.ndarray]] = []
-        for rows, ids, bounds in encoded(batches, tokenizer_file, end_id):
-            held.append((rows["doc_id"], ids, np.diff(bounds)))
+        for batch in slices(batches, "ids"):
+            held.append((batch["doc_id"], np.frombuffer(b"".join(batch["ids"].to_pylist()), f"<u{width}"), pc.binary_length(batch["ids"]).to_numpy() // width))
             if sum(len(x[1]) for x in held) >= BLOCK_IDS:
                 yield block(held, part, at, before)
                 at, before, held = at + 1, before + sum(len(x[1]) for x in held), []
         if held:
             yield block(held, part, at, before)
 
-    order = F.xxhash64("text")
-    ordered = docs.select("doc_id", "text", order.alias("h")).repartitionByRange("doc_id", "h").sortWithinPartitions("doc_id", "h", "text")
-    ordered.select("doc_id", "text").mapInArrow(blocks, BLOCK).write.parquet(path)
+    # Texts are encoded where they are read, and only their ids are put in order. Dealing rows to ranges reads them twice, so they are stored first.
+    stored = cut(docs.select("doc_id", "text", F.xxhash64("text").alias("h")).mapInArrow(ids_of, "doc_id long, h long, ids binary"))
+    ordered = stored.repartitionByRange("doc_id", "h").sortWithinPartitions("doc_id", "h", "ids")
+    ordered.select("doc_id", "ids").mapInArrow(blocks, BLOCK).write.parquet(path)
+    discard(stored)
 
 
 def block(held: list[tuple[pa.Array, np.ndarray, np.ndarray]], part: int, at: int, before: int) -> pa.RecordBatch:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -36,9 +37,17 @@ def slices(batches: Iterator[pa.RecordBatch], text: str = "text",
             before = ends[at - 1] if at else 0
             to = max(at + 1, int(np.searchsorted(ends, before + size, side="right")))
             yield batch.slice(at, to - at)
+            give_back()
             at = to
 
 
+def give_back() -> None:
+    """Returns freed memory to the system. Python workers wait for further tasks beside a JVM that needs it."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # only some C libraries hold on to memory
+        trim(0)
+
+
 def split(texts: pa.Array) -> Words:
     """Words of each text: maximal runs without space, tab, line feed, vertical tab, form feed or carriage return."""
     lists = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
