@@ -15,7 +15,7 @@ from refertrail import params
 from refertrail.functions import days
 from refertrail.operators import attribution
 from refertrail.plans import reports
-from refertrail.plans.pipelines import ChatPipeline
+from refertrail.plans.pipelines import JOB_TABLES, ChatPipeline
 from refertrail.sources.tables import SCHEMAS, Sources
 from tests.oracle import multiset
 
@@ -139,8 +139,8 @@ def test_approx_result_lag_median_ranks(spark, request, which):
 def test_source_schema_check_counts(spark, request, which):
     source_dir = request.getfixturevalue(which)
     got = {(r.table_name, r.column_name): r for r in reports.source_schema_check(spark, source_dir).collect()}
-    assert set(got) == {(t, c) for t, cols in SCHEMAS.items() for c, _ in cols}
-    for table, cols in SCHEMAS.items():
+    assert set(got) == {(t, c) for t in JOB_TABLES for c, _ in SCHEMAS[t]}
+    for table, cols in ((t, SCHEMAS[t]) for t in JOB_TABLES):
         data = pq.read_table(os.path.join(source_dir, f"{table}.parquet"))
         stored = {name.lower(): name for name in data.column_names}
         for col, _ in cols:
