@@ -26,7 +26,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from refertrail.llm.words import byte_matrix, slices
+from refertrail.llm.words import byte_matrix, ragged, slices
 
 #: How the tokenizer splits a text before merging.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -162,26 +162,41 @@ class Transducer:
         return out
 
     def scanned(self, words: list[bytes]) -> np.ndarray:
-        """Tokens of long words from their chunks' maps.
+        """Tokens of long words: their chunks' maps, composed in a prefix scan.
 
-        All chunks are first entered as a word's start is. Then each whose entry turns out
-        to be another is run again, until the exits and entries of neighbours
-        agree. The state forgets what lies further back than the longest
-        token, so that takes few rounds.
+        A different chunk is mapped once, from each state in which it may be entered: that of a word's start, and those in which
+        a chunk before it may end. The state forgets what lies further back than the longest token, and chunks of a repeated
+        character are all alike, so these are few.
         """
-        cuts = [w[i:i + CHUNK] for w in words for i in range(0, len(w), CHUNK)]
+        cuts = pa.array([w[i:i + CHUNK] for w in words for i in range(0, len(w), CHUNK)], pa.binary()).dictionary_encode()
+        chunk, many = cuts.indices.to_numpy().astype(np.int64), np.int64(1) << 32
         owner = np.repeat(np.arange(len(words)), [-(-len(w) // CHUNK) for w in words])
-        chunks, lengths = byte_matrix(pa.array(cuts, pa.binary()), CHUNK)
-        first = np.append(True, owner[1:] != owner[:-1])
-        entry, leave, count = (np.zeros(len(cuts), np.int64) for _ in range(3))
-        stale = np.arange(len(cuts))
-        while len(stale):
-            stale = stale[np.argsort(-lengths[stale], kind="stable")]
-            leave[stale], count[stale] = self.run(entry[stale], chunks[stale], lengths[stale])
-            due = np.where(first, 0, np.roll(leave, 1))
-            stale = np.flatnonzero(due != entry)
-            entry = due
-        return np.bincount(owner, count, len(words)).astype(np.int64)
+        follows = np.flatnonzero(owner[1:] == owner[:-1])
+        before, after = np.unique(np.stack([chunk[follows], chunk[follows + 1]]), axis=1)
+        contents, lengths = byte_matrix(cuts.dictionary, CHUNK)
+        maps = np.zeros((3, 0), np.int64)  # chunk and entry in one number, exit, tokens
+        new = np.arange(len(lengths)) * many
+        while len(new):
+            new = new[np.argsort(-lengths[new // many], kind="stable")]
+            leave, count = self.run(new % many, contents[new // many], lengths[new // many])
+            maps = np.concatenate([maps, [new, leave, count]], axis=1)
+            maps = maps[:, np.argsort(maps[0])]
+            first, last = np.searchsorted(maps[0], before * many), np.searchsorted(maps[0], (before + 1) * many)
+            at = ragged(first, last - first)
+            new = np.setdiff1d(np.repeat(after, last - first) * many + maps[1, at], maps[0])
+        # One node for each place and each state in which it may be entered; the scan doubles the way that it sums up.
+        first = np.searchsorted(maps[0], chunk * many)
+        choices = np.searchsorted(maps[0], (chunk + 1) * many) - first
+        start = np.cumsum(choices) - choices
+        at, place = ragged(first, choices), np.repeat(np.arange(len(chunk)), choices)
+        total, onward = np.append(maps[2, at], 0), np.full(len(at) + 1, len(at))
+        inner = np.flatnonzero(np.isin(place, follows))
+        following = place[inner] + 1
+        onward[inner] = start[following] + np.searchsorted(maps[0], chunk[following] * many + maps[1, at[inner]]) - first[following]
+        while (onward != len(at)).any():
+            total += total[onward]
+            onward = onward[onward]
+        return total[start[np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))]]
 
 
 def pieces(text: str) -> Iterator[str]:
