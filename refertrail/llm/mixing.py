@@ -136,15 +136,14 @@ def last_taken(sized: DataFrame, plan: DataFrame) -> DataFrame:
 
 
 def repeated(docs: DataFrame, source: str = "source", **options) -> DataFrame:
-    """``docs`` as often as the mix takes them, with all their columns; a text taken in part once more keeps that many words."""
+    """``docs`` as often as the mix takes them, each time whole and with all columns.
+
+    Of the document that the mix takes in part, and rows equal to it, one more copy comes if that part is at least half.
+    Texts without words, null ones too, add nothing to a mix and are left out.
+    """
     names = docs.columns
     clear = [f"d{i}" for i in range(len(names))]
     named = docs.toDF(*clear).withColumn("text", F.col(clear[names.index("text")]))
     mixed = mix(named, F.array(F.col(clear[names.index(source)])), columns=tuple(clear), **options)
-    text = F.col(clear[names.index("text")])
-    whole = F.floor(F.col("taken") / F.greatest("size", F.lit(1)))
-    part = F.col("taken") - whole * F.col("size")
-    copies = F.concat(F.array_repeat(text, whole.cast("int")), F.when(
-        part > 0, F.array(F.array_join(F.slice(words(text), 1, F.greatest(part, F.lit(1)).cast("int")), " "))).otherwise(F.array().cast("array<string>")))
-    taken = mixed.filter("taken > 0").withColumn("copy", F.explode(copies))
-    return taken.select(*["copy" if n == "text" else c for n, c in zip(names, clear, strict=True)]).toDF(*names)
+    times = F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int")
+    return mixed.withColumn("copy", F.explode(F.sequence(F.lit(0), times))).filter("copy > 0").select(*clear).toDF(*names)

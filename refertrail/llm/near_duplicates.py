@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from refertrail.llm.components import components
 from refertrail.llm.shingles import shingle_sets, signatures
-from refertrail.llm.staging import cut
+from refertrail.llm.staging import cut, discard
 from refertrail.llm.words import mix, ragged, slices
 
 
@@ -287,7 +287,9 @@ def find(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
     candidates = components(across_components(posted, led, checks, like).union(led))
     groups = cut(classes.join(candidates.withColumnsRenamed({"id": "cls", "component_id": "candidates"}), "cls")
                  .select("candidates", "cls", "doc_id", "n_shingles"))
+    discard(posted, maybe, led)
     labels = components(confirmed(groups, full_sets(docs, groups, like), checks, like))
+    discard(groups)
     named_labels = classes.join(labels.withColumnRenamed("id", "cls"), "cls", "left").select(
         "cls", "doc_id", F.coalesce("component_id", "cls").alias("label"))
     smallest = named_labels.groupBy("label").agg(F.min("doc_id").alias("component_id"))
@@ -303,10 +305,10 @@ def keep_first(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
 
     Several texts of one doc_id are compared like those of different ones. Rows without a doc_id stay.
     """
-    own = F.xxhash64("doc_id", "text")
-    named = docs.filter("doc_id is not null")
-    groups = find(named.select(own.alias("doc_id"), "text"), like).select(F.col("doc_id").alias("own"), "component_id").distinct()
-    kept = (named.select("doc_id", own.alias("own")).distinct().join(groups, "own")
-            .groupBy("component_id").agg(F.min(F.struct("doc_id", "own")).alias("first")).select(F.col("first.own").alias("_kept")))
-    first = named.join(kept, own == F.col("_kept"), "left_semi").dropDuplicates(["doc_id", "text"])
+    named = docs.filter("doc_id is not null").withColumn("_own", F.xxhash64("doc_id", "text"))
+    groups = find(named.select(F.col("_own").alias("doc_id"), "text"), like).select(F.col("doc_id").alias("_own"), "component_id").distinct()
+    kept = (named.select("doc_id", "_own").distinct().join(groups, "_own")
+            .groupBy("component_id").agg(F.min(F.struct("doc_id", "_own")).alias("first")).select(F.col("first._own").alias("_own")))
+    # Whole texts are shuffled once: repeated rows are where the join has put them.
+    first = named.join(kept, "_own", "left_semi").dropDuplicates(["_own"]).select(*docs.columns)
     return first.union(docs.filter("doc_id is null"))
