@@ -121,7 +121,7 @@ def lab_lines(laskut: DataFrame, kaynnit: DataFrame, palkkiot: DataFrame, window
 
 
 def referred_lab_billing(laskut: DataFrame, kaynnit: DataFrame, palkkiot: DataFrame, min_day: int) -> DataFrame:
-    """Lab billing per test kind, referrer, invoice, patient and day, in one pass over each source.
+    """Lab billing per test kind, referrer, patient and day, in one pass over each source.
 
     Invoice lines are valued quantity x price, visit rows by their gross
     amount. ``tutkimus`` is 'Covid' for the covid product codes, whatever
@@ -144,33 +144,26 @@ def referred_lab_billing(laskut: DataFrame, kaynnit: DataFrame, palkkiot: DataFr
         return (
             lines.where(base_filter)
             .join(prices, on="koodi", how="left")
-            .select(kind(lab_groups), F.col("l_hlo").alias("lkri"), "nro", "ht", "pvm", value.alias("value"))
+            .select(kind(lab_groups), F.col("l_hlo").alias("lkri"), "ht", "pvm", value.alias("value"))
             .where(F.col("tutkimus").isNotNull())
-            .groupBy("tutkimus", "lkri", "nro", "ht", "pvm")
-            .agg(F.sum("value").alias("summa"))
         )
 
-    return by_kind(laskut, params.LAB_GROUPS_INVOICE, F.col("lkm") * F.col("hinta")).unionByName(
+    lines = by_kind(laskut, params.LAB_GROUPS_INVOICE, F.col("lkm") * F.col("hinta")).unionByName(
         by_kind(kaynnit, params.LAB_GROUPS_VISIT, F.col("mk"))
     )
+    return lines.groupBy("tutkimus", "lkri", "ht", "pvm").agg(F.sum("value").alias("summa"))
 
 
 def referred_imaging_billing(laskut: DataFrame, kaynnit: DataFrame, palkkiot: DataFrame, min_day: int) -> DataFrame:
-    """Imaging billing per referrer, invoice, patient, day and modality group."""
+    """Imaging billing per referrer, patient, day and modality group."""
     base_filter = (
         _referrer_ok(params.EXCLUDED_IMAGING_REFERRERS) & ~codes.is_blank("ht") & (F.col("pvm") >= min_day)
     )
     groups = list(params.IMAGING_GROUPS)
-    a = (
-        _priced(laskut.where(base_filter), palkkiot)
-        .where(F.col("tunnus").isin(groups))
-        .groupBy(F.col("l_hlo").alias("lkri"), "nro", "ht", "pvm", "tunnus")
-        .agg(F.sum(F.col("lkm") * F.col("hinta")).alias("summa"))
-    )
-    b = (
-        _priced(kaynnit.where(base_filter), palkkiot)
-        .where(F.col("tunnus").isin(groups))
-        .groupBy(F.col("l_hlo").alias("lkri"), "nro", "ht", "pvm", "tunnus")
-        .agg(F.sum("mk").alias("summa"))
-    )
-    return a.unionByName(b)
+
+    def studies(lines: DataFrame, value) -> DataFrame:
+        return _priced(lines.where(base_filter), palkkiot).where(F.col("tunnus").isin(groups)).select(
+            F.col("l_hlo").alias("lkri"), "ht", "pvm", "tunnus", value.alias("value"))
+
+    lines = studies(laskut, F.col("lkm") * F.col("hinta")).unionByName(studies(kaynnit, F.col("mk")))
+    return lines.groupBy("lkri", "ht", "pvm", "tunnus").agg(F.sum("value").alias("summa"))

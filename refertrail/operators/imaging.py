@@ -78,10 +78,8 @@ def used_imaging_referrals(
     )
     return (
         bill.join(performed, on=["ht", "lkri", "pvm", "tunnus"], how="left")
-        .groupBy("lkri", "ht", "pvm", "tunnus", "kuvlah_pvm")
-        .agg(F.sum("summa").cast(_MONEY).alias("summa"))
         .select(
-            "lkri", "ht", "pvm", days.visit_key("ht", "pvm").alias("kuv_kaynti"), "tunnus", "summa",
+            "lkri", "ht", "pvm", days.visit_key("ht", "pvm").alias("kuv_kaynti"), "tunnus", F.col("summa").cast(_MONEY).alias("summa"),
             "kuvlah_pvm", F.lit("V").alias("lahete"),
         )
     )

@@ -113,18 +113,17 @@ def used_referrals(
 
     Billing and referral days are each computed in one pass with the kind as
     a key, so the sources are scanned once for both kinds. A billing group
-    takes every referral day of its kind, doctor, patient and day.
+    takes every referral day of its kind, doctor, patient and day. Both sides
+    are distinct, so their pairs need no grouping.
     """
     bill = billing.referred_lab_billing(laskut, kaynnit, palkkiot, window.min_day)
     ref_days = _referral_days(tulos, window)
     return (
         bill.join(ref_days, on=["tutkimus", "ht", "lkri", "pvm"], how="left")
-        .groupBy("tutkimus", "lkri", "ht", "pvm", "lablah_pvm")
-        .agg(F.sum("summa").cast(_MONEY).alias("summa"))
         .select(
             "lkri", "ht", "pvm",
             days.visit_key("ht", "pvm").alias("lab_kaynti"),
-            "summa", "lablah_pvm",
+            F.col("summa").cast(_MONEY).alias("summa"), "lablah_pvm",
             F.lit("V").alias("lahete"),
             "tutkimus",
         )

@@ -67,6 +67,7 @@ def visit_referral_value(
     return (
         reduce(DataFrame.unionByName, entries)
         .where(codes.known_patient("ht") & codes.not_in_trimmed("lkri", NOT_A_DOCTOR))
+        .repartition(*_OWNER)  # few entries share an owner: summing them before the shuffle takes memory and saves nothing
         .groupBy(*_OWNER)
         .agg(*[F.sum(c).alias(c) for c in COUNTS], *[F.sum(c).cast(_MONEY).alias(c) for c in EUROS])
     )
