@@ -74,7 +74,10 @@ def chat_pairs(billed_visits: DataFrame, priced_referrals: DataFrame, positive_o
 
 def with_payer_of_visit(pairs: DataFrame, payers: DataFrame) -> DataFrame:
     """Pairs with the payer code of the visit's invoice (rows multiply per payment row)."""
-    return _with_payer(pairs, payers, invoice="v_nro")
+    p = payers.select(F.col("nro").alias("_p_nro"), F.col("tns").alias("maksaja"))
+    # Rows without an invoice match nothing. A second key spreads them over the partitions, as they would all meet in one otherwise.
+    spread = F.coalesce(pairs["v_nro"], F.xxhash64(pairs["ptr"], pairs["pvm"]))
+    return pairs.join(p, (pairs["v_nro"] == p["_p_nro"]) & (spread == p["_p_nro"]), "left").drop("_p_nro")
 
 
 def chat_attribution(pairs: DataFrame) -> DataFrame:
@@ -91,23 +94,17 @@ def unused_only(pairs: DataFrame) -> DataFrame:
     return pairs.where(F.col("lahete") != "V")
 
 
-def _with_payer(df: DataFrame, payers: DataFrame, invoice: str = "nro") -> DataFrame:
-    """Left join the payer on invoice number; an invoice with two payments doubles its rows.
-
-    Rows without an invoice match nothing. A second key spreads them over the
-    partitions, as they would all meet in one otherwise.
-    """
-    p = payers.select(F.col("nro").alias("_p_nro"), F.col("tns").alias("maksaja"))
-    spread = F.coalesce(df[invoice], F.xxhash64(df["ptr"], df["pvm"]))
-    return df.join(p, (df[invoice] == p["_p_nro"]) & (spread == p["_p_nro"]), "left").drop("_p_nro")
-
-
-def _visit_side(visits: DataFrame) -> DataFrame:
+def _visit_side(visits: DataFrame, *payer: str) -> DataFrame:
     return visits.select(
-        "etns", "ht", "pvm", "nro", "laji", "ptr", "dg_ryhma", "lkri", F.col("summa").alias("k_summa")
+        "etns", "ht", "pvm", "nro", "laji", "ptr", "dg_ryhma", "lkri", F.col("summa").alias("k_summa"), *payer
     )
 
 
+def _distinct(rows: DataFrame) -> DataFrame:
+    """Distinct rows, kept together by visit, so that counts of visits need no further shuffle."""
+    return rows.repartition("ptr").distinct().withColumn("kaynti_summa", F.col("kaynti_summa").cast(_MONEY))
+
+
 def _referral_side(referrals: DataFrame, key: str, *columns: F.Column | str) -> DataFrame:
     """Referrals with the patient, day and doctor of the visit that ``key`` names, without sentinel patients."""
     return referrals.where(F.col(key).isNotNull() & codes.real_patient("ht")).select(
@@ -119,19 +116,19 @@ def _same_day(k: DataFrame, r: DataFrame) -> F.Column:
     return (k["ht"] == r["r_ht"]) & (k["pvm"] == r["r_pvm"])
 
 
-def lab_attribution_used(visits: DataFrame, referrals: DataFrame, payers: DataFrame) -> DataFrame:
-    """Visits with used lab referrals billed on the visit day by the visit doctor, then payer."""
-    k = _visit_side(visits)
+def lab_attribution_used(visits: DataFrame, referrals: DataFrame) -> DataFrame:
+    """Visits, a row for each payment, with used lab referrals billed on the visit day by the visit doctor."""
+    k = _visit_side(visits, "maksaja", "maksu")
     r = _referral_side(referrals, "lab_kaynti", "lab_kaynti", "tutkimus")
     j = k.join(r, _same_day(k, r) & (k["lkri"] == r["r_lkri"]), "left")
-    d = j.select(
+    d = _distinct(j.select(
         "etns", "pvm", "nro", "lab_kaynti", "laji", "lahete",
         F.when(F.col("r_summa").isNotNull(), 1).otherwise(0).alias("lahete_tehty"),
-        F.coalesce(F.col("k_summa"), F.lit(0)).cast(_MONEY).alias("kaynti_summa"),
+        F.coalesce(F.col("k_summa"), F.lit(0)).alias("kaynti_summa"),
         F.coalesce(F.col("r_summa"), F.lit(0)).cast(_MONEY).alias("lahetteen_summa"),
-        "ptr", "dg_ryhma", "tutkimus",
-    ).distinct()
-    return _with_payer(d, payers).select(
+        "ptr", "dg_ryhma", "tutkimus", "maksaja", "maksu",
+    ))
+    return d.select(
         "etns", "pvm", "laji",
         F.when(F.col("lahete") == "V", 1).otherwise(0).alias("lahete_kaytetty"),
         "lahete_tehty", "kaynti_summa", "lahetteen_summa",
@@ -145,13 +142,13 @@ def lab_attribution_unused(visits: DataFrame, unused_keyed: DataFrame) -> DataFr
     k = _visit_side(visits)
     r = _referral_side(unused_keyed, "kaynti", "lab_kaynti", "tutkimus")
     j = k.join(r, _same_day(k, r), "left")
-    d = j.select(
+    d = _distinct(j.select(
         "etns", "pvm", "nro", "lab_kaynti", "laji", "lahete",
         F.when(F.col("lahete").isNotNull(), 1).otherwise(0).alias("lahete_tehty"),
-        F.coalesce(F.col("k_summa"), F.lit(0)).cast(_MONEY).alias("kaynti_summa"),
+        F.coalesce(F.col("k_summa"), F.lit(0)).alias("kaynti_summa"),
         F.coalesce(F.col("r_summa"), F.lit(0)).cast(_MONEY).alias("lahetteen_summa"),
         "ptr", "dg_ryhma", "tutkimus",
-    ).distinct()
+    ))
     return d.select(
         "etns", "pvm", "laji",
         F.when(F.col("lahete") == "V", 1).otherwise(0).alias("lahete_kaytetty"),
@@ -162,23 +159,23 @@ def lab_attribution_unused(visits: DataFrame, unused_keyed: DataFrame) -> DataFr
     )
 
 
-def imaging_attribution(visits: DataFrame, referrals: DataFrame, payers: DataFrame) -> DataFrame:
-    """Visits with imaging referrals of the same patient, day and doctor, then payer.
+def imaging_attribution(visits: DataFrame, referrals: DataFrame) -> DataFrame:
+    """Visits, a row for each payment, with imaging referrals of the same patient, day and doctor.
 
     The modality group is not kept before de-duplication, so two modalities
     with equal euros on one visit merge into one row.
     """
-    k = _visit_side(visits)
+    k = _visit_side(visits, "maksaja", "maksu")
     r = _referral_side(referrals, "kuv_kaynti", "kuv_kaynti")
     j = k.join(r, _same_day(k, r) & (k["lkri"] == r["r_lkri"]), "left")
-    d = j.select(
+    d = _distinct(j.select(
         "etns", "pvm", "nro", "laji", "lahete",
         F.when(F.col("kuv_kaynti").isNotNull(), 1).otherwise(0).alias("lahete_tehty"),
-        F.coalesce(F.col("k_summa"), F.lit(0)).cast(_MONEY).alias("kaynti_summa"),
+        F.coalesce(F.col("k_summa"), F.lit(0)).alias("kaynti_summa"),
         F.coalesce(F.col("r_summa"), F.lit(0)).cast(_MONEY).alias("lahetteen_summa"),
-        "ptr", "kuv_kaynti", "dg_ryhma",
-    ).distinct()
-    return _with_payer(d, payers).select(
+        "ptr", "kuv_kaynti", "dg_ryhma", "maksaja", "maksu",
+    ))
+    return d.select(
         "etns", "pvm", "laji",
         F.when(F.col("lahete") == "V", 1).otherwise(0).alias("lahete_kaytetty"),
         "lahete_tehty", "kaynti_summa", "lahetteen_summa",

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from refertrail import params
@@ -101,6 +101,16 @@ def visit_value_excl_lab_imaging(
     )
 
 
+def with_payers(values: DataFrame, payers: DataFrame) -> DataFrame:
+    """Billed values with the payer of their invoice, a row for every payment.
+
+    ``maksu`` numbers the payments, so that equal ones of an invoice stay apart when rows are de-duplicated.
+    """
+    number = F.row_number().over(Window.partitionBy("nro").orderBy("tns"))
+    payments = payers.where(F.col("nro").isNotNull()).select("nro", F.col("tns").alias("maksaja"), number.alias("maksu"))
+    return values.join(payments, "nro", "left")
+
+
 def _referrer_ok(excluded: Sequence[str]):
     return F.col("l_hlo").isNotNull() & codes.not_in_trimmed("l_hlo", excluded)
 

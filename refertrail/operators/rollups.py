@@ -91,10 +91,9 @@ def _bi_rollup(rows: DataFrame, key_column: str, extra: tuple[str, ...]) -> Data
     agg = rows.groupBy(*_bi_keys(extra)).agg(
         F.sum("kaynti_summa").cast(_MONEY).alias("kaynti_summa"),
         F.sum("lahetteen_summa").cast(_MONEY).alias("lahetteen_summa"),
-        F.sum("summa").cast(_MONEY).alias("kokonais_summa"),
         F.count_distinct("ptr").alias("kayntien_lkm"),
         F.count(key_column).alias("lab_lahetteiden_lkm"),
-    )
+    ).withColumn("kokonais_summa", (F.col("kaynti_summa") + F.col("lahetteen_summa")).cast(_MONEY))
     return agg.select(
         "etns", "aikalaji", "vuosi", "kuukausi", "viikko", "kaynti_summa", "lahetteen_summa", "kokonais_summa",
         "kayntien_lkm", "lab_lahetteiden_lkm", "lahete_tehty", "lahete_kaytetty", "dg_ryhma", "maksaja", *extra,

@@ -48,14 +48,15 @@ def visits_with_diagnosis(
 ) -> DataFrame:
     """Visits with their own billed value (same patient, day, doctor) and diagnosis group.
 
-    Only billed visits get diagnoses. Both joins have the visit's own keys, so the
+    Columns ``maksaja`` and ``maksu`` of the billed values, if there, stay. Only billed visits get diagnoses. Both joins have the visit's own keys, so the
     visits are shuffled once and unbilled ones don't gather on a NULL key. Rows multiply by billing rows and by diagnosis rows.
     """
     visits = aika.where(_in_window("pvm", window) & codes.real_patient("ht")).select(
         "ptr", "lkri", "ht", "pvm", "etns", "laji"
     )
+    payer = [c for c in ("maksaja", "maksu") if c in visit_value.columns]
     value = visit_value.select(
-        F.col("lkri").alias("s_lkri"), F.col("ht").alias("s_ht"), F.col("pvm").alias("s_pvm"), "summa", "nro"
+        F.col("lkri").alias("s_lkri"), F.col("ht").alias("s_ht"), F.col("pvm").alias("s_pvm"), "summa", "nro", *payer
     )
     dg = diagnoses.where(_in_window("pvm_xxx", window)).select(
         F.col("ht").alias("d_ht"),
@@ -74,5 +75,5 @@ def visits_with_diagnosis(
     )
     return joined.select(
         "ptr", "lkri", "ht", "pvm", "etns", "summa", "nro", "laji", "dg_ryhma",
-        days.visit_key("ht", "pvm").alias("kaynti"),
+        days.visit_key("ht", "pvm").alias("kaynti"), *payer,
     )

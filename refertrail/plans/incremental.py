@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from operator import or_
 
@@ -35,10 +36,10 @@ DEPENDS_ON = {
 _FINGERPRINT = "kind string, vuosi int, rows long, hash decimal(38,0)"
 
 
-def _kind(kind: str, rows: DataFrame, years: Column, *more: Column) -> DataFrame:
-    """(kind, vuosi, h): a hash of each row for every year in the array ``years``."""
-    return rows.select(F.lit(kind).alias("kind"), F.explode(F.array_distinct(years)).alias("vuosi"),
-                       F.xxhash64(F.lit(kind), *[F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in rows.columns], *more).alias("h"))
+def _kind(kind: str, rows: DataFrame, year: Column, *more: Column) -> DataFrame:
+    """(kind, vuosi, h): a hash of each row. It skips nulls, so it also takes which values are null."""
+    values = [*[F.col(c) for c in rows.columns], *more]
+    return rows.select(F.lit(kind).alias("kind"), year.alias("vuosi"), F.xxhash64(F.lit(kind), *values, *[v.isNull() for v in values]).alias("h"))
 
 
 def fingerprints(src: Sources, window: DayWindow) -> DataFrame:
@@ -48,7 +49,7 @@ def fingerprints(src: Sources, window: DayWindow) -> DataFrame:
     """
     t = src.table
     year = lambda day: days.year_of(day)
-    due = lambda day: F.coalesce((F.col(day) <= window.upper).cast("string"), F.lit("\0"))
+    due = lambda day: F.col(day) <= window.upper
     billed = t("laskut").select("nro", "koodi", "pvm").unionByName(t("kaynnit").select("nro", "koodi", "pvm"))
     billed = billed.select("nro", "koodi", year("pvm").alias("vuosi"))
     prices = t("palkkiot").select("koodi", "tunnus")
@@ -57,13 +58,14 @@ def fingerprints(src: Sources, window: DayWindow) -> DataFrame:
     reports = t("lausunto").join(studies, "guid", "left")
     used = F.col("lahete").isin("V", "N")
     rows = [
-        *[_kind("visits", t(name).withColumn("table", F.lit(name)), F.array(year(day)), due(day))
+        *[_kind("visits", t(name).withColumn("table", F.lit(name)), year(day), due(day))
           for name, day in (("aika", "pvm"), ("laskut", "pvm"), ("kaynnit", "pvm"), ("kertomusdiagnoosit", "pvm_xxx"))],
-        _kind("visits", billed.select("koodi", "vuosi").distinct().join(prices, "koodi"), F.array("vuosi")),
-        _kind("payers", paid, F.array("vuosi"), due("pvm")),
-        _kind("used tests", t("tulos").where(used), F.array(year("pvm")), due("pvm")),
-        _kind("unused tests", t("tulos").where(F.col("lahete") == "L"), F.array(year("l_pvm")), due("pvm")),
-        _kind("imaging", reports, F.array(year("lah_pvm"), F.when(F.col("kuv_pvm") > 0, year("kuv_pvm"))), due("pvm"), due("kuv_pvm")),
+        _kind("visits", billed.select("koodi", "vuosi").distinct().join(prices, "koodi"), F.col("vuosi")),
+        _kind("payers", paid, F.col("vuosi"), due("pvm")),
+        _kind("used tests", t("tulos").where(used), year("pvm"), due("pvm")),
+        _kind("unused tests", t("tulos").where(F.col("lahete") == "L"), year("l_pvm"), due("pvm")),
+        _kind("imaging", reports, F.explode(F.array_distinct(F.array(year("lah_pvm"), F.when(F.col("kuv_pvm") > 0, year("kuv_pvm"))))),
+              due("pvm"), due("kuv_pvm")),
     ]
     first, last = (jobs.year_of_day(d) for d in (window.min_day, window.upper))
     return (
@@ -122,12 +124,15 @@ def incremental_referral_load_job(
     if years:
         _store(src, f"{out}/fingerprints", {key: value for key, value in known.items() if key not in changed})
         some = _of_years(src, years)
-        with jobs.staged(src.spark, LoadPipeline(some, window).visits_with_diagnosis, out) as visits:
-            for name, own in redo.items():
-                if own:
-                    p = LoadPipeline(some, window)
-                    p.visits_with_diagnosis = visits.where(_days_of("pvm", own))
-                    jobs.write_years(_rollup(name, p), f"{out}/{name}", own)
+        with jobs.staged(src.spark, LoadPipeline(some, window).visits_with_payers, out) as visits:
+            def write(name: str) -> None:
+                p = LoadPipeline(some, window)
+                p.visits_with_diagnosis = p.visits_with_payers = visits.where(_days_of("pvm", redo[name]))
+                jobs.write_years(_rollup(name, p), f"{out}/{name}", redo[name])
+
+            # Together, so that one rollup uses the cores that the last tasks of another's stage leave idle.
+            with ThreadPoolExecutor(len(redo)) as pool:
+                list(pool.map(write, [name for name, own in redo.items() if own]))
         _store(src, f"{out}/fingerprints", now)
 
     def summary(name: str) -> DataFrame:

@@ -146,7 +146,7 @@ def lab_referral_load_job(
 ) -> DataFrame:
     """Lab referrals for the BI tool: used and unused rollups, partitioned by year.
 
-    Visits with value and diagnosis are built and staged once, then serve both
+    Visits with value, diagnosis and payer are built and staged once, then serve both
     attributions. Returns the years of
     ``lab_rollup_used`` this run covers.
     """
@@ -155,8 +155,8 @@ def lab_referral_load_job(
     window = _load_window(min_day, as_of)
     out = _join(output_dir, "lab_referral_load", run_tag("lab", source_dir, min_day))
     p = LoadPipeline(src, window)
-    with staged(spark, p.visits_with_diagnosis, output_dir) as visits:
-        p.visits_with_diagnosis = visits
+    with staged(spark, p.visits_with_payers, output_dir) as visits:
+        p.visits_with_diagnosis = p.visits_with_payers = visits
         used = rollups.lab_rollup(p.lab_attribution_used)
         unused = rollups.lab_rollup_unused(p.lab_attribution_unused)
         write_years(used, _join(out, "lab_rollup_used"), _years(window))
